@@ -54,6 +54,11 @@ def exceeds(deviation: Column, limit: Column | float) -> Column:
     return (size > limit - 1e-6) & (F.round(size, 6) > limit)
 
 
+def clamp(number: Column, lowest: float, highest: float) -> Column:
+    """The number moved into the interval; null stays null."""
+    return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)
+
+
 def median_of_sorted(values: Column) -> Column:
     """The middle of a sorted array, or the mean of its middle two; null if it is empty."""
     size = F.size(values)
@@ -61,6 +66,11 @@ def median_of_sorted(values: Column) -> Column:
     return (lower + upper) / 2
 
 
+def weighted_mean(values: Column, weights: Column) -> Column:
+    """Aggregate: the mean of non-null values that count `weights` times each."""
+    return F.sum(values * weights) / F.sum(weights)
+
+
 def total(values: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stationqc.config import VALID_RANGES, Ranges
 from stationqc.functions.clock import is_on_the_hour
+from stationqc.functions.literals import literal_table
 from stationqc.functions.numbers import total
 from stationqc.functions.readings import is_sentinel
 from stationqc.operators.joins import join_null_safe
@@ -134,12 +135,12 @@ def profile_columns(
 ) -> DataFrame:
     """Counts, extremes, mean and exact quartiles of each measure, `raw` and `filtered`."""
     # Weightless entries give every measure its rows even if the table is empty.
-    placeholders = hourly.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("variable"), F.lit(0).alias("weight")
-    )
-    counts = value_counts(to_long(hourly, [], columns), ["variable"]).unionByName(
-        placeholders, allowMissingColumns=True
+    placeholders = literal_table(
+        hourly.sparkSession,
+        [(name, None, 0) for name in columns],
+        "variable STRING, value DOUBLE, weight BIGINT",
     )
+    counts = value_counts(to_long(hourly, [], columns), ["variable"]).unionByName(placeholders)
     # Quality control judges a value by itself, so it can be applied to the counted values.
     value = F.col("value")
     in_range = F.col("oor_min").isNull() | value.between(F.col("oor_min"), F.col("oor_max"))

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.config import MISSING, NOT_COLLECTED, SENTINELS, VALID_RANGES, Ranges
+from stationqc.functions.literals import literal_table
 from stationqc.functions.readings import is_out_of_range, is_sentinel, is_valid
 from stationqc.operators.quality import derive_calendar, derive_timestamp
 from stationqc.operators.records import fill_missing
 from stationqc.operators.reshape import cells_where, to_long, to_wide
-from stationqc.schemas import FIELD_LABELS, HOUR_KEY, LOGGER_MEASURES, MEASURES, RECORD_KEY
+from stationqc.schemas import (
+    FIELD_LABELS,
+    HOUR_KEY,
+    LOGGER_MEASURES,
+    MEASURES,
+    RECORD_KEY,
+    VARIABLE_RANGES,
+)
 
 
 def sentinel_log(
@@ -45,12 +53,10 @@ def label_variables(log: DataFrame, field_names: DataFrame) -> DataFrame:
 
 def attach_ranges(long: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
     """Add each cell's `oor_max` and `oor_min`, both null for a measure without a range."""
-    entries = [
-        F.struct(F.lit(name), F.lit(high), F.lit(low)) for name, (low, high) in ranges.items()
-    ]
-    typed = F.array(*entries).cast("array<struct<_name:string,oor_max:double,oor_min:double>>")
-    bounds = long.sparkSession.range(1, numPartitions=1).select(F.inline(typed))
-    return long.join(F.broadcast(bounds), F.col("variable") == F.col("_name"), "left").drop("_name")
+    entries = [(name, high, low) for name, (low, high) in ranges.items()]
+    bounds = literal_table(long.sparkSession, entries, VARIABLE_RANGES)
+    bounded = long.join(F.broadcast(bounds), "variable", "left")
+    return bounded.select(*long.columns, "oor_max", "oor_min")
 
 
 def split_unchecked(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationqc.functions.clock import second_number
 from stationqc.operators.parsing import name_columns, parse_lines
-from stationqc.operators.records import rain_records
+from stationqc.operators.records import dedup_first_by_key, rain_records
 from stationqc.operators.selection import where_present
 from stationqc.schemas import MEASURES, RAIN_FIELDS, RECORD_KEY
 
@@ -28,6 +29,12 @@ def upsert_hours(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def newest_versions(records: DataFrame) -> DataFrame:
+    """Each key's record from the latest download, then the first file name and line."""
+    aged = records.withColumn("_age", -second_number(F.col("downloaded_at")))
+    return dedup_first_by_key(aged, order=("_age", "file_name", "line_no")).drop("_age")
+
+
 def new_rain_minutes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The complete rain records in the lines whose key the stored table lacks, one per key.
 

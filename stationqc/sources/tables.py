@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationqc import schemas
 from stationqc.config import DIVISORS, VALID_RANGES, Ranges
+from stationqc.functions.literals import literal_table
 from stationqc.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     if name in _DEFAULT_ROWS and not Folder(spark, data_dir).holds(f"{name}.parquet"):
         log.warning("%s has no %s table; using the built-in one", data_dir, name)
-        return spark.createDataFrame(_DEFAULT_ROWS[name], TABLES[name])
+        return literal_table(spark, _DEFAULT_ROWS[name], TABLES[name])
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
