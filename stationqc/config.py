@@ -10,6 +10,9 @@ REPORT_DAYS = 7
 WIND_REPORT_STATIONS = (49, 50)
 PRECIP_REPORT_STATIONS = (50,)
 
+# Stations whose barometer reads in another unit, and which the pressure plot leaves out.
+ODD_BAROMETER_STATIONS = (42,)
+
 # Gusts of at least this speed make an hour or a day windy.
 WINDY_MPH = 45.0
 

@@ -1,10 +1,11 @@
-"""Conditions over many columns."""
+"""Building conditions over many columns, and keeping them cheap to plan."""
 
 import operator
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -15,3 +16,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition is."""
     return reduce(operator.or_, conditions)
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for `withColumn`, as a column that later filters use instead of recomputing.
+
+    The optimizer pushes a filter below a projection by copying the projected expressions into it.
+    It cannot do that with the output of a generator, here one that yields exactly one row.
+    """
+    return F.explode(F.array(value))

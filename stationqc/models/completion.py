@@ -38,6 +38,8 @@ MEMORY_HOURS = {
 }
 MAIN_MEASURES = tuple(MEMORY_HOURS)
 
+# The measures that have a normal. That of rain is 0, or every gap would fill with drizzle.
+_CYCLIC = tuple(name for name in MAIN_MEASURES if name != "ppt")
 # Readings further than this from an absent hour no longer bear on it.
 _REACH_HOURS = 96
 # The all-year mean of an hour of the day counts as this many readings in each month's normal.
@@ -74,11 +76,18 @@ def complete_series(
         .withColumns(baselines)
         .select("sta", "hour_no", *MAIN_MEASURES, *baselines)
     )
-    bracketed = _with_nearest_residuals(based)
-    return bracketed.select(
+    estimated = _with_nearest_residuals(based).withColumns(
+        {f"{name}_estimate": _estimate(name) for name in MAIN_MEASURES}
+    )
+
+    def completed(name: str) -> Column:
+        estimate = F.col(f"{name}_estimate")
+        return F.coalesce(name, clamp(estimate, *ranges[name]) if name in ranges else estimate)
+
+    return estimated.select(
         "sta",
         from_hour_number(F.col("hour_no")).alias("dt"),
-        *(F.coalesce(name, _estimate(name, ranges)).alias(name) for name in MAIN_MEASURES),
+        *(completed(name).alias(name) for name in MAIN_MEASURES),
         *(f"{name}_source" for name in MAIN_MEASURES),
     )
 
@@ -99,49 +108,45 @@ def _hour_grid(filtered: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _normals(grid: DataFrame) -> DataFrame:
-    """`<measure>_normal` per station, month and hour. Rain has 0, or gaps would fill with drizzle."""
-    learned = [name for name in MAIN_MEASURES if name != "ppt"]
-    cells = grid.groupBy("site_id", "sta", *_CELL).agg(
-        *(F.struct(total(name).alias("sum"), F.count(name).alias("n")).alias(name) for name in learned)
-    )
-
-    def own_normal(name: str) -> Column:
-        summed, count = F.col(f"{name}.sum"), F.col(f"{name}.n")
-        scopes = Window.partitionBy("sta", "hour"), Window.partitionBy("sta")
-        prior = F.coalesce(*(F.try_divide(F.sum(summed).over(w), F.sum(count).over(w)) for w in scopes))
-        return ((summed + _PRIOR_READINGS * prior) / (count + _PRIOR_READINGS)).alias(name)
-
-    own = materialize(cells.select("site_id", "sta", *_CELL, *map(own_normal, learned)))
-    of_site = (
-        where_present(own, "site_id")
-        .groupBy("site_id", *_CELL)
-        .agg(*(F.percentile_approx(name, 0.5, 100).alias(f"{name}_site") for name in learned))
-    )
-    # At most 12 months times 24 hours, so these rows can share a window and be broadcast.
-    of_network = (
-        own.groupBy(_CELL)
-        .agg(*(F.percentile_approx(name, 0.5, 100).alias(name) for name in learned))
-        .select(
-            *_CELL,
-            *(
-                F.coalesce(name, F.avg(name).over(Window.partitionBy("hour"))).alias(f"{name}_all")
-                for name in learned
-            ),
-        )
+    """`<measure>_normal` per station, month and hour: its own, else its site's or the network's."""
+    own = materialize(_own_normals(grid))
+
+    def medians(scope: str) -> list[Column]:
+        return [F.percentile_approx(name, 0.5, 100).alias(f"{name}_{scope}") for name in _CYCLIC]
+
+    of_site = where_present(own, "site_id").groupBy("site_id", *_CELL).agg(*medians("site"))
+    # The network has 12 months times 24 hours, few enough to share a window and be broadcast.
+    any_month = Window.partitionBy("hour")
+    of_network = own.groupBy(_CELL).agg(*medians("network"))
+    of_network = of_network.withColumns(
+        {f"{name}_all_year": F.avg(f"{name}_network").over(any_month) for name in _CYCLIC}
     )
+    normals = {
+        f"{name}_normal": F.coalesce(name, f"{name}_site", f"{name}_network", f"{name}_all_year")
+        for name in _CYCLIC
+    }
     return (
         own.join(of_site, ["site_id", *_CELL], "left")
         .join(F.broadcast(of_network), _CELL)
-        .select(
-            "sta",
-            *_CELL,
-            *(
-                F.coalesce(name, f"{name}_site", f"{name}_all").alias(f"{name}_normal")
-                for name in learned
-            ),
-            F.lit(0.0).alias("ppt_normal"),
-        )
+        .withColumns(normals)
+        .select("sta", *_CELL, *normals, F.lit(0.0).alias("ppt_normal"))
+    )
+
+
+def _own_normals(grid: DataFrame) -> DataFrame:
+    """Each station's mean by month and hour, drawn toward its all-year mean where data is thin."""
+    cells = grid.groupBy("site_id", "sta", *_CELL).agg(
+        *(total(name).alias(f"{name}_sum") for name in _CYCLIC),
+        *(F.count(name).alias(f"{name}_count") for name in _CYCLIC),
     )
+    scopes = Window.partitionBy("sta", "hour"), Window.partitionBy("sta")
+
+    def normal(name: str) -> Column:
+        summed, count = F.col(f"{name}_sum"), F.col(f"{name}_count")
+        means = [F.try_divide(F.sum(summed).over(w), F.sum(count).over(w)) for w in scopes]
+        return (summed + _PRIOR_READINGS * F.coalesce(*means)) / (count + _PRIOR_READINGS)
+
+    return cells.select("site_id", "sta", *_CELL, *(normal(name).alias(name) for name in _CYCLIC))
 
 
 def _with_site_signal(rows: DataFrame) -> DataFrame:
@@ -168,31 +173,27 @@ def _response(name: str) -> Column:
 
 
 def _with_nearest_residuals(rows: DataFrame) -> DataFrame:
-    """Add `<measure>_before` and `_after`: the hour and the residual of the nearest readings."""
+    """Per measure and side, add the nearest reading's `residual` and the `memory` left of it."""
+    hour_no = F.col("hour_no")
     in_block = Window.partitionBy("sta", "_block").rowsBetween(Window.unboundedPreceding, 0)
-    sides = {"before": in_block.orderBy("hour_no"), "after": in_block.orderBy(F.desc("hour_no"))}
+    sides = {"before": in_block.orderBy(hour_no), "after": in_block.orderBy(hour_no.desc())}
     nearest = {}
-    for name in MAIN_MEASURES:
-        residual = (F.col(name) - F.col(f"{name}_baseline")).alias("residual")
-        reading = F.when(F.col(name).isNotNull(), F.struct("hour_no", residual))
+    for name, memory_hours in MEMORY_HOURS.items():
+        residual = F.col(name) - F.col(f"{name}_baseline")
+        read_at = F.when(F.col(name).isNotNull(), hour_no)
         for side, window in sides.items():
-            nearest[f"{name}_{side}"] = F.last(reading, True).over(window)
+            distance = F.abs(F.last(read_at, True).over(window) - hour_no)
+            memory = F.when(distance <= _REACH_HOURS, F.exp(-distance / memory_hours))
+            nearest[f"{name}_residual_{side}"] = F.last(residual, True).over(window)
+            nearest[f"{name}_memory_{side}"] = memory
     blocks = with_margins(rows, "hour_no", _REACH_HOURS, _REACH_HOURS)
-    return blocks.withColumns(nearest).where("_own")
+    or_zero = {name: F.coalesce(value, F.lit(0.0)) for name, value in nearest.items()}
+    return blocks.withColumns(or_zero).where("_own")
 
 
-def _estimate(name: str, ranges: Ranges) -> Column:
+def _estimate(name: str) -> Column:
     """The baseline plus the expected value of a first-order autoregression between two readings."""
-
-    def fading(side: str) -> Column:
-        distance = F.abs(F.col(f"{name}_{side}.hour_no") - F.col("hour_no"))
-        return F.when(distance <= _REACH_HOURS, F.exp(-distance / MEMORY_HOURS[name])).otherwise(0)
-
-    def share(side: str, other: str) -> Column:
-        residual = F.coalesce(F.col(f"{name}_{side}.residual"), F.lit(0.0))
-        return residual * fading(side) * (1 - fading(other) ** 2)
-
-    both = fading("before") * fading("after")
-    bridged = (share("before", "after") + share("after", "before")) / (1 - both**2)
-    estimate = F.round(F.col(f"{name}_baseline") + bridged, 3)
-    return clamp(estimate, *ranges[name]) if name in ranges else estimate
+    p, q = F.col(f"{name}_memory_before"), F.col(f"{name}_memory_after")
+    before, after = F.col(f"{name}_residual_before"), F.col(f"{name}_residual_after")
+    bridged = (before * p * (1 - q * q) + after * q * (1 - p * p)) / (1 - p * p * q * q)
+    return F.when(F.col(name).isNull(), F.round(F.col(f"{name}_baseline") + bridged, 3))

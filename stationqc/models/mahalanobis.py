@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationqc.functions.logic import all_of
+from stationqc.functions.logic import all_of, computed_once
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.selection import where_present
 from stationqc.sources.scratch import materialize
@@ -28,19 +28,23 @@ def multivariate_outliers(
     """
     rows = where_present(filtered, "dt", *measures).select("sta", "dt", *measures)
     fits = materialize(_fit(rows, measures, min_rows))
-    scored = join_lookup(rows, fits, ["sta"], "inner", ["dt"])
+    usable = fits.where(F.col("determinant") >= _MIN_DETERMINANT)
+    scored = join_lookup(rows, usable, ["sta"], "inner", ["dt"])
     # Forward substitution turns the deviations into independent standard scores.
     for i, name in enumerate(measures):
         explained = sum(F.col(f"factor_{i}_{k}") * F.col(f"score_{k}") for k in range(i))
         unexplained = F.col(name) - F.col(f"mean_{i}") - explained
         scored = scored.withColumn(f"score_{i}", unexplained / F.col(f"factor_{i}_{i}"))
     distance = sum(F.col(f"score_{i}") * F.col(f"score_{i}") for i in range(len(measures)))
-    distances = scored.select("sta", "dt", distance.alias("distance_sq"), "training_rows")
-    return distances.where(F.col("distance_sq") > limit)
+    return (
+        scored.withColumn("distance_sq", computed_once(distance))
+        .where(F.col("distance_sq") > limit)
+        .select("sta", "dt", "distance_sq", "training_rows")
+    )
 
 
 def _fit(rows: DataFrame, measures: Sequence[str], min_rows: int) -> DataFrame:
-    """Per usable station, the means and the Cholesky factor of the sample covariance matrix."""
+    """Per station: means, Cholesky factor of the covariances, determinant of the correlations."""
     cells = [(i, j) for i in range(len(measures)) for j in range(i + 1)]
     fits = (
         rows.groupBy("sta")
@@ -62,4 +66,4 @@ def _fit(rows: DataFrame, measures: Sequence[str], min_rows: int) -> DataFrame:
         else:
             fits = fits.withColumn(f"factor_{i}_{j}", rest / F.col(f"factor_{j}_{j}"))
     covariances = [f"cov_{i}_{j}" for i, j in cells]
-    return fits.where(determinant >= _MIN_DETERMINANT).drop("all_vary", *covariances)
+    return fits.withColumn("determinant", determinant).drop("all_vary", *covariances)

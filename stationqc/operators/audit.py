@@ -120,7 +120,7 @@ def preview_records(lines: DataFrame, years: Sequence[int], n: int = 6) -> DataF
     first_groups = first_per_group(group_leaders, ["kind"], ["_ord"], n, "_rank").select(group_key)
     candidates = join_null_safe(records, F.broadcast(first_groups), group_key, "left_semi")
 
-    overall = preview(ordered.where(~is_blank(F.col("line"))), ["_ord"], n)
+    overall = preview(ordered.where(~is_blank()), ["_ord"], n)
     shortlist = (
         dedup_first_by_key(candidates, FIELDS)
         .select(*ordered.columns, "kind")

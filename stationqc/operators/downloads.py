@@ -10,7 +10,13 @@ from stationqc.functions.logic import any_of
 from stationqc.functions.numbers import read_long, total
 from stationqc.functions.readings import is_sentinel
 from stationqc.operators.joins import join_lookup
-from stationqc.operators.parsing import is_blank, name_columns, parse_lines, with_fields
+from stationqc.operators.parsing import (
+    field_count,
+    is_blank,
+    name_columns,
+    parse_lines,
+    with_fields,
+)
 from stationqc.operators.records import drop_invalid_keys, full_records, has_valid_key
 from stationqc.operators.selection import where_present
 from stationqc.operators.series import carry_forward
@@ -47,15 +53,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         for position, name in enumerate(MEASURES, start=len(RECORD_KEY) + 1)
     )
     reason = (
-        F.when(is_blank(F.col("line")), "blank")
+        F.when(is_blank(), "blank")
         .when(~width.isin(RAIN_WIDTH, *HOURLY_WIDTHS), "bad_width")
         .when(~has_valid_key(), "bad_key")
         .when(~(has_date & clock.is_time_of_day(time)), "bad_clock")
         .when(width.isin(*HOURLY_WIDTHS) & ~clock.is_on_the_hour(time), "off_hour")
         .when(has_unreadable_measure, "bad_value")
     )
-    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
-    counted = lines.withColumn("field_count", commas + 1)
+    counted = lines.withColumn("field_count", field_count())
     return name_columns(with_fields(counted)).select(*counted.columns, reason.alias("reason"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.config import LAST_FILE
+from stationqc.functions.logic import computed_once
 from stationqc.functions.numbers import (
     finite,
     mask_foreign_characters,
@@ -26,11 +27,16 @@ from stationqc.schemas import FIELD_LABELS, FIELDS, LABELLED_MEASURE_COLUMNS, ME
 LINE_SCHEMA = f"X1 STRING, X2 DOUBLE, X3 DOUBLE, X4 DOUBLE, {LABELLED_MEASURE_COLUMNS}"
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: str = "line") -> Column:
     """Whether the line is empty or all spaces."""
     return F.trim(line) == ""
 
 
+def field_count(line: str = "line") -> Column:
+    """The number of commas in the line, plus one."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the numbers in `line` as columns X1 to X28, keeping every row."""
     text = mask_foreign_characters(F.substring_index("line", ",", len(FIELDS)))
@@ -40,14 +46,16 @@ def with_fields(lines: DataFrame) -> DataFrame:
     )
     labels = (FIELD_LABELS[name] for name in MEASURES)
     measures = [finite(F.col(f"_fields.{label}")).alias(label) for label in labels]
-    # As outputs of generators the fields are computed once; later filters cannot inline the parse.
-    parsed = lines.withColumn("_fields", F.explode(F.array(F.from_csv(text, LINE_SCHEMA))))
-    return parsed.select(*lines.columns, F.inline(F.array(key)), *measures)
+    return (
+        lines.withColumn("_fields", computed_once(F.from_csv(text, LINE_SCHEMA)))
+        .withColumn("_key", computed_once(key))
+        .select(*lines.columns, "_key.*", *measures)
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Keep the non-blank lines and add their fields X1 to X28."""
-    return with_fields(lines.where(~is_blank(F.col("line"))))
+    return with_fields(lines.where(~is_blank()))
 
 
 def source_order(position: str = "line_no", last_file: str = LAST_FILE) -> Column:
@@ -77,9 +85,9 @@ def name_columns(fields: DataFrame, layout: Sequence[str] = FIELDS) -> DataFrame
 
 def split_fields(lines: DataFrame, width: int = len(FIELDS)) -> DataFrame:
     """Replace the `line` of non-blank lines by its first `width` fields, as text."""
-    fields = F.split("line", ",", width + 1)
-    texts = {f"X{index + 1}": F.get(fields, index) for index in range(width)}
-    return lines.where(~is_blank(F.col("line"))).withColumns(texts).drop("line")
+    fields = computed_once(F.split("line", ",", width + 1))
+    texts = {f"X{index + 1}": F.get("line", index) for index in range(width)}
+    return lines.where(~is_blank()).withColumn("line", fields).withColumns(texts).drop("line")
 
 
 def coerce_numeric(fields: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationqc.config import MISSING
 from stationqc.functions.clock import is_on_the_hour
-from stationqc.functions.logic import all_of
+from stationqc.functions.logic import all_of, computed_once
 from stationqc.functions.readings import is_sentinel
 from stationqc.operators.calibration import calibrate
 from stationqc.operators.joins import join_null_safe
@@ -31,9 +31,9 @@ def with_kind(records: DataFrame) -> DataFrame:
     """Add `_full`, which is false for rain records. Filter on this, not on `is_rain_record`.
 
     A filter on 23 columns makes the optimizer derive a constraint for every combination of their
-    later aliases, which never ends. A generator's output is one column that it cannot look into.
+    later aliases, which takes longer than any query.
     """
-    return records.withColumn("_full", F.explode(F.array(~is_rain_record())))
+    return records.withColumn("_full", computed_once(~is_rain_record()))
 
 
 def full_records(records: DataFrame) -> DataFrame:

@@ -8,11 +8,29 @@ from pyspark.sql import functions as F
 from stationqc.config import REPORT_DATE
 from stationqc.functions.numbers import total
 from stationqc.operators import downloads
+from stationqc.operators.joins import join_lookup
+from stationqc.schemas import DOWNLOAD_KEY
+from stationqc.sources.folders import Folder
+from stationqc.sources.logger_files import read_logger_lines
 from stationqc.sources.products import write_table
-from stationqc.sources.scratch import output_root
+from stationqc.sources.scratch import materialize, output_root
 from stationqc.sources.tables import read_table
 
 
+def archive_downloads(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
+    """Append the landing folder's new downloads to the line archive, and count their lines.
+
+    Downloads that the archive already has are skipped, so running again adds nothing.
+    """
+    lines = read_logger_lines(spark, landing_dir)
+    if Folder(spark, data_dir).holds("logger_lines.parquet"):
+        known = read_table(spark, data_dir, "logger_lines").select(*DOWNLOAD_KEY).distinct()
+        lines = join_lookup(lines, known, DOWNLOAD_KEY, "left_anti", ["line_no"])
+    new_lines = materialize(lines)
+    new_lines.write.mode("append").parquet(f"{data_dir}/logger_lines.parquet")
+    return new_lines.groupBy(*DOWNLOAD_KEY).agg(F.count("*").alias("line_count"))
+
+
 def line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every line, and return the faulty ones with the reason.
 

@@ -1,7 +1,6 @@
 """The results of `raw_stage` as DuckDB SQL."""
 
 from stationqc.plans import shared_sql as sql
-from stationqc.schemas import MEASURES
 
 HOURLY_RAW_BUILD = f"FROM {sql.hourly_table('logger_lines')}"
 
@@ -9,12 +8,6 @@ MINUTE_RAIN_BUILD = f"""
 SELECT DISTINCT {sql.KEY}, airt AS ppt FROM {sql.records()} WHERE year = 2021 AND {sql.IS_RAIN}
 """
 
-SENTINEL_LOGS = f"""
-SELECT sta AS X1, year AS X2, day AS X3, time AS X4, x_header AS variable, value, variable_name
-FROM (
-    SELECT *, 'X' || (4 + list_position([{sql.listed(MEASURES, repr)}], variable)) AS x_header
-    FROM {sql.cells(sql.HOURS_OF_YEAR, sql.KEY)} WHERE value IN (-999, -888)
-) LEFT JOIN field_names USING (x_header)
-"""
+SENTINEL_LOGS = f"FROM {sql.sentinel_log(sql.HOURS_OF_YEAR)}"
 
 HEADERLESS_EXPORT = f"SELECT * EXCLUDE (bat, pan) FROM {sql.HOURS_OF_YEAR}"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationqc.config import ODD_BAROMETER_STATIONS
 from stationqc.operators import review
 from stationqc.sources.products import write_table
 from stationqc.sources.scratch import materialize, output_root
@@ -15,15 +16,11 @@ def station_series(
     data_dir: str,
     output_dir: str | None = None,
     variable: str = "bar",
-    exclude: Sequence[int] = (42,),
+    exclude: Sequence[int] = ODD_BAROMETER_STATIONS,
 ) -> DataFrame:
-    """Write one measure station by station in time order, ready to be plotted.
-
-    Station 42 is left out by default because its barometer reads in another unit.
-    """
-    series = review.station_series(
-        read_table(spark, data_dir, "hourly_filtered"), variable, exclude
-    )
+    """Write one measure station by station in time order, ready to be plotted."""
+    filtered = read_table(spark, data_dir, "hourly_filtered")
+    series = review.station_series(filtered, variable, exclude)
     # A total order keeps a station's rows together, yet lets a long series span several files.
     in_order = series.orderBy("sta", "dt")
     return write_table(in_order, output_root(spark, output_dir), f"series_{variable}")

@@ -103,6 +103,16 @@ def hourly_table(lines: str) -> str:
     ) LEFT JOIN calibrations USING (sta))"""
 
 
+def sentinel_log(hourly: str) -> str:
+    """The sentinel cells of an hourly table, under their field labels."""
+    return f"""(
+    SELECT sta AS X1, year AS X2, day AS X3, time AS X4, x_header AS variable, value, variable_name
+    FROM (
+        SELECT *, 'X' || (4 + list_position([{listed(MEASURES, repr)}], variable)) AS x_header
+        FROM {cells(hourly, KEY)} WHERE value IN (-999, -888)
+    ) LEFT JOIN field_names USING (x_header))"""
+
+
 def dated(hourly: str) -> str:
     """An hourly table with the eight ids added."""
     return f"""(
