@@ -3,8 +3,8 @@
 An absent reading is estimated as the sum of three parts:
 
 1. the station's normal for that month and hour of the day, from its own history;
-2. the mean departure of the site's other stations from their normals in that hour, times the
-   station's learned response to it;
+2. the mean anomaly of the site's other stations in that hour, times the station's learned response
+   to it;
 3. what these two leave unexplained at the nearest readings before and after, fading with distance.
 
 So a short gap is bridged smoothly, a long one follows the neighbours, and a long one without
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from stationqc.config import VALID_RANGES, Ranges
 from stationqc.functions.clock import from_hour_number
-from stationqc.functions.numbers import clamp, total
+from stationqc.functions.numbers import clamp
+from stationqc.models.normals import CELL, station_normals
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.peers import with_site
-from stationqc.operators.selection import where_present
 from stationqc.operators.sensors import hourly_series
 from stationqc.operators.series import each_position, with_margins
 from stationqc.sources.scratch import materialize
@@ -28,23 +28,24 @@ from stationqc.sources.scratch import materialize
 MEMORY_HOURS = {
     "airt": 12.0,
     "rh": 12.0,
-    "vp": 24.0,
-    "ms": 3.0,
-    "sol": 2.0,
+    "vp": 200.0,
+    "ms": 12.0,
+    "sol": 3.0,
     "ppt": 0.5,
-    "bar": 48.0,
+    "bar": 200.0,
     "cm1": 12.0,
     "cm10": 48.0,
 }
 MAIN_MEASURES = tuple(MEMORY_HOURS)
 
-# The measures that have a normal. That of rain is 0, or every gap would fill with drizzle.
-_CYCLIC = tuple(name for name in MAIN_MEASURES if name != "ppt")
+_CYCLIC = ("airt", "rh", "sol", "cm1", "cm10")
+# Weather drowns the daily cycle of these, so a normal by month and hour would be mostly noise.
+_ACYCLIC = ("vp", "ms", "bar")
+# In these, an anomaly of over three spreads is more often a fault than weather.
+_FAULT_PRONE = ("airt", "bar")
+
 # Readings further than this from an absent hour no longer bear on it.
 _REACH_HOURS = 96
-# The all-year mean of an hour of the day counts as this many readings in each month's normal.
-_PRIOR_READINGS = 5
-_CELL = ["month", "hour"]
 
 
 def complete_series(
@@ -54,29 +55,15 @@ def complete_series(
 
     `<measure>_source` is observed, neighbours (peers reported in that hour), history (none did) or
     borrowed (the station never had the sensor, so the normals are its site's or the network's). A
-    value stays null only if no station has ever reported the measure.
+    value stays null only if there is no reading anywhere to learn from.
     """
     grid = materialize(_hour_grid(filtered, stations))
-    compared = materialize(_with_site_signal(grid.join(_normals(grid), ["sta", *_CELL])))
-    responses = materialize(compared.groupBy("sta").agg(*map(_response, MAIN_MEASURES)))
-
-    baselines = {}
-    for name in MAIN_MEASURES:
-        value, signal = F.col(name), F.col(f"{name}_signal")
-        pull = F.coalesce(F.col(f"{name}_response"), F.lit(1.0)) * F.coalesce(signal, F.lit(0.0))
-        baselines[f"{name}_baseline"] = F.col(f"{name}_normal") + pull
-        baselines[f"{name}_source"] = (
-            F.when(value.isNotNull(), "observed")
-            .when(F.col(f"{name}_response").isNull(), "borrowed")
-            .when(signal.isNotNull(), "neighbours")
-            .otherwise("history")
-        )
-    based = (
-        join_lookup(compared, responses, ["sta"], "inner", ["hour_no"])
-        .withColumns(baselines)
-        .select("sta", "hour_no", *MAIN_MEASURES, *baselines)
+    # Rain is normally 0, or every gap would fill with drizzle.
+    normals = station_normals(grid, _CYCLIC, _ACYCLIC).withColumns(
+        {"ppt_normal": F.lit(0.0), "ppt_spread": F.lit(1.0)}
     )
-    estimated = _with_nearest_residuals(based).withColumns(
+    compared = materialize(_with_site_signal(grid.join(normals, ["sta", *CELL])))
+    estimated = _with_nearest_residuals(_with_baselines(compared)).withColumns(
         {f"{name}_estimate": _estimate(name) for name in MAIN_MEASURES}
     )
 
@@ -107,71 +94,53 @@ def _hour_grid(filtered: DataFrame, stations: DataFrame) -> DataFrame:
     return hours.join(observed, ["sta", "hour_no"], "left")
 
 
-def _normals(grid: DataFrame) -> DataFrame:
-    """`<measure>_normal` per station, month and hour: its own, else its site's or the network's."""
-    own = materialize(_own_normals(grid))
-
-    def medians(scope: str) -> list[Column]:
-        return [F.percentile_approx(name, 0.5, 100).alias(f"{name}_{scope}") for name in _CYCLIC]
-
-    of_site = where_present(own, "site_id").groupBy("site_id", *_CELL).agg(*medians("site"))
-    # The network has 12 months times 24 hours, few enough to share a window and be broadcast.
-    any_month = Window.partitionBy("hour")
-    of_network = own.groupBy(_CELL).agg(*medians("network"))
-    of_network = of_network.withColumns(
-        {f"{name}_all_year": F.avg(f"{name}_network").over(any_month) for name in _CYCLIC}
-    )
-    normals = {
-        f"{name}_normal": F.coalesce(name, f"{name}_site", f"{name}_network", f"{name}_all_year")
-        for name in _CYCLIC
-    }
-    return (
-        own.join(of_site, ["site_id", *_CELL], "left")
-        .join(F.broadcast(of_network), _CELL)
-        .withColumns(normals)
-        .select("sta", *_CELL, *normals, F.lit(0.0).alias("ppt_normal"))
-    )
-
-
-def _own_normals(grid: DataFrame) -> DataFrame:
-    """Each station's mean by month and hour, drawn toward its all-year mean where data is thin."""
-    cells = grid.groupBy("site_id", "sta", *_CELL).agg(
-        *(total(name).alias(f"{name}_sum") for name in _CYCLIC),
-        *(F.count(name).alias(f"{name}_count") for name in _CYCLIC),
-    )
-    scopes = Window.partitionBy("sta", "hour"), Window.partitionBy("sta")
-
-    def normal(name: str) -> Column:
-        summed, count = F.col(f"{name}_sum"), F.col(f"{name}_count")
-        means = [F.try_divide(F.sum(summed).over(w), F.sum(count).over(w)) for w in scopes]
-        return (summed + _PRIOR_READINGS * F.coalesce(*means)) / (count + _PRIOR_READINGS)
-
-    return cells.select("site_id", "sta", *_CELL, *(normal(name).alias(name) for name in _CYCLIC))
+def _anomaly(name: str) -> Column:
+    """The departure from normal in spreads, so a sensor's unit does not matter to its peers."""
+    anomaly = F.try_divide(F.col(name) - F.col(f"{name}_normal"), f"{name}_spread")
+    return F.when(F.abs(anomaly) <= 3, anomaly) if name in _FAULT_PRONE else anomaly
 
 
 def _with_site_signal(rows: DataFrame) -> DataFrame:
-    """Add `<measure>_signal`, the mean departure from normal of the hour's other stations."""
+    """Add `<measure>_signal`, the mean anomaly of the site's other stations in that hour."""
     lone_station = F.when(F.col("site_id").isNull(), F.col("sta"))
     site_hour = Window.partitionBy("site_id", "_lone_station", "hour_no")
     signals = {}
     for name in MAIN_MEASURES:
-        departure = F.col(name) - F.col(f"{name}_normal")
+        anomaly = _anomaly(name)
         signals[f"{name}_signal"] = F.try_divide(
-            F.sum(departure).over(site_hour) - F.coalesce(departure, F.lit(0.0)),
-            F.count(name).over(site_hour) - F.col(name).isNotNull().cast("int"),
+            F.sum(anomaly).over(site_hour) - F.coalesce(anomaly, F.lit(0.0)),
+            F.count(anomaly).over(site_hour) - anomaly.isNotNull().cast("int"),
         )
     compared = rows.withColumn("_lone_station", lone_station).withColumns(signals)
-    return compared.drop("site_id", "_lone_station", *_CELL)
+    return compared.drop("site_id", "_lone_station", *CELL)
 
 
 def _response(name: str) -> Column:
-    """Aggregate: the slope of the station's departure on the signal; null without the sensor."""
-    departure, signal = F.col(name) - F.col(f"{name}_normal"), F.col(f"{name}_signal")
-    signal_power = F.sum(F.when(departure.isNotNull(), signal * signal))
-    slope = F.coalesce(F.try_divide(F.sum(departure * signal), signal_power), F.lit(1.0))
+    """Aggregate: the slope of the station's anomaly on the signal; null without the sensor."""
+    anomaly, signal = _anomaly(name), F.col(f"{name}_signal")
+    signal_power = F.sum(F.when(anomaly.isNotNull(), signal * signal))
+    slope = F.coalesce(F.try_divide(F.sum(anomaly * signal), signal_power), F.lit(1.0))
     return F.when(F.count(name) > 0, clamp(slope, 0, 2)).alias(f"{name}_response")
 
 
+def _with_baselines(compared: DataFrame) -> DataFrame:
+    """The readings with `<measure>_baseline`, the first two parts, and `<measure>_source`."""
+    responses = materialize(compared.groupBy("sta").agg(*map(_response, MAIN_MEASURES)))
+    columns = {}
+    for name in MAIN_MEASURES:
+        response, signal = F.col(f"{name}_response"), F.col(f"{name}_signal")
+        anomaly = F.coalesce(response, F.lit(1.0)) * F.coalesce(signal, F.lit(0.0))
+        columns[f"{name}_baseline"] = F.col(f"{name}_normal") + anomaly * F.col(f"{name}_spread")
+        columns[f"{name}_source"] = (
+            F.when(F.col(name).isNotNull(), "observed")
+            .when(response.isNull(), "borrowed")
+            .when(signal.isNotNull(), "neighbours")
+            .otherwise("history")
+        )
+    responding = join_lookup(compared, responses, ["sta"], "inner", ["hour_no"])
+    return responding.withColumns(columns).select("sta", "hour_no", *MAIN_MEASURES, *columns)
+
+
 def _with_nearest_residuals(rows: DataFrame) -> DataFrame:
     """Per measure and side, add the nearest reading's `residual` and the `memory` left of it."""
     hour_no = F.col("hour_no")

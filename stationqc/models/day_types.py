@@ -37,9 +37,11 @@ class DayTypes:
         """Cluster `day_profiles`. There are fewer types only if there are fewer different days."""
         moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES))
         scaling = {name: tuple(pair) for name, pair in zip(FEATURES, moments.first())}
-        if profiles.isEmpty():
-            return cls(scaling, [])
-        points = profiles.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
+        scaled = profiles.select(F.array(*_scaled(scaling)).alias("point"))
+        different = scaled.distinct().take(types + 1)
+        if len(different) <= types:
+            return cls(scaling, sorted(row.point for row in different))
+        points = scaled.select(array_to_vector("point").alias("features"))
         # An unlucky start can leave a centre without days; another start repairs that.
         for attempt in range(_ATTEMPTS):
             model = KMeans(k=types, seed=seed + attempt, maxIter=100, tol=0.01).fit(points)
