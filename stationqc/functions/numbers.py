@@ -9,36 +9,39 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def mask_foreign_characters(text: Column) -> Column:
-    """Replace what no comma-separated number contains, so that a cast refuses the field."""
-    return F.regexp_replace(text, "[^0-9eE+., -]+", "?")
+_PLAIN_CHARACTERS = "0123456789+., -"
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or NaN."""
+def read_number(text: Column) -> Column:
+    """A readable field as DOUBLE, otherwise null."""
+    number = _masked(text).try_cast("double")
     return F.when(F.abs(number) < math.inf, number)
 
 
+def read_numbers(line: Column, width: int) -> Column:
+    """`read_number` of a line's comma-separated fields, as an array that is right up to `width`."""
+
+    def cast_fields(text: Column) -> Column:
+        return F.split(text, ",", width + 1).try_cast("array<double>")
+
+    # Nearly all lines are too short to overflow a double and have no letters, so a cast will do.
+    is_plain = line.rlike(rf"\A[{_PLAIN_CHARACTERS}]*+\z") & (F.octet_length(line) <= 300)
+    # In the others, a field that overflows reads as Infinity, which a second reading refuses.
+    respelled = F.array_join(cast_fields(_masked(line)).cast("array<string>"), ",", "?")
+    return cast_fields(F.when(is_plain, line).otherwise(_masked(respelled)))
+
+
 def whole_int(number: Column) -> Column:
     """The number as INT, or null if it has a fraction or does not fit."""
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
-def read_number(text: Column) -> Column:
-    """A readable field as DOUBLE, otherwise null."""
-    return finite(mask_foreign_characters(text).try_cast("double"))
-
-
-def read_long(text: Column) -> Column:
-    """A readable whole field (`42`, `42.0`, `4.2e1`) as an exact BIGINT, otherwise null."""
-    # Only fields whose size is in range reach the decimal cast, which is slow on huge exponents.
-    size = F.abs(mask_foreign_characters(text).try_cast("double"))
+def whole_long(number: Column, text: Column) -> Column:
+    """The number read from `text` as an exact BIGINT, or null if it is no such number."""
     exact = F.trim(text).try_cast("decimal(38, 18)")
-    return (
-        F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
-        .when(size == 0, 0)
-        .when(size.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
+    beyond_double = F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    return F.when(F.abs(number) >= 2**53, beyond_double).when(
+        number == F.rint(number), number.cast("bigint")
     )
 
 
@@ -59,6 +62,11 @@ def clamp(number: Column, lowest: float, highest: float) -> Column:
     return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)
 
 
+def single_bit(position: Column) -> Column:
+    """A BIGINT in which only the bit at that position is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def median_of_sorted(values: Column) -> Column:
     """The middle of a sorted array, or the mean of its middle two; null if it is empty."""
     size = F.size(values)
@@ -74,3 +82,8 @@ def weighted_mean(values: Column, weights: Column) -> Column:
 def total(values: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def _masked(text: Column) -> Column:
+    """Replace what no comma-separated number contains, so that a cast refuses the field."""
+    return F.regexp_replace(text, f"[^eE{_PLAIN_CHARACTERS}]+", "?")

@@ -28,18 +28,24 @@ def is_out_of_range(value: Column, limits: Limits) -> Column:
     return ~value.between(*limits) & ~is_sentinel(value)
 
 
-def is_valid(value: Column, limits: Limits) -> Column:
+def is_valid(value: Column, limits: tuple[float, float] | None) -> Column:
     """Whether the value is a reading within the limits; null for null."""
     if limits is None:
         return ~is_sentinel(value)
-    return value.between(*limits) & ~is_sentinel(value)
+    in_range = value.between(*limits)
+    return in_range if limits[0] > max(SENTINELS) else in_range & ~is_sentinel(value)
 
 
-def valid_reading(value: Column, limits: Limits) -> Column:
+def valid_reading(value: Column, limits: tuple[float, float] | None) -> Column:
     """The value if it is valid, otherwise null."""
     return F.when(is_valid(value, limits), value)
 
 
+def reading_or_sentinel(value: Column, limits: tuple[float, float] | None) -> Column:
+    """The value if it is valid or -888, otherwise -999."""
+    return F.when(is_valid(value, limits) | (value == NOT_COLLECTED), value).otherwise(MISSING)
+
+
 def missing_if_out_of_range(value: Column, limits: Limits) -> Column:
     """-999 if the value is out of range, otherwise the value."""
     return F.when(is_out_of_range(value, limits), MISSING).otherwise(value)

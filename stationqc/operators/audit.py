@@ -23,6 +23,7 @@ from stationqc.operators.records import (
     drop_invalid_keys,
     has_valid_key,
     is_rain_record,
+    with_kind,
 )
 from stationqc.operators.reshape import to_long
 from stationqc.operators.selection import filter_year, first_per_group, preview
@@ -106,24 +107,20 @@ def preview_records(lines: DataFrame, years: Sequence[int], n: int = 6) -> DataF
     Kind `all` is every record. Kinds `rain` and `hourly` are the distinct records of the years.
     """
     ordered = lines.withColumn("_ord", source_order())
-    records = filter_year(name_columns(parse_lines(ordered)), years).withColumn(
-        "kind", F.when(is_rain_record(), "rain").otherwise("hourly")
-    )
+    records = with_kind(filter_year(name_columns(parse_lines(ordered)), years))
     # A kind's first n records lie in its first n groups of look-alikes. Finding those groups
     # takes a narrow shuffle, and then only their records need to be compared in full.
+    group_key = [*LEADING_FIELDS, "_full"]
     group_leaders = dedup_first_by_key(
-        records.select(*LEADING_FIELDS, "kind", (F.col("kind") != "rain").alias("_full"), "_ord"),
-        LEADING_FIELDS,
-        order=("_full", "_ord"),
+        records.select(*group_key, "_ord"), LEADING_FIELDS, order=("_full", "_ord")
     )
-    group_key = ["kind", *LEADING_FIELDS]
-    first_groups = first_per_group(group_leaders, ["kind"], ["_ord"], n, "_rank").select(group_key)
+    first_groups = first_per_group(group_leaders, ["_full"], ["_ord"], n, "_rank").select(group_key)
     candidates = join_null_safe(records, F.broadcast(first_groups), group_key, "left_semi")
 
     overall = preview(ordered.where(~is_blank()), ["_ord"], n)
     shortlist = (
         dedup_first_by_key(candidates, FIELDS)
-        .select(*ordered.columns, "kind")
+        .select(*ordered.columns, F.when(F.col("_full"), "hourly").otherwise("rain").alias("kind"))
         .unionByName(overall.withColumn("kind", F.lit("all")))
     )
     firsts = first_per_group(shortlist, ["kind"], ["_ord"], n, "position")

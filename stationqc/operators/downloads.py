@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.functions import clock
-from stationqc.functions.logic import any_of
-from stationqc.functions.numbers import read_long, total
+from stationqc.functions.logic import computed_once
+from stationqc.functions.numbers import read_number, total, whole_long
 from stationqc.functions.readings import is_sentinel
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.parsing import (
@@ -48,20 +48,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     width, time = F.col("field_count"), F.col("time")
     has_date = clock.real_date(F.col("year"), F.col("day")).isNotNull()
-    has_unreadable_measure = any_of(
-        F.col(name).isNull() & (width >= position)
-        for position, name in enumerate(MEASURES, start=len(RECORD_KEY) + 1)
-    )
+    first_null = F.array_position(F.array(*(F.isnull(name) for name in FIELDS)), True)
     reason = (
         F.when(is_blank(), "blank")
         .when(~width.isin(RAIN_WIDTH, *HOURLY_WIDTHS), "bad_width")
         .when(~has_valid_key(), "bad_key")
         .when(~(has_date & clock.is_time_of_day(time)), "bad_clock")
         .when(width.isin(*HOURLY_WIDTHS) & ~clock.is_on_the_hour(time), "off_hour")
-        .when(has_unreadable_measure, "bad_value")
+        .when(first_null.between(1, width), "bad_value")
     )
     counted = lines.withColumn("field_count", field_count())
-    return name_columns(with_fields(counted)).select(*counted.columns, reason.alias("reason"))
+    judged = name_columns(with_fields(counted)).withColumn("reason", computed_once(reason))
+    return judged.select(*counted.columns, "reason")
 
 
 def check_deliveries(lines: DataFrame, stations: DataFrame, fresh_from: datetime) -> DataFrame:
@@ -71,10 +69,11 @@ def check_deliveries(lines: DataFrame, stations: DataFrame, fresh_from: datetime
     (never downloaded), stale (last downloaded before `fresh_from`) or ok.
     """
     # Lines are tallied by their first field as text, so each spelling is read as a number once.
+    text = F.col("first_field")
     tallies = materialize(
         lines.groupBy(*DOWNLOAD_KEY, F.substring_index("line", ",", 1).alias("first_field"))
         .count()
-        .select(*DOWNLOAD_KEY, read_long(F.col("first_field")).alias("sta"), "count")
+        .select(*DOWNLOAD_KEY, whole_long(read_number(text), text).alias("sta"), "count")
     )
     files = (
         tallies.groupBy(*DOWNLOAD_KEY)

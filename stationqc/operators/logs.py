@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.config import MISSING, NOT_COLLECTED, SENTINELS, VALID_RANGES, Ranges
 from stationqc.functions.literals import literal_table
-from stationqc.functions.readings import is_out_of_range, is_sentinel, is_valid
+from stationqc.functions.readings import is_out_of_range, is_sentinel
 from stationqc.operators.quality import derive_calendar, derive_timestamp
 from stationqc.operators.records import fill_missing
-from stationqc.operators.reshape import cells_where, to_long, to_wide
+from stationqc.operators.reshape import to_long, to_wide
 from stationqc.schemas import (
     FIELD_LABELS,
     HOUR_KEY,
@@ -59,6 +59,30 @@ def attach_ranges(long: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
     return bounded.select(*long.columns, "oor_max", "oor_min")
 
 
+def cells_with_ranges(
+    wide: DataFrame, ids: Sequence[str], ranges: Ranges = VALID_RANGES
+) -> DataFrame:
+    """`to_long` and `attach_ranges` in one step that finds the bounds by position, not by join."""
+    lows, highs = zip(*(ranges.get(name, (None, None)) for name in MEASURES))
+
+    def of_measure(values: Sequence, sql_type: str) -> Column:
+        return F.get(F.lit(list(values)).cast(f"array<{sql_type}>"), "_measure")
+
+    cells = wide.select(*ids, F.posexplode(F.array(*MEASURES)).alias("_measure", "value"))
+    return cells.select(
+        *ids,
+        of_measure(MEASURES, "string").alias("variable"),
+        "value",
+        of_measure(highs, "double").alias("oor_max"),
+        of_measure(lows, "double").alias("oor_min"),
+    )
+
+
+def attached_limits() -> tuple[Column, Column]:
+    """The limits of a long row that has its range attached."""
+    return F.col("oor_min"), F.col("oor_max")
+
+
 def split_unchecked(
     long: DataFrame, exempt: Sequence[str] = LOGGER_MEASURES
 ) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +110,7 @@ def flag_errors(long: DataFrame) -> DataFrame:
     A value out of range is also flagged missing, because the checked tables no longer hold it.
     """
     value = F.col("value")
-    out_of_range = is_out_of_range(value, (F.col("oor_min"), F.col("oor_max")))
+    out_of_range = is_out_of_range(value, attached_limits())
     flags = {
         "out_of_range_flag": out_of_range,
         "missing_flag": value != NOT_COLLECTED,
@@ -116,14 +140,13 @@ def flag_not_collected(long: DataFrame) -> DataFrame:
 
 def error_log(hourly: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
     """Every unusable checked cell, once, with the eight ids, its original value and its flags."""
-    unusable = {name: ~is_valid(F.col(name), ranges.get(name)) for name in MEASURES}
-    cells = cells_where(hourly, RECORD_KEY, unusable).distinct()
-    return flag_errors(attach_ranges(derive_calendar(derive_timestamp(cells)), ranges))
+    flagged = flag_errors(cells_with_ranges(hourly, RECORD_KEY, ranges)).distinct()
+    return derive_calendar(derive_timestamp(flagged))
 
 
 def out_of_range_cells(
     hourly: DataFrame, ranges: Ranges = VALID_RANGES, ids: Sequence[str] = RECORD_KEY
 ) -> DataFrame:
     """The long form of the cells that are no sentinel and lie outside their range."""
-    faulty = {name: is_out_of_range(F.col(name), ranges.get(name)) for name in MEASURES}
-    return cells_where(hourly, ids, faulty)
+    is_faulty = is_out_of_range(F.col("value"), attached_limits())
+    return cells_with_ranges(hourly, ids, ranges).where(is_faulty).drop("oor_max", "oor_min")

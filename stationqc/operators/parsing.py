@@ -10,21 +10,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationqc.config import LAST_FILE
 from stationqc.functions.logic import computed_once
-from stationqc.functions.numbers import (
-    finite,
-    mask_foreign_characters,
-    read_long,
-    read_number,
-    whole_int,
-)
+from stationqc.functions.numbers import read_number, read_numbers, whole_int, whole_long
 from stationqc.operators.selection import filter_year
-from stationqc.schemas import FIELD_LABELS, FIELDS, LABELLED_MEASURE_COLUMNS, MEASURES
-
-# The station stays text until it is read exactly; a double cannot hold every BIGINT.
-LINE_SCHEMA = f"X1 STRING, X2 DOUBLE, X3 DOUBLE, X4 DOUBLE, {LABELLED_MEASURE_COLUMNS}"
+from stationqc.schemas import FIELD_LABELS, FIELDS, LOGGER_FIELDS
 
 
 def is_blank(line: str = "line") -> Column:
@@ -38,18 +30,17 @@ def field_count(line: str = "line") -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the numbers in `line` as columns X1 to X28, keeping every row."""
-    text = mask_foreign_characters(F.substring_index("line", ",", len(FIELDS)))
+    """Add the numbers in `line` as the columns X1 to X28 of `LOGGER_FIELDS`, keeping every row."""
+    labels = StructType.fromDDL(LOGGER_FIELDS).names
+    station, *numbers = (F.get("_numbers", index) for index in range(len(labels)))
     key = F.struct(
-        read_long(F.col("_fields.X1")).alias("X1"),
-        *(whole_int(F.col(f"_fields.{label}")).alias(label) for label in ("X2", "X3", "X4")),
+        whole_long(station, F.substring_index("line", ",", 1)), *map(whole_int, numbers[:3])
     )
-    labels = (FIELD_LABELS[name] for name in MEASURES)
-    measures = [finite(F.col(f"_fields.{label}")).alias(label) for label in labels]
     return (
-        lines.withColumn("_fields", computed_once(F.from_csv(text, LINE_SCHEMA)))
+        lines.withColumn("_numbers", computed_once(read_numbers(F.col("line"), len(labels))))
         .withColumn("_key", computed_once(key))
-        .select(*lines.columns, "_key.*", *measures)
+        .select(*lines.columns, "_key.*", *numbers[3:])
+        .toDF(*lines.columns, *labels)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationqc.config import VALID_RANGES, Ranges
 from stationqc.functions import readings
 from stationqc.functions.clock import hour_start, real_date, starting_hour
-from stationqc.operators.records import fill_missing
+from stationqc.functions.logic import computed_once
 from stationqc.operators.reshape import to_long
 from stationqc.operators.selection import where_present
 from stationqc.schemas import HOUR_IDS, MEASURES, RECORD_KEY
@@ -72,7 +72,8 @@ def filtered_table(hourly: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFram
 
 def filtered_sentinel_table(hourly: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
     """The checked table for the archive: -888 stays, and every other unusable value is -999."""
-    return derive_calendar(derive_timestamp(fill_missing(reset_out_of_range(hourly, ranges))))
+    cells = {name: readings.reading_or_sentinel(F.col(name), ranges.get(name)) for name in MEASURES}
+    return derive_calendar(derive_timestamp(hourly.withColumns(cells)))
 
 
 def quality_flags(hourly: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
@@ -129,4 +130,11 @@ def monthly_sensor_health(hourly: DataFrame, ranges: Ranges = VALID_RANGES) -> D
 def _flag_words(hourly: DataFrame, ranges: Ranges) -> DataFrame:
     """Each distinct record's 24 flags as one string, which is far cheaper to shuffle."""
     letters = [readings.quality_flag(F.col(name), ranges.get(name)) for name in MEASURES]
-    return hourly.select(*RECORD_KEY, F.concat(*letters).alias("flags")).distinct()
+    # In one piece, the generated method would be too long for the JVM to compile.
+    half = len(letters) // 2
+    return (
+        hourly.withColumn("flags", computed_once(F.concat(*letters[:half])))
+        .withColumn("flags", computed_once(F.concat("flags", *letters[half:])))
+        .select(*RECORD_KEY, "flags")
+        .distinct()
+    )

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationqc.functions.numbers import single_bit
 from stationqc.operators.selection import where_present
 from stationqc.schemas import HOUR_IDS, MEASURES
 
@@ -29,6 +30,11 @@ def cells_where(wide: DataFrame, ids: Sequence[str], conditions: Mapping[str, Co
     return non_null_cells(wide.select(*ids, *masked), ids, list(conditions))
 
 
+def measure_number(measures: Sequence[str] = MEASURES) -> Column:
+    """The place, from 1, of a long row's `variable` among the measures."""
+    return F.array_position(F.lit(list(measures)), F.col("variable")).cast("int")
+
+
 def to_wide(
     long: DataFrame,
     ids: Sequence[str] = HOUR_IDS,
@@ -43,8 +49,8 @@ def to_wide(
     if len(measures) > 63:
         raise ValueError("to_wide takes at most 63 measures")
     keys = keys or ids
-    slot = F.array_position(F.lit(list(measures)), F.col("variable")).cast("int")
-    cells = long.withColumn("_slot", slot).where(F.col("variable").isin(*measures))
+    known = long.where(F.col("variable").isin(*measures))
+    cells = known.withColumn("_slot", measure_number(measures))
     wide = cells.groupBy(*keys).agg(
         *(F.max(name).alias(name) for name in ids if name not in keys),
         *(
@@ -52,7 +58,7 @@ def to_wide(
             for number, name in enumerate(measures, start=1)
         ),
         F.count("*").alias("_cells"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1L, _slot)"))).alias("_measures"),
+        F.bit_count(F.bit_or(single_bit(F.col("_slot")))).alias("_measures"),
     )
     complaint = F.concat(F.lit("a variable occurs twice for "), F.to_json(F.struct(*keys)))
     is_unambiguous = F.assert_true(F.col("_cells") == F.col("_measures"), complaint).isNull()

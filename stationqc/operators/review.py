@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stationqc.config import VALID_RANGES, Ranges
 from stationqc.functions.clock import from_hour_number, hour_number, second_number
+from stationqc.functions.numbers import single_bit
 from stationqc.operators.joins import salted_join
 from stationqc.operators.logs import out_of_range_cells
-from stationqc.operators.reshape import to_long
+from stationqc.operators.reshape import measure_number, to_long
 from stationqc.operators.selection import filter_stations, first_per_group, where_present
 from stationqc.operators.series import block_of, number_rows
 from stationqc.schemas import HOUR_KEY, MEASURES, RECORD_KEY
@@ -109,8 +110,7 @@ def marked_hours(
 
 def marked_readings(filtered: DataFrame, marks: DataFrame) -> DataFrame:
     """The readings that `marked_hours` covers, with the notes responsible."""
-    slot = F.array_position(F.lit(list(MEASURES)), F.col("variable")).cast("int")
-    value = F.element_at(F.array(*MEASURES), slot).alias("value")
+    value = F.element_at(F.array(*MEASURES), measure_number()).alias("value")
     cells = filtered.join(marks, ["sta", "dt"]).select(
         "sta", "dt", "variable", value, "note_id", "notes"
     )
@@ -127,10 +127,11 @@ def remove_marked(filtered: DataFrame, marks: DataFrame) -> DataFrame:
         F.year(date).alias("year"),
         F.dayofyear(date).alias("day_of_year"),
         F.hour("dt").alias("hour"),
-    ).agg(F.collect_list("variable").alias("marked"))
+    ).agg(F.bit_or(single_bit(measure_number())).alias("marked"))
+    marked = F.coalesce("marked", F.lit(0))
     cleaned = {
-        name: F.when(F.array_contains("marked", name), None).otherwise(F.col(name))
-        for name in MEASURES
+        name: F.when(marked.bitwiseAND(1 << number) == 0, F.col(name))
+        for number, name in enumerate(MEASURES, start=1)
     }
     joined = filtered.join(by_hour, ["dt", *HOUR_KEY], "left")
     return joined.withColumns(cleaned).select(filtered.columns)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stationqc import schemas
 from stationqc.config import PROCESSING_YEAR, SENSOR_OF_MEASURE
+from stationqc.functions.clock import FIRST_YEAR, LAST_YEAR
+from stationqc.functions.literals import literal_table
 from stationqc.operators import calibration
 from stationqc.operators.downloads import newest_downloads
 from stationqc.operators.merging import new_rain_minutes, upsert_hours
@@ -69,12 +71,11 @@ def hourly_upsert(
     `action` tells what the latest merge into its year did with a row: inserted, replaced or kept.
     Only that year is rewritten, and a stopped merge leaves the old table as it was.
     """
-    path = f"{output_root(spark, output_dir)}/hourly_merged"
-    table = VersionedTable(spark, path, f"{schemas.HOURLY_RAW}, action STRING", F.col("year"))
+    table = _by_year(spark, output_dir, "hourly_merged", f"{schemas.HOURLY_RAW}, action STRING")
     if not table.exists():
         stored = read_table(spark, data_dir, "hourly_raw").distinct()
         table.append(stored.withColumn("action", F.lit("kept")))
-    partitions = {str(year)}
+    partitions = table.partitions_of(literal_table(spark, [(year,)], "year INT"))
     merged = upsert_hours(table.read(partitions), _newest_hours(spark, data_dir, [year]))
     table.replace(merged, partitions)
     return table.read()
@@ -87,8 +88,7 @@ def minute_rain_merge(
 
     `is_new` marks the rows that came from downloads. Running again adds nothing.
     """
-    path = f"{output_root(spark, output_dir)}/rain_merged"
-    table = VersionedTable(spark, path, f"{schemas.RAIN_RAW}, is_new BOOLEAN", F.col("year"))
+    table = _by_year(spark, output_dir, "rain_merged", f"{schemas.RAIN_RAW}, is_new BOOLEAN")
     if not table.exists():
         stored = read_table(spark, data_dir, "rain_raw").distinct()
         table.append(stored.withColumn("is_new", F.lit(False)))
@@ -110,8 +110,7 @@ def recalibrate_archive(
         read_table(spark, data_dir, "calibrations"),
         read_table(spark, data_dir, "recalibrations"),
     )
-    path = f"{output_root(spark, output_dir)}/hourly_recalibrated"
-    table = VersionedTable(spark, path, recalibrated.schema.toDDL(), F.col("year"))
+    table = _by_year(spark, output_dir, "hourly_recalibrated", recalibrated.schema.toDDL())
     table.replace(recalibrated, table.partitions())
     return table.read().select(
         *schemas.RECORD_KEY, *SENSOR_OF_MEASURE, "solar_recal_id", "rain_recal_id"
@@ -127,6 +126,12 @@ def sentinel_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
     return calibration.damaged_sentinels(hourly, calibrations)
 
 
+def _by_year(spark: SparkSession, output_dir: str | None, name: str, schema: str) -> VersionedTable:
+    """A table with one partition per real year, and one for all years from broken clocks."""
+    real_year = F.when(F.col("year").between(FIRST_YEAR, LAST_YEAR), F.col("year"))
+    return VersionedTable(spark, f"{output_root(spark, output_dir)}/{name}", schema, real_year)
+
+
 def _newest_hours(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
     lines = newest_downloads(read_table(spark, data_dir, "logger_lines"))
     return hourly_table(logger_records(lines, years), read_table(spark, data_dir, "calibrations"))

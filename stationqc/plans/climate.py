@@ -15,7 +15,7 @@ from stationqc.sources.tables import read_table
 def daily_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily weather, with vector mean wind, of every station and date on record."""
     days = daily.daily_weather(read_table(spark, data_dir, "hourly_filtered"))
-    by_year = days.withColumn("year", F.year("date"))
+    by_year = days.withColumn("year", F.year("date")).hint("rebalance", "year")
     stored = write_table(by_year, output_root(spark, output_dir), "daily_weather", ["year"])
     return stored.drop("year")
 

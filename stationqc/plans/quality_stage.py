@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stationqc.config import PROCESSING_YEAR, Ranges
 from stationqc.operators import logs
 from stationqc.operators.quality import filtered_sentinel_table, filtered_table, quality_flags
-from stationqc.operators.reshape import to_long
 from stationqc.operators.selection import filter_year
+from stationqc.schemas import HOUR_IDS
 from stationqc.sources import products
 from stationqc.sources.parallel import run_together
 from stationqc.sources.products import read_product, write_product
@@ -60,8 +60,8 @@ def flag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the checked table one row per station, hour and measure, with the valid range."""
-    long = to_long(read_table(spark, data_dir, "hourly_filtered"))
-    return logs.attach_ranges(long, read_ranges(spark, data_dir))
+    filtered = read_table(spark, data_dir, "hourly_filtered")
+    return logs.cells_with_ranges(filtered, HOUR_IDS, read_ranges(spark, data_dir))
 
 
 def publish_filtered_products(spark: SparkSession, ranges: Ranges, root: str, year: int) -> None:

@@ -15,7 +15,7 @@ from stationqc.functions.readings import missing_if_out_of_range
 from stationqc.operators import calibration, daily, logs, parsing, quality, records, reshape, wind
 from stationqc.operators import selection as select
 from stationqc.plans.raw_stage import restored_landing
-from stationqc.schemas import FIELD_LABELS, FIELDS, LINE_KEY
+from stationqc.schemas import FIELD_LABELS, FIELDS, LINE_KEY, MEASURES
 from stationqc.sources import logger_files
 from stationqc.sources.tables import read_ranges, read_table
 
@@ -170,7 +170,7 @@ def flag_not_collected(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejoin_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all cells after the range check: the checked ones reset, the others as they were."""
     checked, unchecked = _split_cells(spark, data_dir)
-    value = missing_if_out_of_range(F.col("value"), (F.col("oor_min"), F.col("oor_max")))
+    value = missing_if_out_of_range(F.col("value"), logs.attached_limits())
     return logs.rejoin_unchecked(checked.withColumn("value", value), unchecked)
 
 
@@ -228,4 +228,5 @@ def _in_source_order(traced: DataFrame, step: Callable[[DataFrame], DataFrame])
 
 def _split_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     ranges = read_ranges(spark, data_dir)
-    return logs.split_unchecked(logs.attach_ranges(to_long(spark, data_dir), ranges))
+    exempt = [name for name in MEASURES if name not in ranges]
+    return logs.split_unchecked(logs.attach_ranges(to_long(spark, data_dir), ranges), exempt)

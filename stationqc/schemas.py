@@ -52,7 +52,8 @@ HOUR_ID_COLUMNS = (
 )
 
 LOGGER_LINES = f"{LINE_KEY_COLUMNS}, line STRING"
-PARSED_LINES = f"{LINE_KEY_COLUMNS}, {LABELLED_KEY_COLUMNS}, {LABELLED_MEASURE_COLUMNS}"
+LOGGER_FIELDS = f"{LABELLED_KEY_COLUMNS}, {LABELLED_MEASURE_COLUMNS}"
+PARSED_LINES = f"{LINE_KEY_COLUMNS}, {LOGGER_FIELDS}"
 HOURLY_RAW = f"{RECORD_KEY_COLUMNS}, {MEASURE_COLUMNS}"
 HOURLY_EXPORT = ", ".join(
     [RECORD_KEY_COLUMNS, *(f"{name} DOUBLE" for name in MEASURES if name not in LOGGER_MEASURES)]

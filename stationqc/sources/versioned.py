@@ -1,12 +1,13 @@
 """Parquet tables that merges can update without ever putting the stored rows at risk."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationqc.functions.literals import literal_table
 from stationqc.sources.folders import Folder
 from stationqc.sources.journal import Journal
 
@@ -25,7 +26,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self._partition = F.coalesce(partition.cast("string"), F.lit("other"))
         self._journal = Journal(spark, f"{path}/_journal")
 
@@ -35,13 +37,9 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in self._current().items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        current = self._current()
+        wanted = current if partitions is None else current.keys() & partitions
+        return _read_folders(self.spark, self.path, self.schema, [current[name] for name in wanted])
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -60,12 +58,12 @@ class VersionedTable:
         current = {name: kept for name, kept in self._current().items() if name not in partitions}
         update = f"update-{uuid.uuid4().hex}"
         folder = Folder(self.spark, f"{self.path}/{update}")
-        labelled = rows.select(*self.schema.names, self._partition.alias("part"))
+        labelled = rows.select(*self.columns, self._partition.alias("part"))
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
         labelled.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
         for name in folder.names("part=*"):
             current.setdefault(name.removeprefix("part="), []).append(f"{update}/{name}")
-        self._journal.add(current)
+        self._journal.add({"schema": self.schema, "partitions": current})
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Pool rows with the stored ones of their partitions and store `reduce` of the pool.
@@ -74,7 +72,7 @@ class VersionedTable:
         """
         partitions = self.partitions_of(rows)
         if partitions:
-            pool = self.read(partitions).unionByName(rows.select(self.schema.names))
+            pool = self.read(partitions).unionByName(rows.select(self.columns))
             self.replace(reduce(pool), partitions)
         return partitions
 
@@ -96,4 +94,20 @@ class VersionedTable:
         ]
 
     def _current(self) -> dict[str, list[str]]:
-        return self._journal.latest() or {}
+        entry = self._journal.latest()
+        return entry["partitions"] if entry else {}
+
+
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the versioned table that some job keeps at this path."""
+    entry = Journal(spark, f"{path}/_journal").latest()
+    if entry is None:
+        raise FileNotFoundError(f"no versioned table at {path}")
+    return _read_folders(spark, path, entry["schema"], entry["partitions"].values())
+
+
+def _read_folders(
+    spark: SparkSession, path: str, schema: str, partitions: Iterable[list[str]]
+) -> DataFrame:
+    paths = sorted(f"{path}/{folder}" for folders in partitions for folder in folders)
+    return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)

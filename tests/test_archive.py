@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from stationqc.operators import calibration
 from stationqc.plans import archive
 from tests.builders import (

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from stationqc.cli import all_jobs
+from tests.awkward_network import write_awkward_network
 from tests.compare import assert_matches_sql
 
 
@@ -18,6 +19,19 @@ def jobs_with_sql():
                 yield pytest.param(job, statement, id=name)
 
 
-@pytest.mark.parametrize("job, statement", list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data_dir, job, statement):
+each_job = pytest.mark.parametrize("job, statement", list(jobs_with_sql()))
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_network(tmp_path_factory.mktemp("awkward"))
+
+
+@each_job
+def test_on_the_sample_network(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+
+@each_job
+def test_on_awkward_rows(spark, awkward_dir, job, statement):
+    assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)

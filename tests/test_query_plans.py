@@ -43,7 +43,7 @@ def test_lines_become_checked_hours_with_one_parse_and_two_shuffles(spark, data_
     records = logger_records(read_table(spark, data_dir, "logger_lines"), [2021])
     hourly = hourly_table(records, read_table(spark, data_dir, "calibrations"))
     plan = plan_of(filtered_table(hourly))
-    assert plan.count("from_csv(") == 1
+    assert plan.count("explode(array(try_cast(split(") == 1
     assert (operators(plan, "Exchange"), operators(plan, "Window")) == (2, 0)
 
 

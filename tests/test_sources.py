@@ -11,7 +11,7 @@ from stationqc.plans.downloads import archive_downloads
 from stationqc.sources import logger_files, products
 from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_ranges, read_table
-from stationqc.sources.versioned import VersionedTable
+from stationqc.sources.versioned import VersionedTable, read_versioned
 from tests.builders import (
     checked_hour,
     csv_lines,
@@ -126,7 +126,7 @@ def test_a_versioned_table_changes_in_one_step(spark, tmp_path):
 
     with pytest.raises(Exception, match="disk on fire"):
         table.replace(failing(table.read({"2021"}), "value"), {"2021"})
-    assert tuples(table.read()) == stored
+    assert tuples(read_versioned(spark, str(tmp_path))) == stored
 
     untouched = table.read({"2020"}).inputFiles()
     table.upsert(frame(spark, schema, [(2, 2021, 21), (4, 2021, 40)]), ["key"])
