@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationqc.models.offsets import fit_offsets
 from stationqc.models.shifts import daily_differences, find_shifts
 from stationqc.operators.joins import join_lookup
-from stationqc.operators.series import each_position, with_margins
+from stationqc.operators.series import each_position
 from stationqc.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -36,24 +36,24 @@ def find_breaks(readings: DataFrame, min_shift: float = 1.0, max_passes: int = 2
     `step_c` is how much higher the station reads from that date on. `max_passes` only guards
     against sites that never settle, and reaching it is logged.
     """
-    readings = materialize(readings)
-    offsets = materialize(fit_offsets(readings).select("sta", "offset_c"))
-    levelled = join_lookup(readings, offsets, ["sta"], "inner", ["dt"]).select(
-        "site_id", "sta", "dt", (F.col("airt") - F.col("offset_c")).alias("airt")
-    )
+    days = _levelled(materialize(_daily_anomalies(readings)))
     found = []
     for number in range(1, max_passes + 1):
-        differences = daily_differences(levelled, average=F.median)
+        days = materialize(days)
+        differences = daily_differences(days, min_readings=1)
         shifts = find_shifts(differences, min_shift, smoothing_days=_SMOOTHING_DAYS)
         breaks = materialize(_without_echoes(shifts).withColumnRenamed("shift_date", "break_date"))
         found.append(breaks.withColumn("found_in_pass", F.lit(number)))
         if breaks.isEmpty():
             break
-        levelled = materialize(_corrected_sites(levelled, breaks))
+        days = _corrected_sites(days, breaks)
     else:
         log.warning("some sites still showed breaks in pass %d, the last", max_passes)
-    every_break = reduce(DataFrame.unionByName, found)
-    return every_break.select("sta", "break_date", "step_c", "found_in_pass")
+    return (
+        reduce(DataFrame.unionByName, found)
+        .groupBy("sta", "break_date")
+        .agg(F.sum("step_c").alias("step_c"), F.min("found_in_pass").alias("found_in_pass"))
+    )
 
 
 def with_adjustment(rows: DataFrame, breaks: DataFrame) -> DataFrame:
@@ -66,8 +66,7 @@ def with_adjustment(rows: DataFrame, breaks: DataFrame) -> DataFrame:
     # A station has few breaks, at most one for every four days of its history.
     latest_first = Window.partitionBy("sta").orderBy(F.desc("break_day"))
     periods = (
-        breaks.groupBy("sta", F.unix_date("break_date").alias("break_day"))
-        .agg(F.sum("step_c").alias("step_c"))
+        breaks.withColumn("break_day", F.unix_date("break_date"))
         .join(first_days, "sta")
         .select(
             "sta",
@@ -82,31 +81,51 @@ def with_adjustment(rows: DataFrame, breaks: DataFrame) -> DataFrame:
     return adjusted.select(*rows.columns, "adjustment_c").fillna(0.0, ["adjustment_c"])
 
 
+def _daily_anomalies(readings: DataFrame, min_hours: int = 12) -> DataFrame:
+    """Site readings with one row per day: `airt` is the mean excess over the site's hourly mean.
+
+    That mean cancels when stations are compared, and it takes out the daily cycle, which would
+    otherwise bias days with missing hours. The passes then handle 24 times fewer rows.
+    """
+    excess = F.col("airt") - F.avg("airt").over(Window.partitionBy("site_id", "dt"))
+    return (
+        readings.withColumn("excess", excess)
+        .groupBy("site_id", "sta", F.col("dt").cast("date").alias("dt"))
+        .agg(F.avg("excess").alias("airt"), F.count("*").alias("hours"))
+        .where(F.col("hours") >= min_hours)
+        .drop("hours")
+    )
+
+
+def _levelled(days: DataFrame) -> DataFrame:
+    offsets = materialize(fit_offsets(days).select("sta", "offset_c"))
+    with_offset = join_lookup(days, offsets, ["sta"], "inner", ["dt"])
+    return with_offset.withColumn("airt", F.col("airt") - F.col("offset_c")).drop("offset_c")
+
+
 def _without_echoes(shifts: DataFrame) -> DataFrame:
     size = F.abs("step_c")
-    nearby = (
-        Window.partitionBy("site_id", "_block")
-        .orderBy("day_no")
-        .rangeBetween(-_ECHO_DAYS, _ECHO_DAYS)
-    )
-    dated = materialize(shifts.withColumn("day_no", F.unix_date("shift_date")))
-    site_days = dated.groupBy("site_id", "day_no").agg(F.max(size).alias("strongest"))
-    rivals = (
-        with_margins(site_days, "day_no", _ECHO_DAYS, _ECHO_DAYS)
-        .withColumn("strongest", F.max("strongest").over(nearby))
-        .where("_own")
+    distances = F.sequence(F.lit(-_ECHO_DAYS), F.lit(_ECHO_DAYS))
+    site_day = Window.partitionBy("site_id", F.date_add("shift_date", "distance"))
+    return (
+        shifts.withColumn("distance", F.explode(distances))
+        .withColumn("strongest_nearby", F.max(size).over(site_day))
+        .where((F.col("distance") == 0) & (size >= _ECHO_SHARE * F.col("strongest_nearby")))
+        .select(shifts.columns)
     )
-    judged = dated.join(rivals, ["site_id", "day_no"])
-    return judged.where(size >= _ECHO_SHARE * F.col("strongest")).select(shifts.columns)
 
 
-def _corrected_sites(levelled: DataFrame, breaks: DataFrame) -> DataFrame:
-    """The readings of the sites that have breaks, with the steps removed and the means kept."""
+def _corrected_sites(days: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The days of the sites that have breaks, with the steps removed and the station means kept."""
     sites = breaks.select("site_id").distinct()
-    drifts = breaks.groupBy("sta").agg(
-        F.sum(F.col("step_c") * F.col("share_before")).alias("drift")
+    steps = breaks.select("sta", F.col("break_date").alias("dt"), "step_c")
+    # One row per day, so the calendar bounds these windows as it does the tasks of `find_shifts`.
+    station = Window.partitionBy("sta")
+    drift = F.coalesce(F.sum("step_c").over(station.orderBy("dt")), F.lit(0.0))
+    return (
+        join_lookup(days, sites, ["site_id"], "left_semi", ["sta", "dt"])
+        .join(steps, ["sta", "dt"], "left")
+        .withColumn("drift", drift)
+        .withColumn("airt", F.col("airt") - F.col("drift") + F.avg("drift").over(station))
+        .select(days.columns)
     )
-    changed = join_lookup(levelled, sites, ["site_id"], "left_semi", ["sta", "dt"])
-    adjusted = join_lookup(with_adjustment(changed, breaks), drifts, ["sta"], "left", ["dt"])
-    airt = F.col("airt") + F.col("adjustment_c") - F.coalesce("drift", F.lit(0.0))
-    return adjusted.select("site_id", "sta", "dt", airt.alias("airt"))

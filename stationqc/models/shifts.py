@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.operators.peers import with_peer_median
-from stationqc.operators.series import Aggregate
 
 _SHIFTS = (
     "site_id BIGINT, sta BIGINT, shift_date DATE, shift_c DOUBLE, days_before BIGINT, "
-    "days_after BIGINT, step_c DOUBLE, share_before DOUBLE"
+    "days_after BIGINT, step_c DOUBLE"
 )
 
 
-def daily_differences(
-    readings: DataFrame, average: Aggregate = F.avg, min_hours: int = 12
-) -> DataFrame:
-    """From `site_readings` of airt, each station day's average `difference` from the peers."""
+def daily_differences(readings: DataFrame, min_readings: int = 12) -> DataFrame:
+    """From `site_readings` of airt, each station day's mean `difference` from the peers."""
     hourly = with_peer_median(readings, "airt").withColumn(
         "difference", F.col("airt") - F.col("peer_median")
     )
     return (
         hourly.groupBy("site_id", "sta", F.col("dt").cast("date").alias("date"))
-        .agg(average("difference").alias("difference"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= min_hours)
-        .drop("hours")
+        .agg(F.avg("difference").alias("difference"), F.count("*").alias("readings"))
+        .where(F.col("readings") >= min_readings)
+        .drop("readings")
     )
 
 
@@ -36,9 +33,8 @@ def find_shifts(
 
     A stretch is cut where the shift of the mean, weighted by sqrt(ab / (a + b)) for a and b days
     on the two sides, is largest, and both sides are then treated likewise. `shift_c` is the shift
-    within the stretch that was cut, `step_c` that between the final segments on either side, and
-    `share_before` the part of the whole series that precedes the cut. A running median of
-    `smoothing_days` first removes excursions shorter than half of that.
+    within the stretch that was cut, and `step_c` that between the final segments on either side.
+    A running median of `smoothing_days` first removes excursions shorter than half of that.
 
     A task holds one number per day of one station: some kilobytes per year, and under half a
     million rows if the station spanned the whole calendar.
@@ -66,7 +62,7 @@ def find_shifts(
         places = sorted(cuts)
         steps = np.diff([part.mean() for part in np.split(series, places)])
         return pd.DataFrame(
-            (*key, days["date"].iloc[place], *cuts[place], step, place / len(series))
+            (*key, days["date"].iloc[place], *cuts[place], step)
             for place, step in zip(places, steps)
         )
 
