@@ -23,7 +23,7 @@ _OFFSETS = "sta BIGINT, site_id BIGINT, group_sta BIGINT, hours BIGINT, offset_c
 _TOLERANCE = 1e-12
 
 
-def fit_offsets(readings: DataFrame, max_task_cells: int = 16_000_000) -> DataFrame:
+def fit_offsets(readings: DataFrame, max_task_cells: int = 4_000_000) -> DataFrame:
     """The offset of every station in `site_readings` of airt that shares an hour with another.
 
     Stations connected through shared hours form a group, named by its lowest station, and the

@@ -36,8 +36,7 @@ def newest_download_times(lines: DataFrame) -> DataFrame:
 
 def newest_downloads(lines: DataFrame) -> DataFrame:
     """Keep the lines of each file's latest download."""
-    spread_by = [name for name in lines.columns if name not in DOWNLOAD_KEY]
-    return join_lookup(lines, newest_download_times(lines), DOWNLOAD_KEY, "left_semi", spread_by)
+    return join_lookup(lines, newest_download_times(lines), DOWNLOAD_KEY, "left_semi", ["line_no"])
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

@@ -10,13 +10,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stationqc.config import LAST_FILE
 from stationqc.functions.logic import computed_once
 from stationqc.functions.numbers import read_number, read_numbers, whole_int, whole_long
 from stationqc.operators.selection import filter_year
-from stationqc.schemas import FIELD_LABELS, FIELDS, LOGGER_FIELDS
+from stationqc.schemas import FIELD_LABELS, FIELDS, LOGGER_FIELDS, column_names
 
 
 def is_blank(line: str = "line") -> Column:
@@ -31,7 +30,7 @@ def field_count(line: str = "line") -> Column:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the numbers in `line` as the columns X1 to X28 of `LOGGER_FIELDS`, keeping every row."""
-    labels = StructType.fromDDL(LOGGER_FIELDS).names
+    labels = column_names(LOGGER_FIELDS)
     station, *numbers = (F.get("_numbers", index) for index in range(len(labels)))
     key = F.struct(
         whole_long(station, F.substring_index("line", ",", 1)), *map(whole_int, numbers[:3])

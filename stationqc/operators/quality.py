@@ -22,10 +22,9 @@ def derive_timestamp(hourly: DataFrame) -> DataFrame:
 
     A row with an impossible day or hour stays and gets a null `dt`.
     """
-    dated = hourly.withColumns(
-        {"date": real_date(F.col("year"), F.col("day")), "hour": starting_hour(F.col("time"))}
-    )
-    return dated.withColumn("dt", hour_start(F.col("date"), F.col("hour")))
+    dated = hourly.withColumn("date", computed_once(real_date(F.col("year"), F.col("day"))))
+    hour = starting_hour(F.col("time"))
+    return dated.withColumns({"hour": hour, "dt": hour_start(F.col("date"), hour)})
 
 
 def derive_calendar(stamped: DataFrame) -> DataFrame:

@@ -88,22 +88,21 @@ def marked_hours(
     grids. Equal pieces are merged after every cut, so the work grows with the notes plus the marked
     hours, not with their product, however long the notes are and however much they overlap.
     """
+    period_hours, *finer_grids = _GRID_HOURS
     hour = hour_number(F.col("dt"))
     periods = (
         where_present(filtered, "dt")
-        .groupBy("sta", block_of(hour, _GRID_HOURS[0]).alias("period"))
-        .agg(F.min(hour).alias("cell_start"), F.max(hour).alias("cell_end"))
+        .groupBy("sta", block_of(hour, period_hours).alias("cell"))
+        .agg(F.min(hour).alias("lower"), F.max(hour).alias("upper"))
     )
+    spans = periods.groupBy("sta").agg(F.min("lower").alias("lower"), F.max("upper").alias("upper"))
     stretches = _marked_stretches(notes, measures)
-    pieces = _cut_and_merge(salted_join(stretches, periods, ["sta"], "inner", ["note_id"]))
-    for width in _GRID_HOURS[1:]:
-        cells = F.sequence(block_of(F.col("first"), width), block_of(F.col("last"), width))
-        cell_start = F.col("cell") * width
-        pieces = _cut_and_merge(
-            pieces.withColumn("cell", F.explode(cells)).withColumns(
-                {"cell_start": cell_start, "cell_end": cell_start + (width - 1)}
-            )
-        )
+    pieces = _clipped(salted_join(stretches, spans, ["sta"], "inner", ["note_id"]))
+    pieces = _in_each_cell(pieces, period_hours)
+    pieces = _merged(_clipped(salted_join(pieces, periods, ["sta", "cell"], "inner", ["note_id"])))
+    for width in finer_grids:
+        cell_ends = {"lower": F.col("cell") * width, "upper": (F.col("cell") + 1) * width - 1}
+        pieces = _merged(_clipped(_in_each_cell(pieces, width).withColumns(cell_ends)))
     dt = from_hour_number(F.col("first")).alias("dt")
     return pieces.select("sta", dt, "variable", "note_id", "notes")
 
@@ -154,12 +153,18 @@ def _marked_stretches(notes: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def _cut_and_merge(pieces: DataFrame) -> DataFrame:
-    cut = pieces.withColumns(
-        {"first": F.greatest("first", "cell_start"), "last": F.least("last", "cell_end")}
-    )
-    return (
-        cut.where(F.col("first") <= F.col("last"))
-        .groupBy("sta", "variable", "first", "last")
-        .agg(F.min("note_id").alias("note_id"), F.sum("notes").alias("notes"))
+def _in_each_cell(pieces: DataFrame, width: int) -> DataFrame:
+    cells = F.sequence(block_of(F.col("first"), width), block_of(F.col("last"), width))
+    return pieces.withColumn("cell", F.explode(cells))
+
+
+def _clipped(pieces: DataFrame) -> DataFrame:
+    """What is left of each piece between its `lower` and `upper` hour."""
+    ends = {"first": F.greatest("first", "lower"), "last": F.least("last", "upper")}
+    return pieces.withColumns(ends).where(F.col("first") <= F.col("last")).drop("lower", "upper")
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("sta", "variable", "first", "last").agg(
+        F.min("note_id").alias("note_id"), F.sum("notes").alias("notes")
     )

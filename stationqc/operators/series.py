@@ -12,6 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationqc.session import shuffle_partitions
+
 BLOCK_SIZE = 1024
 
 Aggregate = Callable[[str], Column]
@@ -49,8 +51,7 @@ def each_position(spans: DataFrame, first: Column, last: Column, name: str) -> D
         F.greatest(first, block_start), F.least(last, block_start + (BLOCK_SIZE - 1))
     )
     # A stated number of partitions keeps adaptive execution from merging the still tiny blocks.
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = blocks.repartition(tasks, *blocks.columns)
+    shared = blocks.repartition(shuffle_partitions(spans.sparkSession), *blocks.columns)
     return shared.withColumn(name, F.explode(positions)).drop("_block")
 
 

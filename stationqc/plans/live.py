@@ -30,8 +30,8 @@ def stream_ingest(
     """Append the parsed records of each new download to a raw table, exactly once."""
 
     def update(store: Store, landing: str) -> DataFrame:
-        table, checkpoint = f"{store.path}/records", f"{store.path}/checkpoint"
-        return downloads.ingest_new_files(spark, landing, table, checkpoint)
+        raw_table = f"{store.path}/records"
+        return downloads.ingest_new_files(spark, landing, raw_table, store.checkpoint_dir)
 
     store = _store(spark, output_dir, "raw_records")
     return _run(update, store, ["logger_lines"], data_dir, landing_dir)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.config import PROCESSING_YEAR, Ranges
 from stationqc.operators import logs
-from stationqc.operators.quality import filtered_sentinel_table, filtered_table, quality_flags
+from stationqc.operators.quality import filtered_sentinel_table, quality_flags
 from stationqc.operators.selection import filter_year
+from stationqc.operators.stages import quality_control
 from stationqc.schemas import HOUR_IDS
 from stationqc.sources import products
 from stationqc.sources.parallel import run_together
@@ -67,8 +68,7 @@ def long_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_filtered_products(spark: SparkSession, ranges: Ranges, root: str, year: int) -> None:
     """Write both checked forms of the hourly product under `root`, which has one row per hour."""
     hourly = read_product(spark, root, products.HOURLY, year)
-    with_nulls = filtered_table(hourly, ranges)
-    with_sentinels = filtered_sentinel_table(hourly, ranges)
+    with_nulls, with_sentinels, _ = quality_control(hourly, ranges)
     run_together(
         spark,
         lambda: write_product(with_nulls, root, products.FILTERED, year),

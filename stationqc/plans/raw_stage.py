@@ -8,8 +8,9 @@ from stationqc.config import PROCESSING_YEAR
 from stationqc.operators.audit import reconcile_split
 from stationqc.operators.logs import missing_value_log, not_collected_log
 from stationqc.operators.parsing import logger_records
-from stationqc.operators.records import extract_minute_rain, hourly_table
+from stationqc.operators.records import extract_minute_rain
 from stationqc.operators.selection import filter_year
+from stationqc.operators.stages import process_raw
 from stationqc.sources import products
 from stationqc.sources.logger_files import read_logger_files, restore_downloads
 from stationqc.sources.parallel import run_together
@@ -87,26 +88,21 @@ def restored_landing(lines: DataFrame) -> str:
 def publish_raw_products(records: DataFrame, data_dir: str, root: str, year: int) -> None:
     """Write the five products of one year's logger records, parsing the files only once."""
     spark = records.sparkSession
-    names = read_table(spark, data_dir, "field_names")
+    calibrations = read_table(spark, data_dir, "calibrations")
     parsed = materialize(records)
 
-    def publish_hourly() -> None:
-        hourly = materialize(hourly_table(parsed, read_table(spark, data_dir, "calibrations")))
-        missing, not_collected = missing_value_log(hourly, names), not_collected_log(hourly, names)
+    def publish() -> None:
+        tables = process_raw(parsed, calibrations, read_table(spark, data_dir, "field_names"))
         run_together(
             spark,
-            lambda: write_product(hourly, root, products.HOURLY, year),
-            lambda: write_headerless(hourly, root, year),
-            lambda: write_product(missing, root, products.MISSING_LOG, year),
-            lambda: write_product(not_collected, root, products.NOT_COLLECTED_LOG, year),
+            lambda: write_product(tables.hourly, root, products.HOURLY, year),
+            lambda: write_headerless(tables.hourly, root, year),
+            lambda: write_product(tables.rain, root, products.RAIN, year),
+            lambda: write_product(tables.missing_log, root, products.MISSING_LOG, year),
+            lambda: write_product(tables.not_collected_log, root, products.NOT_COLLECTED_LOG, year),
         )
 
-    run_together(
-        spark,
-        publish_hourly,
-        lambda: write_product(extract_minute_rain(parsed), root, products.RAIN, year),
-        lambda: _report_split(parsed, year),
-    )
+    run_together(spark, publish, lambda: _report_split(parsed, year))
 
 
 def _report_split(records: DataFrame, year: int) -> None:

@@ -1,5 +1,7 @@
 """Column names and declared schemas. Nothing in the library infers a schema."""
 
+from pyspark.sql.types import StructType
+
 # The measures of an hourly logger line, fields 5 to 28, in order.
 MEASURES = (
     "airt",
@@ -71,3 +73,8 @@ REVIEW_NOTES = (
 )
 VARIABLE_RANGES = "variable STRING, oor_max DOUBLE, oor_min DOUBLE"
 FIELD_NAMES = "x_header STRING, variable_name STRING"
+
+
+def column_names(schema: str) -> list[str]:
+    """The columns of a declared schema, in order. Needs an active session."""
+    return StructType.fromDDL(schema).names

@@ -23,3 +23,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle, which reflects the size of its cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,17 +12,19 @@ share the writing of one very long download.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationqc.operators.downloads import newest_downloads
+from stationqc.operators.downloads import newest_download_times
+from stationqc.operators.joins import join_lookup
 from stationqc.operators.parsing import logger_records
 from stationqc.operators.series import number_rows
 from stationqc.schemas import DOWNLOAD_KEY, LINE_KEY
 from stationqc.sources.folders import Folder
 
-RETRIEVED_TEXT = "value STRING, downloaded_at TIMESTAMP_NTZ"
-_RESTORED_TEXT = "value STRING, file_name STRING, downloaded_at TIMESTAMP_NTZ"
+RETRIEVAL_FOLDERS = ("downloaded_at TIMESTAMP_NTZ",)
+_RESTORED_FOLDERS = ("file_name STRING", *RETRIEVAL_FOLDERS)
+_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_logger_files(
@@ -37,7 +39,10 @@ def read_logger_files(
     download stands for the file. Files are read in splits, without a shuffle.
     """
     lines = _scan(spark, landing_dir)
-    return logger_records(newest_downloads(lines) if newest_only else lines, years, "place")
+    if newest_only:
+        newest = newest_download_times(_list_downloads(spark, landing_dir))
+        lines = join_lookup(lines, newest, DOWNLOAD_KEY, "left_semi", ["place"])
+    return logger_records(lines, years, "place")
 
 
 def read_logger_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -53,25 +58,18 @@ def restore_downloads(lines: DataFrame, landing_dir: str) -> None:
     in_order.write.partitionBy(*DOWNLOAD_KEY).text(landing_dir)
 
 
+def text_schema(folders: Sequence[str]) -> str:
+    """The schema of a text scan whose subfolders supply these columns."""
+    return ", ".join(["value STRING", *folders])
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """Give each line of a text scan, batch or stream, its download and the file split it is in."""
-    stored_name = F.col("_metadata.file_name")
+    part = F.lit(0)
     if "file_name" in text.columns:
-        file_name = F.url_decode(F.coalesce("file_name", F.lit("")))
-        part = F.substring_index(F.substring_index(stored_name, "-", 2), "-", -1).cast("int")
-    else:
-        file_name = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
-        part = F.lit(0)
-    if "downloaded_at" in text.columns:
-        downloaded_at = F.col("downloaded_at")
-    else:
-        downloaded_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return text.select(
-        file_name.alias("file_name"),
-        downloaded_at.alias("downloaded_at"),
-        F.struct(part.alias("part"), "_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
+        part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
+    split = F.struct(part.alias("part"), "_metadata.file_block_start")
+    return text.select(*_download_of(text), split.alias("split"), F.col("value").alias("line"))
 
 
 def place_lines(located: DataFrame) -> DataFrame:
@@ -89,11 +87,32 @@ def number_lines(placed: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, landing_dir: str) -> DataFrame:
+    schema = text_schema(_folder_columns(spark, landing_dir))
+    return place_lines(locate_lines(spark.read.schema(schema).text(landing_dir)))
+
+
+def _list_downloads(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The download of every file, from the listing alone. No content is read."""
+    schema = ", ".join([_FILE_COLUMNS, *_folder_columns(spark, landing_dir)])
+    files = spark.read.load(landing_dir, "binaryFile", schema)
+    return files.select(*_download_of(files))
+
+
+def _folder_columns(spark: SparkSession, landing_dir: str) -> Sequence[str]:
     landing = Folder(spark, landing_dir)
     if landing.last_name("file_name=*"):
-        schema = _RESTORED_TEXT
-    elif landing.last_name("downloaded_at=*"):
-        schema = RETRIEVED_TEXT
+        return _RESTORED_FOLDERS
+    return RETRIEVAL_FOLDERS if landing.last_name("downloaded_at=*") else ()
+
+
+def _download_of(scan: DataFrame) -> tuple[Column, Column]:
+    """`file_name` and `downloaded_at`, from the subfolders if they tell, else from the file."""
+    if "file_name" in scan.columns:
+        encoded_name = F.coalesce("file_name", F.lit(""))
     else:
-        schema = "value STRING"
-    return place_lines(locate_lines(spark.read.schema(schema).text(landing_dir)))
+        encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    if "downloaded_at" in scan.columns:
+        downloaded_at = F.col("downloaded_at")
+    else:
+        downloaded_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.url_decode(encoded_name).alias("file_name"), downloaded_at.alias("downloaded_at")

@@ -59,14 +59,14 @@ def read_product(spark: SparkSession, root: str, product: str, year: int) -> Dat
 
 def write_product(rows: DataFrame, root: str, product: str, year: int) -> str:
     """Replace one year of a product and return its folder."""
-    _replace_csv(rows, f"{root}/{product}", "data_year", year, header=product != HEADERLESS)
+    fields = rows.select(schemas.column_names(PRODUCT_SCHEMAS[product]))
+    _replace_csv(fields, f"{root}/{product}", "data_year", year, header=product != HEADERLESS)
     return product_path(root, product, year)
 
 
 def write_headerless(hourly: DataFrame, root: str, year: int) -> str:
     """Replace one year of the 26-field export, which has no header and no bat or pan."""
-    fields = [name for name in schemas.FIELDS if name not in schemas.LOGGER_MEASURES]
-    return write_product(hourly.select(fields), root, HEADERLESS, year)
+    return write_product(hourly, root, HEADERLESS, year)
 
 
 def write_report(rows: DataFrame, root: str, report: str, report_date: date) -> str:

@@ -33,14 +33,15 @@ _DEFAULT_ROWS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
+    """Read a table, which may be one file or a partitioned folder, with its declared schema.
 
     A folder without calibrations, ranges or field names gets the network's defaults.
     """
     if name in _DEFAULT_ROWS and not Folder(spark, data_dir).holds(f"{name}.parquet"):
         log.warning("%s has no %s table; using the built-in one", data_dir, name)
         return literal_table(spark, _DEFAULT_ROWS[name], TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return table.select(schemas.column_names(TABLES[name]))
 
 
 def read_ranges(spark: SparkSession, data_dir: str) -> Ranges:

@@ -5,9 +5,9 @@ from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stationqc.functions.literals import literal_table
+from stationqc.schemas import column_names
 from stationqc.sources.folders import Folder
 from stationqc.sources.journal import Journal
 
@@ -20,14 +20,14 @@ class VersionedTable:
     stopped update can simply be repeated. One job writes to a table at a time.
 
     `partition` computes a row's partition from its columns. It must take a bounded number of
-    values that are safe as folder names, such as years, dates or hash buckets.
+    values that are safe as folder names, such as years or hash buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.columns = column_names(schema)
         self._partition = F.coalesce(partition.cast("string"), F.lit("other"))
         self._journal = Journal(spark, f"{path}/_journal")
 

@@ -55,7 +55,7 @@ def ingest_new_files(
 
 def update_latest_records(store: Store, landing_dir: str) -> DataFrame:
     """Keep the newest version of every station hour ever seen, as parsed and with its origin."""
-    table = store.table_by_period("records", _RECORDS, real_date(F.col("year"), F.col("day")))
+    table = store.table_by_date("records", _RECORDS, real_date(F.col("year"), F.col("day")))
     lines = watch(store.spark, landing_dir, schemas.LOGGER_LINES)
     store.process(
         full_records(_records_on_the_hour(lines)), lambda batch: table.merge(batch, newest_versions)
@@ -82,7 +82,7 @@ def update_checked_year(
     def against_newest(rows: DataFrame, how: str) -> DataFrame:
         return join_lookup(rows, downloads.read(), schemas.DOWNLOAD_KEY, how, ["line_no"])
 
-    def refresh(lines: DataFrame) -> None:
+    def refresh(lines: DataFrame, batch_id: int) -> None:
         downloads.merge(lines, newest_download_times)
         parsed = _records_on_the_hour(against_newest(lines, "left_semi"))
         arrived = materialize(filter_year(parsed, [year]))
@@ -95,7 +95,8 @@ def update_checked_year(
             # Superseded records go last: until then a repeated batch finds the same buckets.
             records.replace(current, touched)
 
-    store.process(watch(store.spark, landing_dir, schemas.LOGGER_LINES), refresh)
+    arriving = watch(store.spark, landing_dir, schemas.LOGGER_LINES)
+    process_available(arriving, store.checkpoint_dir, refresh)
     return table.read()
 
 

@@ -40,13 +40,13 @@ def update_daily_totals(store: Store, landing_dir: str, ranges: Ranges = VALID_R
     readings = keep_valid(arriving, ranges, _DAILY_MEASURES).select(
         "sta", "date", "hour", *_DAILY_MEASURES
     )
-    hours = store.table_by_period("hours", readings.schema.toDDL(), F.col("date"))
-    days = store.table_by_period("days", _DAILY_TOTALS, F.col("date"))
+    hours = store.table_by_date("hours", readings.schema.toDDL(), F.col("date"))
+    days = store.table_by_date("days", _DAILY_TOTALS, F.col("date"))
 
     def correct_days(batch: DataFrame) -> None:
-        periods = hours.merge(batch, dedup_rows)
+        touched = hours.merge(batch, dedup_rows)
         totals = station_days(
-            hours.read(periods),
+            hours.read(touched),
             hours=F.count("*"),
             precip_total_mm=total("ppt"),
             no_hrly_records=F.count("ppt"),
@@ -54,7 +54,7 @@ def update_daily_totals(store: Store, landing_dir: str, ranges: Ranges = VALID_R
             min_temp=F.min("minair"),
             max_temp=F.max("maxair"),
         )
-        days.replace(totals, periods)
+        days.replace(totals, touched)
 
     store.process(readings, correct_days)
     return days.read()
@@ -69,13 +69,13 @@ def update_fault_tally(
     """
     arriving = real_hours(watch(store.spark, landing_dir, schemas.HOURLY_RAW))
     faulty = out_of_range_cells(arriving, ranges, ids=["sta", "date", "hour"])
-    cells = store.table_by_period("cells", faulty.schema.toDDL(), F.col("date"))
-    tally = store.table_by_period("tally", _FAULT_TALLY, F.col("date"))
+    cells = store.table_by_date("cells", faulty.schema.toDDL(), F.col("date"))
+    tally = store.table_by_date("tally", _FAULT_TALLY, F.col("date"))
 
     def recount(batch: DataFrame) -> None:
-        periods = cells.merge(batch, dedup_rows)
+        touched = cells.merge(batch, dedup_rows)
         counts = (
-            with_site(cells.read(periods), stations, "left", spread_by=["date", "hour"])
+            with_site(cells.read(touched), stations, "left", spread_by=["date", "hour"])
             .groupBy("site_id", "date", "variable")
             .agg(
                 F.count("*").alias("cells"),
@@ -84,7 +84,7 @@ def update_fault_tally(
                 F.max("value").alias("max_value"),
             )
         )
-        tally.replace(counts, periods)
+        tally.replace(counts, touched)
 
     store.process(faulty, recount)
     return tally.read()
@@ -109,7 +109,7 @@ def update_gust_alerts(
             mph(F.max("maxw")).alias("peak_mph"),
         )
     )
-    alerts = store.table_by_period("alerts", windy_days.schema.toDDL(), F.col("date"))
+    alerts = store.table_by_date("alerts", windy_days.schema.toDDL(), F.col("date"))
     outbox = gust_outbox(store)
 
     def publish(changed: DataFrame) -> None:
@@ -123,7 +123,7 @@ def update_gust_alerts(
 
 def gust_outbox(store: Store) -> VersionedTable:
     """The notices of `update_gust_alerts`, each with what was known when it was raised."""
-    return store.table_by_period("outbox", _GUST_NOTICES, F.col("date"))
+    return store.table_by_date("outbox", _GUST_NOTICES, F.col("date"))
 
 
 def update_station_board(

@@ -32,19 +32,19 @@ def update_heavy_rain(
     """Keep the one-hour windows, starting every quarter of an hour, that have heavy rain."""
     minute_at = F.col("minute_at")
     # A minute just after midnight also belongs to windows of the day before. It is stored under
-    # both dates, so the windows of a period can be recomputed from that period alone.
+    # both dates, so the windows of a date can be recomputed from its partition alone.
     earliest_start = minute_at - minutes(WINDOW_MINUTES - SLIDE_MINUTES)
     start_dates = F.array_distinct(F.array(earliest_start.cast("date"), minute_at.cast("date")))
     wet = wet_records(watch(store.spark, landing_dir, schemas.RAIN_RAW)).withColumn(
         "window_date", F.explode(start_dates)
     )
-    stored_minutes = store.table_by_period("minutes", wet.schema.toDDL(), F.col("window_date"))
-    heavy = store.table_by_period("windows", _WINDOWS, F.col("window_start").cast("date"))
+    stored_minutes = store.table_by_date("minutes", wet.schema.toDDL(), F.col("window_date"))
+    heavy = store.table_by_date("windows", _WINDOWS, F.col("window_start").cast("date"))
 
     def correct_windows(batch: DataFrame) -> None:
-        periods = stored_minutes.merge(batch, largest_per_minute)
-        windows = _window_totals(stored_minutes.read(periods))
-        heavy.replace(windows.where(F.col("total_mm") >= threshold_mm), periods)
+        touched = stored_minutes.merge(batch, largest_per_minute)
+        windows = _window_totals(stored_minutes.read(touched))
+        heavy.replace(windows.where(F.col("total_mm") >= threshold_mm), touched)
 
     store.process(wet, correct_windows)
     return heavy.read()
@@ -63,21 +63,21 @@ def update_rain_context(
     hourly = real_hours(watch(store.spark, hourly_landing_dir, schemas.HOURLY_RAW))
     conditions = keep_valid(hourly, ranges, ["airt", "maxw"]).select("sta", "dt", "airt", "maxw")
     its_hour = hour_of_minute(F.col("minute_at"))
-    hours = store.table_by_period("hours", conditions.schema.toDDL(), F.col("dt").cast("date"))
-    context = store.table_by_period("context", _CONTEXT, its_hour.cast("date"))
+    hours = store.table_by_date("hours", conditions.schema.toDDL(), F.col("dt").cast("date"))
+    context = store.table_by_date("context", _CONTEXT, its_hour.cast("date"))
 
     def complete_minutes(batch: DataFrame) -> None:
         new_minutes = where_present(batch, "minute_at").select(wet.columns)
-        periods = hours.merge(where_present(batch, "dt"), dedup_rows)
-        periods |= context.partitions_of(new_minutes)
+        touched = hours.merge(where_present(batch, "dt"), dedup_rows)
+        touched |= context.partitions_of(new_minutes)
         matched = (
-            largest_per_minute(context.read(periods).select(wet.columns).unionByName(new_minutes))
+            largest_per_minute(context.read(touched).select(wet.columns).unionByName(new_minutes))
             .withColumn("dt", its_hour)
-            .join(hours.read(periods).withColumn("has_record", F.lit(True)), ["sta", "dt"], "left")
+            .join(hours.read(touched).withColumn("has_record", F.lit(True)), ["sta", "dt"], "left")
             .fillna(False, ["has_record"])
             .withColumn("freezing", F.col("airt") <= 0)
         )
-        context.replace(matched, periods)
+        context.replace(matched, touched)
 
     store.process(wet.unionByName(conditions, allowMissingColumns=True), complete_minutes)
     return context.read()

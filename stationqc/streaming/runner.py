@@ -10,40 +10,41 @@ the repeat of a batch after a failure harmless.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stationqc.session import shuffle_partitions
 from stationqc.sources.folders import Folder
 from stationqc.sources.journal import Journal
-from stationqc.sources.logger_files import RETRIEVED_TEXT, locate_lines
+from stationqc.sources.logger_files import RETRIEVAL_FOLDERS, locate_lines, text_schema
 from stationqc.sources.versioned import VersionedTable
 
 
-@dataclass(frozen=True)
 class Store:
-    """The folder of one streaming job, and how its tables are partitioned.
+    """The folder of one streaming job, with its checkpoint and tables.
 
-    Shorter periods and more buckets mean less rewriting per batch on a large network. Both must
-    stay the same for the life of a store.
+    Like the state of a stream, each table has as many partitions as the session had shuffle
+    partitions when the store was first opened. More of them mean less rewriting per batch.
     """
 
-    spark: SparkSession
-    path: str
-    period_days: int = 32
-    buckets: int = 8
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.checkpoint_dir = f"{path}/checkpoint"
+        layout = Journal(spark, f"{path}/_layout")
+        if layout.latest() is None:
+            layout.add({"partitions": shuffle_partitions(spark)})
+        self.partitions = layout.latest()["partitions"]
 
-    def table_by_period(self, name: str, schema: str, date: Column) -> VersionedTable:
-        """A table partitioned by time, so that fresh records touch only its newest part."""
-        first_day = F.date_sub(date, F.pmod(F.unix_date(date), F.lit(self.period_days)))
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, first_day)
+    def table_by_date(self, name: str, schema: str, date: Column) -> VersionedTable:
+        """A table whose dates go to the partitions in turn, so a day's records touch only one."""
+        return self._table(name, schema, F.unix_date(date))
 
     def table_by_key(self, name: str, schema: str, key: str) -> VersionedTable:
         """A table partitioned by a hash of one column."""
-        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets))
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, bucket)
+        return self._table(name, schema, F.xxhash64(key))
 
     def process(
         self, stream: DataFrame, apply: Callable[[DataFrame], None], output_mode: str = "append"
@@ -57,17 +58,11 @@ class Store:
             finally:
                 batch.unpersist()
 
-        self._check_layout()
-        process_available(stream, f"{self.path}/checkpoint", apply_cached, output_mode)
+        process_available(stream, self.checkpoint_dir, apply_cached, output_mode)
 
-    def _check_layout(self) -> None:
-        layout = {"period_days": self.period_days, "buckets": self.buckets}
-        journal = Journal(self.spark, f"{self.path}/_layout")
-        recorded = journal.latest()
-        if recorded is None:
-            journal.add(layout)
-        elif recorded != layout:
-            raise ValueError(f"the store {self.path} is partitioned by {recorded}, not {layout}")
+    def _table(self, name: str, schema: str, number: Column) -> VersionedTable:
+        partition = F.pmod(number, F.lit(self.partitions))
+        return VersionedTable(self.spark, f"{self.path}/{name}", schema, partition)
 
 
 def watch(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:
@@ -77,7 +72,8 @@ def watch(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:
 
 def watch_logger_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The stream of lines in the logger files that land in `downloaded_at=...` subfolders."""
-    return locate_lines(_file_source(spark, landing_dir, RETRIEVED_TEXT).text(landing_dir))
+    source = _file_source(spark, landing_dir, text_schema(RETRIEVAL_FOLDERS))
+    return locate_lines(source.text(landing_dir))
 
 
 def process_available(

@@ -27,7 +27,7 @@ EARLIER, LATER = datetime(2021, 2, 1), datetime(2021, 2, 9)
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"), period_days=1)
+    return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
@@ -153,7 +153,7 @@ def test_the_board_keeps_the_newest_readings_and_ages_without_arrivals(spark, st
     assert board(datetime(2021, 2, 5, 7))[0] == (1, latest, 5, 12, 24, "silent")
 
 
-def test_rain_windows_span_periods_and_take_a_minute_at_its_largest(store, landing):
+def test_rain_windows_span_midnight_and_take_a_minute_at_its_largest(store, landing):
     land(landing, "rain_raw", [(1, 2020, 366, 2330, 2.0), (1, 2021, 1, 15, 0.25)])
     assert rain.update_heavy_rain(store, str(landing)).count() == 0
     land(landing, "rain_raw", [(1, 2021, 1, 15, 0.5)])
@@ -176,10 +176,11 @@ def test_minutes_and_their_hour_meet_whichever_comes_first(store, landing):
     assert update() == [(0.5, True, 0, 6, True), (0.25, True, None, 6, None)]
 
 
-def test_a_store_refuses_another_partitioning(spark, store, landing):
-    hourly.update_daily_totals(store, str(landing))
-    with pytest.raises(ValueError, match="is partitioned by"):
-        hourly.update_daily_totals(Store(spark, store.path, period_days=7), str(landing))
+def test_a_store_keeps_the_partitioning_that_it_started_with(spark, store):
+    larger_cluster = spark.newSession()
+    larger_cluster.conf.set("spark.sql.shuffle.partitions", "500")
+    assert Store(larger_cluster, store.path).partitions == store.partitions == 8
+    assert Store(larger_cluster, f"{store.path}-new").partitions == 500
 
 
 def test_a_restarted_replay_delivers_every_row_once(spark, landing):
