@@ -1,5 +1,6 @@
 """Support for checking the data by eye: series to plot, samples to read, and the notes taken."""
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationqc.config import VALID_RANGES, Ranges
 from stationqc.functions.clock import from_hour_number, hour_number, second_number
+from stationqc.functions.logic import computed_once
 from stationqc.functions.numbers import single_bit
 from stationqc.operators.joins import salted_join
 from stationqc.operators.logs import out_of_range_cells
@@ -34,17 +36,19 @@ def weekly_envelopes(filtered: DataFrame, measures: Sequence[str] = MEASURES) ->
     A line through these points looks like the full series at plot size and hides no outlier.
     """
     # A station has at most 168 records a week, so a week can be handled as arrays in time order.
+    # NaN marks the absent readings, because generated code can remove NaN but not null.
     weeks = (
         where_present(filtered, "dt")
+        .fillna(math.nan, list(measures))
         .groupBy("sta", F.trunc(F.col("dt").cast("date"), "week").alias("week"))
         .agg(F.sort_array(F.collect_list(F.struct("dt", *measures))).alias("records"))
         .select("sta", "week", *(f"records.{name}" for name in ("dt", *measures)))
     )
     series = (
         to_long(weeks, ["sta", "week", "dt"], measures)
-        .withColumns({"min_value": F.array_min("value"), "max_value": F.array_max("value")})
-        .where(F.col("min_value").isNotNull())
-        .withColumn("present", F.array_compact("value"))
+        .withColumn("present", computed_once(F.array_remove("value", math.nan)))
+        .where(F.size("present") > 0)
+        .withColumns({"min_value": F.array_min("present"), "max_value": F.array_max("present")})
     )
     time_of = {
         extreme: F.element_at("dt", F.array_position("value", F.col(extreme)).cast("int"))

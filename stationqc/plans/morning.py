@@ -41,39 +41,40 @@ def daily_run(
 
     The files are those in `landing_dir`, or without it those in the line archive. `stations`
     limits the reports, not the products. A stage that fails stops the run, so no report is ever
-    made from stale products, and `resume` then continues after the last finished stage. Returns
-    the wind report.
+    made from stale products; `resume` continues the run of that report date after its last
+    finished stage. Returns the wind report.
     """
     root = output_root(spark, output_dir)
 
     def records() -> DataFrame:
-        if landing_dir:
-            return read_logger_files(spark, landing_dir, [year], newest_only=True)
-        return read_logger_files(spark, restored_landing(_newest_lines(spark, data_dir)), [year])
+        folder = landing_dir or restored_landing(_newest_lines(spark, data_dir))
+        return read_logger_files(spark, folder, [year], newest_only=bool(landing_dir))
 
     def checked() -> DataFrame:
         return _report_input(spark, root, year, report_date)
 
     stages = {
         **_product_stages(spark, records, data_dir, root, year),
-        f"reports of {report_date}": lambda: publish_reports(
-            checked(), root, report_date, stations
-        ),
+        "reports": lambda: publish_reports(checked(), root, report_date, stations),
     }
-    run_stages(_journal(spark, root, year), stages, resume)
+    run_stages(_journal(spark, root, year, report_date), stages, resume)
     return daily.wind_report(checked(), report_date, stations)
 
 
 def daily_run_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROCESSING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = PROCESSING_YEAR,
+    report_date: date = REPORT_DATE,
 ) -> DataFrame:
     """Finish the products of a morning run that stopped part way, and count their rows.
 
-    If `output_dir` records no run for the year, this is a restart drill: a run from the line
-    archive is stopped after its first stage, and then finished like any other.
+    An unfinished first stage is built from the line archive. If `output_dir` records no such run,
+    this is a restart drill: one is stopped after its first stage, and then finished like any other.
     """
     root = output_root(spark, output_dir)
-    journal = _journal(spark, root, year)
+    journal = _journal(spark, root, year, report_date)
     stages = _product_stages(
         spark, lambda: logger_records(_newest_lines(spark, data_dir), [year]), data_dir, root, year
     )
@@ -133,5 +134,5 @@ def _newest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_downloads(read_table(spark, data_dir, "logger_lines"))
 
 
-def _journal(spark: SparkSession, root: str, year: int) -> Journal:
-    return Journal(spark, f"{root}/_runs/{year}")
+def _journal(spark: SparkSession, root: str, year: int, report_date: date) -> Journal:
+    return Journal(spark, f"{root}/_runs/{year}/{report_date}")

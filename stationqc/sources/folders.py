@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._root = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:

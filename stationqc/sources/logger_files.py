@@ -6,8 +6,8 @@ A landing folder has one of three layouts:
     downloaded_at=2021-02-05T06%3A00/met49.dat      one subfolder for each retrieval
     file_name=met49.dat/downloaded_at=.../part-*    downloads restored from the line archive
 
-In the first, a file's modification time serves as its download time. The last lets many tasks
-share the writing of one very long download.
+In the first, a file's modification time, in the session's time zone, serves as its download time.
+The last lets many tasks share the writing of one very long download.
 """
 
 from collections.abc import Sequence

@@ -11,6 +11,8 @@ from stationqc.schemas import column_names
 from stationqc.sources.folders import Folder
 from stationqc.sources.journal import Journal
 
+MAX_FOLDERS = 64
+
 
 class VersionedTable:
     """A partitioned Parquet table whose updates take effect in one step.
@@ -50,8 +52,9 @@ class VersionedTable:
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows and rewrite nothing."""
-        self.replace(rows, partitions=())
+        """Add rows. Only partitions that appends have cut into many folders are rewritten."""
+        crowded = {name for name, folders in self._current().items() if len(folders) >= MAX_FOLDERS}
+        self.replace(rows.select(self.columns).unionByName(self.read(crowded)), crowded)
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Drop the stored rows of the given partitions and add these rows, in one step."""

@@ -16,6 +16,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Hundreds of tiny queries finish before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving shows that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Denver",
         },

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationqc.config import DIVISORS, VALID_RANGES
 from stationqc.plans.downloads import archive_downloads
-from stationqc.sources import logger_files, products
+from stationqc.sources import logger_files, products, versioned
 from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_ranges, read_table
 from stationqc.sources.versioned import VersionedTable, read_versioned
@@ -135,6 +135,15 @@ def test_a_versioned_table_changes_in_one_step(spark, tmp_path):
     assert [path.rsplit("/", 1)[1] for path in table.superseded_folders()] == ["part=2021"]
 
 
+def test_repeated_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    table = VersionedTable(spark, str(tmp_path), "key INT", F.lit(0))
+    for key, files in enumerate([1, 2, 1]):
+        table.append(frame(spark, "key INT", [(key,)]))
+        assert len(table.read().inputFiles()) == files
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_absent_lookups_fall_back_to_the_defaults(spark, tmp_path):
     assert read_ranges(spark, str(tmp_path)) == VALID_RANGES
     assert tuples(read_table(spark, str(tmp_path), "calibrations")) == list(DIVISORS)
