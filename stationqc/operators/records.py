@@ -20,11 +20,12 @@ from stationqc.schemas import FIELDS, MEASURES, RAIN_FIELDS, RECORD_KEY
 
 # The fields that a rain record can fill, under their hourly names.
 LEADING_FIELDS = FIELDS[: len(RAIN_FIELDS)]
+_TRAILING_FIELDS = FIELDS[len(RAIN_FIELDS) :]
 
 
 def is_rain_record() -> Column:
     """Whether fields 6 to 28 are all null, whatever the length of the line."""
-    return F.coalesce(*FIELDS[len(RAIN_FIELDS) :]).isNull()
+    return F.coalesce(*_TRAILING_FIELDS).isNull()
 
 
 def with_kind(records: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def full_records(records: DataFrame) -> DataFrame:
 
 def rain_records(records: DataFrame) -> DataFrame:
     """The rain records, with their fifth field as `ppt` and without the empty ones after it."""
-    rain = with_kind(records).where(~F.col("_full")).drop("_full", *FIELDS[len(RAIN_FIELDS) :])
+    rain = with_kind(records).where(~F.col("_full")).drop("_full", *_TRAILING_FIELDS)
     return rain.withColumnRenamed(LEADING_FIELDS[-1], "ppt")
 
 
@@ -103,17 +104,44 @@ def fill_missing(
     return rows.fillna(code, list(columns))
 
 
-def first_hourly_records(records: DataFrame, lossless: bool = False) -> DataFrame:
-    """The first hourly record, in source order, of each valid on-the-hour key.
+def settle_records(records: DataFrame) -> DataFrame:
+    """The distinct rain records and the first hourly record of each valid on-the-hour key.
 
-    Equal to `exclude_minute_rain` followed by the key filters and `dedup_first_by_key`, but reads
-    the records once and needs no join. Look-alikes share their key, so the filters can go first.
+    `_full` tells the two kinds apart, and on a rain record `_lost_lines` counts the full records
+    that were dropped for looking like it. The result equals that of `extract_minute_rain`,
+    `exclude_minute_rain`, the key filters and `dedup_first_by_key`, from one pass without a join.
     """
-    keyed = with_kind(keep_on_the_hour(drop_invalid_keys(records)))
-    if not lossless:
-        # Among records with equal leading fields a rain record sorts first and displaces the rest.
-        keyed = dedup_first_by_key(keyed, LEADING_FIELDS, order=("_full", "_ord"))
-    return dedup_first_by_key(keyed.where("_full").drop("_full"))
+    is_full = F.col("_full")
+    # Among records with equal leading fields a rain record sorts first and displaces the rest.
+    leader = F.min(F.struct("_full", "_ord", *_TRAILING_FIELDS))
+    lost_lines = F.when(~F.bool_and(is_full), F.count_if(is_full))
+    leaders = (
+        with_kind(records)
+        .groupBy(*LEADING_FIELDS)
+        .agg(leader.alias("_leader"), lost_lines.alias("_lost_lines"))
+        .select(*LEADING_FIELDS, "_leader.*", "_lost_lines")
+        .where(~is_full | (has_valid_key() & is_on_the_hour(F.col("time"))))
+        .withColumn("_rain_amount", F.when(~is_full, F.col(LEADING_FIELDS[-1])))
+    )
+    winners = dedup_first_by_key(leaders, [*RECORD_KEY, "_full", "_rain_amount"])
+    return winners.select(*FIELDS, "_ord", "_full", "_lost_lines")
+
+
+def first_hourly_records(records: DataFrame, lossless: bool = False) -> DataFrame:
+    """The first hourly record, in source order, of each valid on-the-hour key."""
+    # Look-alikes share their key, so rain at other times can go before the first shuffle.
+    keyed = keep_on_the_hour(drop_invalid_keys(records))
+    if lossless:
+        return dedup_first_by_key(full_records(keyed))
+    return settle_records(keyed).where("_full").select(*FIELDS, "_ord")
+
+
+def calibrated_hours(
+    winners: DataFrame, calibrations: DataFrame, keep_sentinels: bool = False
+) -> DataFrame:
+    """The fields of hourly records with -999 for every absent measure, and then calibrated."""
+    filled = fill_missing(winners.select(*FIELDS))
+    return calibrate(filled, calibrations, keep_sentinels=keep_sentinels)
 
 
 def hourly_table(
@@ -122,6 +150,5 @@ def hourly_table(
     lossless: bool = False,
     keep_sentinels: bool = False,
 ) -> DataFrame:
-    """One calibrated record per station and hour, with -999 for every absent measure."""
-    filled = fill_missing(first_hourly_records(records, lossless).select(*FIELDS))
-    return calibrate(filled, calibrations, keep_sentinels=keep_sentinels)
+    """One filled and calibrated record per station and hour."""
+    return calibrated_hours(first_hourly_records(records, lossless), calibrations, keep_sentinels)

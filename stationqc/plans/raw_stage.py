@@ -1,11 +1,8 @@
 """The first stage: from logger files to the hourly table, minute rain and the sentinel logs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.config import PROCESSING_YEAR
-from stationqc.operators.audit import reconcile_split
 from stationqc.operators.logs import missing_value_log, not_collected_log
 from stationqc.operators.parsing import logger_records
 from stationqc.operators.records import extract_minute_rain
@@ -15,11 +12,9 @@ from stationqc.sources import products
 from stationqc.sources.logger_files import read_logger_files, restore_downloads
 from stationqc.sources.parallel import run_together
 from stationqc.sources.products import read_product, write_headerless, write_product
-from stationqc.sources.scratch import materialize, output_root, scratch_dir
+from stationqc.sources.scratch import output_root, scratch_dir
 from stationqc.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def hourly_raw_build(
     spark: SparkSession,
@@ -31,7 +26,8 @@ def hourly_raw_build(
     """Turn logger files into the year's calibrated hourly table, and publish its by-products.
 
     Every download in `landing_dir` is used, or without it every download in the line archive.
-    Where records compete for an hour, the first in source order wins. A rerun replaces the year.
+    Where records compete for an hour, the first in source order wins. The log tells whether the
+    rain and hourly records add up to all records. A rerun replaces the year.
     """
     root = output_root(spark, output_dir)
     landing_dir = landing_dir or restored_landing(read_table(spark, data_dir, "logger_lines"))
@@ -89,30 +85,12 @@ def publish_raw_products(records: DataFrame, data_dir: str, root: str, year: int
     """Write the five products of one year's logger records, parsing the files only once."""
     spark = records.sparkSession
     calibrations = read_table(spark, data_dir, "calibrations")
-    parsed = materialize(records)
-
-    def publish() -> None:
-        tables = process_raw(parsed, calibrations, read_table(spark, data_dir, "field_names"))
-        run_together(
-            spark,
-            lambda: write_product(tables.hourly, root, products.HOURLY, year),
-            lambda: write_headerless(tables.hourly, root, year),
-            lambda: write_product(tables.rain, root, products.RAIN, year),
-            lambda: write_product(tables.missing_log, root, products.MISSING_LOG, year),
-            lambda: write_product(tables.not_collected_log, root, products.NOT_COLLECTED_LOG, year),
-        )
-
-    run_together(spark, publish, lambda: _report_split(parsed, year))
-
-
-def _report_split(records: DataFrame, year: int) -> None:
-    split = reconcile_split(records).first()
-    log.log(
-        logging.WARNING if split.lost_rows else logging.INFO,
-        "%d: do %d rain and %d hourly records add up to all %d? %s",
-        year,
-        split.rain_rows,
-        split.hourly_rows,
-        split.total_rows,
-        split.rows_equal,
+    tables = process_raw(records, calibrations, read_table(spark, data_dir, "field_names"))
+    run_together(
+        spark,
+        lambda: write_product(tables.hourly, root, products.HOURLY, year),
+        lambda: write_headerless(tables.hourly, root, year),
+        lambda: write_product(tables.rain, root, products.RAIN, year),
+        lambda: write_product(tables.missing_log, root, products.MISSING_LOG, year),
+        lambda: write_product(tables.not_collected_log, root, products.NOT_COLLECTED_LOG, year),
     )

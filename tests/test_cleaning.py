@@ -9,6 +9,7 @@ from stationqc.operators import audit, logs, quality, records
 from stationqc.operators.parsing import logger_records
 from stationqc.operators.reshape import to_long, to_wide
 from stationqc.operators.selection import filter_year
+from stationqc.operators.stages import process_raw
 from stationqc.schemas import FIELD_LABELS, HOUR_KEY
 from tests.builders import download, frame, logger_line, raw_hour, tuples
 
@@ -77,6 +78,15 @@ def test_the_first_record_wins_and_sentinels_are_calibrated(hourly):
     ]
 
 
+def test_the_first_stage_reports_the_lost_record_and_goes_on(
+    spark, parsed, divisors, hourly, caplog
+):
+    tables = process_raw(filter_year(parsed, [2021]), divisors, frame(spark, "field_names", []))
+    assert "do not add up to all records: 1 full" in caplog.text
+    assert tuples(tables.hourly) == tuples(hourly)
+    assert tuples(tables.rain) == [(40, 2021, 1, 101, 0.254), (40, 2021, 1, 400, 0.254)]
+
+
 def test_the_lossless_build_keeps_look_alikes_and_sentinels(parsed, divisors):
     built = records.hourly_table(parsed, divisors, lossless=True, keep_sentinels=True)
     kept = tuples(built.where("day = 1 AND time >= 300"), "time", "airt", "ppt", "sol")
