@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made under a name of its own. Nothing else is ever removed.
+_MADE_HERE: set[str] = set()
+
 
 class Folder:
     """A folder reached through the session's Hadoop file system."""
@@ -17,13 +20,26 @@ class Folder:
         """Make the folder and its parents, if they are not there yet."""
         self._fs.mkdirs(self._root)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that goes away when the application ends."""
+    def create_unique(self, prefix: str) -> str:
+        """Make a subfolder under a name never used before, and return that name."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._child(name))
+        _MADE_HERE.add(f"{self.path}/{name}")
+        return name
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a uniquely named subfolder that goes away when the application ends."""
+        name = self.create_unique(prefix)
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    def discard(self, name: str) -> None:
+        """Remove a subfolder if this process made it with `create_unique`; leave any other."""
+        if f"{self.path}/{name}" in _MADE_HERE:
+            self._fs.cancelDeleteOnExit(self._child(name))
+            self._fs.delete(self._child(name), True)
+            _MADE_HERE.discard(f"{self.path}/{name}")
+
     def holds(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
         return self._fs.exists(self._child(name))
@@ -53,10 +69,14 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file that appears whole or not at all."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file that appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, name)

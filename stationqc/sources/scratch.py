@@ -1,11 +1,16 @@
 """Scratch space that every executor can reach, for results that several steps read."""
 
+import functools
 import tempfile
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.sources.folders import Folder
 
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -17,16 +22,26 @@ def output_root(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_dir(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute the rows once into shared scratch space and return them as read from there.
 
     Unlike a cache, the copy outlives lost executors, and later steps scan only the columns they
-    need. It also cuts the lineage of iterative jobs.
+    need. It also cuts the lineage of iterative jobs, which `release` each copy they are done with.
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("append").options(**parquet_options).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files behind frames that `materialize` returned. Other frames are passed over."""
+    for frame in frames:
+        if path := _STORED.pop(frame, None):
+            parent, _, name = path.rpartition("/")
+            Folder(frame.sparkSession, parent).discard(name)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -36,5 +51,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stationqc-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return f"file:{Path(tempfile.mkdtemp(prefix='stationqc-')).as_posix()}"
