@@ -3,17 +3,20 @@
 Large outputs, such as token ids and cleaned texts, are reported by their digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc.llm.bpe import encode_documents
 from stationqc.llm.corpus import read_corpus_table
 from stationqc.llm.exact_dedup import exact_copies
 from stationqc.llm.jaccard import jaccard_components
+from stationqc.llm.language import fit_language_profiles, identify_languages
+from stationqc.llm.neighbours import build_index, search_index
 from stationqc.llm.packing import pack_documents, unpack_pieces
 from stationqc.llm.repeats import remove_repeats
 from stationqc.llm.token_files import read_token_files, write_token_files
 from stationqc.llm.tokens import WORD_TOKENIZER, tokenizer_file
+from stationqc.llm.toxicity import fit_toxicity, score_toxicity
 from stationqc.sources.scratch import output_root
 
 
@@ -25,11 +28,24 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest to each whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return jaccard_components(_documents(spark, data_dir))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from two thirds of them."""
+    documents, held_out = _documents(spark, data_dir), _fold(3) == 1
+    predictions = identify_languages(documents, fit_language_profiles(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the word tokenizer's merges, and decode it again."""
     documents = _documents(spark, data_dir)
@@ -71,5 +87,18 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies(_documents(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from four fifths of them."""
+    documents, held_out = _documents(spark, data_dir), _fold(5) == 0
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = fit_toxicity(documents.where(~held_out), labels.where(~held_out))
+    scores = score_toxicity(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
