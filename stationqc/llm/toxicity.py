@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.llm import arrays
-from stationqc.llm.batches import Batches, id_and_text, map_batches, slices, stored
+from stationqc.llm.batches import Batches, id_and_text, map_batches, ship_package, slices, stored
 from stationqc.llm.pu_learning import Examples, train
 from stationqc.llm.shingles import shingle_sets
 from stationqc.sources.scratch import release
@@ -101,6 +101,19 @@ def score_toxicity(
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
+    """The rows that score below 0.5, with all their columns, filtered where they lie."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batches = slices([pa.record_batch({"text": texts.fill_null("")})], _TEXT_BYTES)
+        examples = (_examples(batch["text"], model.features) for batch in batches)
+        return pa.array(np.concatenate([[], *(own.probabilities(model.weights) for own in examples)]))
+
+    return docs.where(score(docs[text_col].cast("string")) < 0.5)
+
+
 def _draw(rows: DataFrame, limit: int, positive: bool) -> DataFrame:
     order = F.xxhash64("doc_id", F.lit(positive))
     drawn = rows.select("doc_id").orderBy(order).limit(limit).distinct()
