@@ -15,7 +15,7 @@ from stationqc.llm.jaccard import jaccard_components
 from stationqc.llm.packing import pack_documents
 from stationqc.llm.repeats import remove_repeats
 from stationqc.llm.tokens import WORD_TOKENIZER, tokenizer_file
-from stationqc.llm.toxicity import fit_toxicity, score_toxicity
+from stationqc.llm.toxicity import fit_toxicity, without_toxic
 from stationqc.sources.scratch import release
 
 # Fifty words, at the five bytes that a short word takes with its space.
@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay, and so does everything if no document is labelled toxic.
     """
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return _only(docs, score_toxicity(docs, model).where(F.col("predicted") == 0))
+    return without_toxic(docs.where(docs["doc_id"].isNotNull()), model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
