@@ -77,7 +77,7 @@ def remove_repeats(
     slack = min_bytes * 2 // 3
 
     lone = stored(_merged_by_document(_lone_windows(texts, min_bytes, slack)))
-    suspects = texts.where(F.octet_length("text") >= min_bytes).join(lone, "doc_id", "left")
+    suspects = _with_windows(texts.where(F.octet_length("text") >= min_bytes), lone)
     cut = functools.partial(_cut_suspects, min_bytes, slack)
     segments, tables = _uncrowded(map_batches(suspects, cut, _SEGMENTS), min_bytes, max_segments)
 
@@ -90,7 +90,13 @@ def remove_repeats(
     release(lone, *tables)
 
     remove = functools.partial(_remove, min_bytes, whole_characters)
-    return map_batches(texts.join(unrepeated, "doc_id", "left"), remove, RESULT)
+    return map_batches(_with_windows(texts, unrepeated), remove, RESULT)
+
+
+def _with_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    # The windows grow with the corpus and are some twenty times larger in memory than in their
+    # files, by whose size Spark would decide on a broadcast.
+    return texts.join(windows.hint("merge"), "doc_id", "left")
 
 
 def _lone_windows(texts: DataFrame, length: int, slack: int) -> DataFrame:
