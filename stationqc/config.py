@@ -10,6 +10,9 @@ REPORT_DAYS = 7
 WIND_REPORT_STATIONS = (49, 50)
 PRECIP_REPORT_STATIONS = (50,)
 
+# No station recorded before this; earlier dates come from wrong clocks.
+NETWORK_START = datetime(2019, 1, 1)
+
 # Stations whose barometer reads in another unit, and which the pressure plot leaves out.
 ODD_BAROMETER_STATIONS = (42,)
 

@@ -13,7 +13,7 @@ from stationqc.functions.numbers import weighted_mean
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.quantiles import value_counts
 from stationqc.operators.reshape import non_null_cells
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize, release
 
 _GROUP = ["sta", "variable"]
 _FIT = "sta BIGINT, variable STRING, kept BIGINT, rounds INT, mean_value DOUBLE, deviation DOUBLE"
@@ -80,9 +80,10 @@ def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     distance = F.abs(value - F.col("mean_value"))
     reach = sigmas * F.col("deviation") + _SLACK
     settled = []
+    counts = materialize(counts.select(*_GROUP, "value", "weight"))
     for rounds in itertools.count():
-        counts = materialize(counts.select(*_GROUP, "value", "weight"))
-        means = counts.groupBy(_GROUP).agg(weighted_mean(value, weight).alias("mean_value"))
+        mean = weighted_mean(value, weight).alias("mean_value")
+        means = materialize(counts.groupBy(_GROUP).agg(mean))
         fits = materialize(
             join_lookup(counts, means, _GROUP, "inner", ["value"])
             .groupBy(_GROUP)
@@ -98,5 +99,8 @@ def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
         unsettled = fits.where(has_far_values)
         if unsettled.isEmpty():
             break
-        counts = join_lookup(counts, unsettled, _GROUP, "inner", ["value"]).where(distance <= reach)
+        near = join_lookup(counts, unsettled, _GROUP, "inner", ["value"]).where(distance <= reach)
+        earlier, counts = counts, materialize(near.select(counts.columns))
+        release(earlier, means)
+    release(counts, means)
     return reduce(DataFrame.unionByName, settled).drop("farthest")

@@ -9,79 +9,120 @@ An absent reading is estimated as the sum of three parts:
 
 So a short gap is bridged smoothly, a long one follows the neighbours, and a long one without
 neighbours relaxes to the usual daily course. Readings that were observed are never changed.
+Wind direction is estimated through its east and north parts, so that north has no edge.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationqc.config import VALID_RANGES, Ranges
-from stationqc.functions.clock import from_hour_number
+from stationqc.config import NETWORK_START, REPORT_TIME, VALID_RANGES, Ranges
+from stationqc.functions.clock import from_hour_number, local_time
 from stationqc.functions.numbers import clamp
+from stationqc.functions.wind import vector_direction
 from stationqc.models.normals import CELL, station_normals
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.peers import with_site
 from stationqc.operators.sensors import hourly_series
-from stationqc.operators.series import each_position, with_margins
-from stationqc.sources.scratch import materialize
+from stationqc.operators.series import carry_forward, each_position
+from stationqc.schemas import MEASURES
+from stationqc.sources.scratch import materialize, release
 
-# The main measures, each with the hours in which an unexplained departure fades to 1/e.
+# The estimated quantities, each with the hours in which an unexplained departure fades to 1/e.
 MEMORY_HOURS = {
     "airt": 12.0,
+    "maxair": 12.0,
+    "minair": 12.0,
     "rh": 12.0,
-    "vp": 200.0,
     "ms": 12.0,
-    "sol": 3.0,
-    "ppt": 0.5,
-    "bar": 200.0,
+    "vms": 12.0,
+    "maxw": 12.0,
+    "east": 12.0,
+    "north": 12.0,
     "cm1": 12.0,
     "cm10": 48.0,
+    "vp": 200.0,
+    "ppt": 0.5,
+    "sm10": 1000.0,
+    "sm30": 1000.0,
+    "sol": 3.0,
+    "bar": 200.0,
 }
-MAIN_MEASURES = tuple(MEMORY_HOURS)
+MAIN_MEASURES = tuple(name for name in MEASURES if name in MEMORY_HOURS or name == "dir")
 
-_CYCLIC = ("airt", "rh", "sol", "cm1", "cm10")
+_CYCLIC = ("airt", "maxair", "minair", "rh", "sol", "cm1", "cm10")
 # Weather drowns the daily cycle of these, so a normal by month and hour would be mostly noise.
-_ACYCLIC = ("vp", "ms", "bar")
+_ACYCLIC = ("vp", "ms", "vms", "maxw", "east", "north", "sm10", "sm30", "bar")
 # In these, an anomaly of over three spreads is more often a fault than weather.
-_FAULT_PRONE = ("airt", "bar")
-
-# Readings further than this from an absent hour no longer bear on it.
-_REACH_HOURS = 96
+_FAULT_PRONE = ("airt", "maxair", "minair", "bar")
+# Soil moisture is a matter of the spot, and barely moves in a day; peers would only add noise.
+_LOCAL = ("sm10", "sm30")
+# Measures that estimates must keep in this order within an hour.
+_ORDERED = (("minair", "airt", "maxair"), ("vms", "ms", "maxw"))
 
 
 def complete_series(
-    filtered: DataFrame, stations: DataFrame, ranges: Ranges = VALID_RANGES
+    filtered: DataFrame,
+    stations: DataFrame,
+    ranges: Ranges = VALID_RANGES,
+    since: datetime = NETWORK_START,
+    until: datetime = REPORT_TIME,
 ) -> DataFrame:
     """Every hour from each station's first to its last, with a value for every main measure.
 
     `<measure>_source` is observed, neighbours (peers reported in that hour), history (none did) or
     borrowed (the station never had the sensor, so the normals are its site's or the network's). A
     value stays null only if there is no reading anywhere to learn from.
+
+    Rows before `since` or from `until` on come from wrong clocks. They are passed on as they are,
+    teach nothing and add no hours.
     """
-    grid = materialize(_hour_grid(filtered, stations))
+    is_plausible = (F.col("dt") >= local_time(since)) & (F.col("dt") < local_time(until))
+    grid = materialize(_hour_grid(filtered.where(is_plausible), stations))
     # Rain is normally 0, or every gap would fill with drizzle.
     normals = station_normals(grid, _CYCLIC, _ACYCLIC).withColumns(
         {"ppt_normal": F.lit(0.0), "ppt_spread": F.lit(1.0)}
     )
     compared = materialize(_with_site_signal(grid.join(normals, ["sta", *CELL])))
-    estimated = _with_nearest_residuals(_with_baselines(compared)).withColumns(
-        {f"{name}_estimate": _estimate(name) for name in MAIN_MEASURES}
+    expected = materialize(_with_baselines(compared))
+    release(grid, compared)
+    estimated = _with_nearest_residuals(expected).withColumns(
+        {f"{name}_estimate": _estimate(name) for name in MEMORY_HOURS}
+    )
+    direction = vector_direction(F.col("east_estimate"), F.col("north_estimate"))
+    estimated = estimated.withColumns(
+        {"dir_estimate": F.round(direction, 3), "dir_source": F.col("east_source")}
+    )
+    sources = {f"{name}_source": F.when(F.isnotnull(name), "observed") for name in MAIN_MEASURES}
+    completed = _filled(estimated, ranges).withColumn("dt", from_hour_number(F.col("hour_no")))
+    columns = ["sta", "dt", *MAIN_MEASURES, *sources]
+    return completed.select(columns).union(
+        filtered.where(~is_plausible).withColumns(sources).select(columns)
     )
 
-    def completed(name: str) -> Column:
-        estimate = F.col(f"{name}_estimate")
-        return F.coalesce(name, clamp(estimate, *ranges[name]) if name in ranges else estimate)
 
-    return estimated.select(
-        "sta",
-        from_hour_number(F.col("hour_no")).alias("dt"),
-        *(completed(name).alias(name) for name in MAIN_MEASURES),
-        *(f"{name}_source" for name in MAIN_MEASURES),
-    )
+def _filled(estimated: DataFrame, ranges: Ranges) -> DataFrame:
+    """Put estimates in place of absent readings, within their range and in order with the others."""
+    estimates = {name: F.col(f"{name}_estimate") for name in MAIN_MEASURES}
+    estimates |= {name: clamp(estimates[name], *ranges[name]) for name in estimates.keys() & ranges}
+    rows = estimated.withColumns({f"{name}_estimate": value for name, value in estimates.items()})
+    estimates = {name: F.col(f"{name}_estimate") for name in MAIN_MEASURES}
+    outer = {}
+    for low, middle, high in _ORDERED:
+        estimates[middle] = F.least(F.greatest(estimates[middle], F.col(low)), F.col(high))
+        outer[low] = F.least(estimates.pop(low), F.col(middle))
+        outer[high] = F.greatest(estimates.pop(high), F.col(middle))
+    for values in (estimates, outer):
+        rows = rows.withColumns({name: F.coalesce(name, value) for name, value in values.items()})
+    return rows
 
 
 def _hour_grid(filtered: DataFrame, stations: DataFrame) -> DataFrame:
     hour_no = F.col("hour_no")
     observed = hourly_series(filtered, MAIN_MEASURES).drop("dt")
+    bearing = F.radians("dir")
+    observed = observed.withColumns({"east": F.sin(bearing), "north": F.cos(bearing)})
     spans = observed.groupBy("sta").agg(F.min(hour_no).alias("first"), F.max(hour_no).alias("last"))
     sited = with_site(spans, stations, "left", spread_by=["sta"])
     hours = each_position(sited, F.col("first"), F.col("last"), "hour_no").select(
@@ -104,8 +145,8 @@ def _with_site_signal(rows: DataFrame) -> DataFrame:
     """Add `<measure>_signal`, the mean anomaly of the site's other stations in that hour."""
     lone_station = F.when(F.col("site_id").isNull(), F.col("sta"))
     site_hour = Window.partitionBy("site_id", "_lone_station", "hour_no")
-    signals = {}
-    for name in MAIN_MEASURES:
+    signals = {f"{name}_signal": F.lit(None).cast("double") for name in _LOCAL}
+    for name in (name for name in MEMORY_HOURS if name not in _LOCAL):
         anomaly = _anomaly(name)
         signals[f"{name}_signal"] = F.try_divide(
             F.sum(anomaly).over(site_hour) - F.coalesce(anomaly, F.lit(0.0)),
@@ -125,9 +166,9 @@ def _response(name: str) -> Column:
 
 def _with_baselines(compared: DataFrame) -> DataFrame:
     """The readings with `<measure>_baseline`, the first two parts, and `<measure>_source`."""
-    responses = materialize(compared.groupBy("sta").agg(*map(_response, MAIN_MEASURES)))
+    responses = materialize(compared.groupBy("sta").agg(*map(_response, MEMORY_HOURS)))
     columns = {}
-    for name in MAIN_MEASURES:
+    for name in MEMORY_HOURS:
         response, signal = F.col(f"{name}_response"), F.col(f"{name}_signal")
         anomaly = F.coalesce(response, F.lit(1.0)) * F.coalesce(signal, F.lit(0.0))
         columns[f"{name}_baseline"] = F.col(f"{name}_normal") + anomaly * F.col(f"{name}_spread")
@@ -138,31 +179,30 @@ def _with_baselines(compared: DataFrame) -> DataFrame:
             .otherwise("history")
         )
     responding = join_lookup(compared, responses, ["sta"], "inner", ["hour_no"])
-    return responding.withColumns(columns).select("sta", "hour_no", *MAIN_MEASURES, *columns)
+    return responding.withColumns(columns).select("sta", "hour_no", "dir", *MEMORY_HOURS, *columns)
 
 
 def _with_nearest_residuals(rows: DataFrame) -> DataFrame:
-    """Per measure and side, add the nearest reading's `residual` and the `memory` left of it."""
+    """Add `<measure>_before` and `_after`: the nearest reading's hour and residual, however far."""
     hour_no = F.col("hour_no")
-    in_block = Window.partitionBy("sta", "_block").rowsBetween(Window.unboundedPreceding, 0)
-    sides = {"before": in_block.orderBy(hour_no), "after": in_block.orderBy(hour_no.desc())}
-    nearest = {}
-    for name, memory_hours in MEMORY_HOURS.items():
-        residual = F.col(name) - F.col(f"{name}_baseline")
-        read_at = F.when(F.col(name).isNotNull(), hour_no)
-        for side, window in sides.items():
-            distance = F.abs(F.last(read_at, True).over(window) - hour_no)
-            memory = F.when(distance <= _REACH_HOURS, F.exp(-distance / memory_hours))
-            nearest[f"{name}_residual_{side}"] = F.last(residual, True).over(window)
-            nearest[f"{name}_memory_{side}"] = memory
-    blocks = with_margins(rows, "hour_no", _REACH_HOURS, _REACH_HOURS)
-    or_zero = {name: F.coalesce(value, F.lit(0.0)) for name, value in nearest.items()}
-    return blocks.withColumns(or_zero).where("_own")
+    readings = {}
+    for name in MEMORY_HOURS:
+        residual = (F.col(name) - F.col(f"{name}_baseline")).alias("residual")
+        readings[name] = F.when(F.col(name).isNotNull(), F.struct(hour_no, residual))
+    for side, position in (("before", hour_no), ("after", -hour_no)):
+        nearest = {f"{name}_{side}": reading for name, reading in readings.items()}
+        rows = carry_forward(rows, ["sta"], position, nearest)
+    return rows
 
 
 def _estimate(name: str) -> Column:
     """The baseline plus the expected value of a first-order autoregression between two readings."""
-    p, q = F.col(f"{name}_memory_before"), F.col(f"{name}_memory_after")
-    before, after = F.col(f"{name}_residual_before"), F.col(f"{name}_residual_after")
-    bridged = (before * p * (1 - q * q) + after * q * (1 - p * p)) / (1 - p * p * q * q)
+
+    def memory_and_residual(side: str) -> tuple[Column, Column]:
+        reading = F.col(f"{name}_{side}")
+        memory = F.exp(-F.abs(reading["hour_no"] - F.col("hour_no")) / MEMORY_HOURS[name])
+        return F.coalesce(memory, F.lit(0.0)), F.coalesce(reading["residual"], F.lit(0.0))
+
+    (p, before), (q, after) = map(memory_and_residual, ("before", "after"))
+    bridged = F.try_divide(before * p * (1 - q * q) + after * q * (1 - p * p), 1 - p * p * q * q)
     return F.when(F.col(name).isNull(), F.round(F.col(f"{name}_baseline") + bridged, 3))

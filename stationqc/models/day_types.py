@@ -15,7 +15,7 @@ from stationqc.operators.selection import where_present
 TYPE_MEASURES = ("airt", "rh", "ms", "sol")
 FEATURES = tuple(f"mean_{name}" for name in TYPE_MEASURES)
 
-_ATTEMPTS = 5
+_ATTEMPTS = 20
 
 
 def day_profiles(filtered: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ class DayTypes:
         # An unlucky start can leave a centre without days; another start repairs that.
         for attempt in range(_ATTEMPTS):
             model = KMeans(k=types, seed=seed + attempt, maxIter=100, tol=0.01).fit(points)
-            if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-                break
-        return cls(scaling, sorted(centre.tolist() for centre in model.clusterCenters()))
+            if sum(size > 0 for size in model.summary.clusterSizes) == types:
+                return cls(scaling, sorted(centre.tolist() for centre in model.clusterCenters()))
+        raise RuntimeError(f"none of {_ATTEMPTS} starts gave {types} types that all occur")
 
     def day_type(self) -> Column:
         """The number of a profile's nearest centre. Types are numbered from cold to warm."""

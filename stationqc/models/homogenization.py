@@ -9,7 +9,7 @@ Standing offsets are taken out first. Otherwise a peer that starts or stops repo
 peers' median and look like a step.
 """
 
-import logging
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -19,40 +19,41 @@ from stationqc.models.offsets import fit_offsets
 from stationqc.models.shifts import daily_differences, find_shifts
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.series import each_position
-from stationqc.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
+from stationqc.sources.scratch import materialize, release
 
 # A step within this many days of a stronger one, and below this share of it, may be its echo.
 _ECHO_DAYS = 3
 _ECHO_SHARE = 0.75
 # A running median over this many days keeps faults of a day or two from passing as steps.
 _SMOOTHING_DAYS = 5
+# A site that shows the same steps in this many passes is going in circles.
+_CYCLE_PASSES = 3
 
 
-def find_breaks(readings: DataFrame, min_shift: float = 1.0, max_passes: int = 20) -> DataFrame:
+def find_breaks(readings: DataFrame, min_shift: float = 1.0) -> DataFrame:
     """The probe changes in `site_readings` of airt: `sta`, `break_date`, `step_c`, `found_in_pass`.
 
-    `step_c` is how much higher the station reads from that date on. `max_passes` only guards
-    against sites that never settle, and reaching it is logged.
+    `step_c` is how much higher the station reads from that date on. The passes end only when one
+    finds nothing. A site whose corrections keep undoing each other raises an error instead.
     """
-    days = _levelled(materialize(_daily_anomalies(readings)))
-    found = []
-    for number in range(1, max_passes + 1):
-        days = materialize(days)
+    anomalies = materialize(_daily_anomalies(readings))
+    days = materialize(_levelled(anomalies))
+    passes = []
+    for number in itertools.count(1):
         differences = daily_differences(days, min_readings=1)
-        shifts = find_shifts(differences, min_shift, smoothing_days=_SMOOTHING_DAYS)
-        breaks = materialize(_without_echoes(shifts).withColumnRenamed("shift_date", "break_date"))
-        found.append(breaks.withColumn("found_in_pass", F.lit(number)))
-        if breaks.isEmpty():
+        shifts = _without_echoes(find_shifts(differences, min_shift, smoothing_days=_SMOOTHING_DAYS))
+        named = shifts.withColumnRenamed("shift_date", "break_date")
+        passes.append(materialize(named.withColumn("found_in_pass", F.lit(number))))
+        found = reduce(DataFrame.unionByName, passes)
+        if passes[-1].isEmpty():
             break
-        days = _corrected_sites(days, breaks)
-    else:
-        log.warning("some sites still showed breaks in pass %d, the last", max_passes)
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("sta", "break_date")
-        .agg(F.sum("step_c").alias("step_c"), F.min("found_in_pass").alias("found_in_pass"))
+        if number >= _CYCLE_PASSES:
+            _refuse_cycles(found)
+        earlier, days = days, materialize(_corrected_sites(days, passes[-1]))
+        release(earlier)
+    release(anomalies, days)
+    return found.groupBy("sta", "break_date").agg(
+        F.sum("step_c").alias("step_c"), F.min("found_in_pass").alias("found_in_pass")
     )
 
 
@@ -115,6 +116,15 @@ def _without_echoes(shifts: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_cycles(found: DataFrame) -> None:
+    """A site has finitely many patterns of steps, so one that never settles must repeat itself."""
+    pattern = F.bit_xor(F.xxhash64("sta", "break_date", F.signum("step_c"))).alias("pattern")
+    patterns = found.groupBy("site_id", "found_in_pass").agg(pattern)
+    repeats = patterns.groupBy("site_id", "pattern").count()
+    if cycling := repeats.where(F.col("count") >= _CYCLE_PASSES).first():
+        raise RuntimeError(f"the breaks of site {cycling.site_id} keep coming back")
+
+
 def _corrected_sites(days: DataFrame, breaks: DataFrame) -> DataFrame:
     """The days of the sites that have breaks, with the steps removed and the station means kept."""
     sites = breaks.select("site_id").distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.operators.joins import join_lookup
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize, release
 
 _OFFSETS = "sta BIGINT, site_id BIGINT, group_sta BIGINT, hours BIGINT, offset_c DOUBLE"
 
@@ -108,7 +108,7 @@ def _conjugate_gradients(links: DataFrame) -> DataFrame:
     """Solve for `offset`, with each station's hours as the preconditioner."""
     hours, residual = F.col("hours"), F.col("residual")
     direction, image = F.col("direction"), F.col("image")
-    state = materialize(
+    state = stored = materialize(
         links.groupBy("site_id", "sta")
         .agg(F.sum("hours").alias("hours"), F.sum("excess").alias("residual"))
         .withColumns({"offset": F.lit(0.0), "direction": F.lit(0.0)})
@@ -126,6 +126,8 @@ def _conjugate_gradients(links: DataFrame) -> DataFrame:
             .withColumn("image", hours * direction - F.col("of_station"))
             .drop("of_station")
         )
+        release(stored)
+        stored = state
         stride = norm / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(
             {"offset": F.col("offset") + direction * stride, "residual": residual - image * stride}
@@ -140,7 +142,9 @@ def _connected_groups(links: DataFrame) -> DataFrame:
     while True:
         lowest = _via_rosters(links, groups, F.min("group_sta"), F.min("of_roster"))
         updated = materialize(lowest.withColumnRenamed("of_station", "group_sta"))
-        if updated.subtract(groups).isEmpty():
+        is_settled = updated.subtract(groups).isEmpty()
+        release(groups)
+        if is_settled:
             return updated
         groups = updated
 

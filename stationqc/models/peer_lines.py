@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationqc.functions.clock import hour_number
 from stationqc.operators.joins import join_lookup
+from stationqc.operators.peers import site_readings, with_site
 from stationqc.operators.selection import first_per_group, where_present
 from stationqc.operators.series import block_of
 from stationqc.sources.scratch import materialize
@@ -52,11 +53,13 @@ def fit_peer_lines(
     return sums.where(F.round(correlation, 9) >= min_correlation).select(F.inline(both_ways))
 
 
-def estimate_from_peers(filtered: DataFrame, lines: DataFrame, first_choices: int = 8) -> DataFrame:
+def estimate_from_peers(
+    filtered: DataFrame, stations: DataFrame, lines: DataFrame, first_choices: int = 8
+) -> DataFrame:
     """Estimate each dated null airt from the best-correlated peer that has a reading then.
 
     Nearly every gap is served by one of its station's `first_choices` best peers. Only the gaps
-    that are left over are matched against all its peers.
+    that are left over, in hours in which the site has any reading, are matched against all peers.
     """
     readings = _readings(filtered).toDF("peer_sta", "dt", "peer_airt")
     gaps = where_present(filtered, "dt").where(F.col("airt").isNull()).select("sta", "dt")
@@ -75,7 +78,10 @@ def estimate_from_peers(filtered: DataFrame, lines: DataFrame, first_choices: in
 
     favourites = first_per_group(ranked, ["sta"], ["demerit"], first_choices, "choice")
     served = materialize(best_offers(gaps, favourites))
-    return served.unionByName(best_offers(gaps.join(served, ["sta", "dt"], "left_anti"), ranked))
+    site_hours = site_readings(filtered, stations, "airt").select("site_id", "dt").distinct()
+    left_over = with_site(gaps.join(served, ["sta", "dt"], "left_anti"), stations)
+    hopeful = left_over.join(site_hours, ["site_id", "dt"], "left_semi").select("sta", "dt")
+    return served.unionByName(best_offers(hopeful, ranked))
 
 
 def _readings(filtered: DataFrame) -> DataFrame:

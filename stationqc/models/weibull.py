@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationqc.functions.numbers import weighted_mean
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.quantiles import value_counts
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize, release
 
 # Newton's method squares the error, so taking a step this small leaves about 1e-10.
 _LAST_RELATIVE_STEP = 1e-5
@@ -32,13 +32,14 @@ def fit_weibull(filtered: DataFrame, variable: str = "ms", min_readings: int = 1
     counts = materialize(value_counts(filtered.where(F.col(variable) > 0), ["sta"], variable))
     guesses = _first_guesses(counts, min_readings)
     has_converged = F.abs("step") <= _LAST_RELATIVE_STEP * F.col("shape")
-    converged = []
+    steps = []
     for _ in range(_MAX_STEPS):
-        steps = materialize(_newton_steps(counts, guesses))
-        converged.append(steps.where(has_converged))
-        guesses = _next_guesses(steps.where(~has_converged))
+        steps.append(materialize(_newton_steps(counts, guesses)))
+        guesses = _next_guesses(steps[-1].where(~has_converged))
         if guesses.isEmpty():
-            return _parameters(reduce(DataFrame.unionByName, converged))
+            fits = materialize(_parameters(reduce(DataFrame.union, steps).where(has_converged)))
+            release(counts, *steps)
+            return fits
     raise RuntimeError(f"the Weibull fit did not converge in {_MAX_STEPS} steps")
 
 

@@ -1,8 +1,11 @@
 """Statistical fits that qualify sensors and correct or complete their records."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationqc.config import NETWORK_START, REPORT_TIME
 from stationqc.models import clipping, homogenization, mahalanobis, peer_lines, shifts
 from stationqc.models.completion import complete_series
 from stationqc.models.offsets import fit_offsets
@@ -69,19 +72,29 @@ def peer_regression_fill(
 ) -> DataFrame:
     """Store the lines between a site's thermometers, and estimate missing readings from them."""
     filtered = read_table(spark, data_dir, "hourly_filtered")
-    fitted = peer_lines.fit_peer_lines(filtered, read_table(spark, data_dir, "stations"))
+    stations = read_table(spark, data_dir, "stations")
+    fitted = peer_lines.fit_peer_lines(filtered, stations)
     lines = write_table(fitted, output_root(spark, output_dir), "peer_lines")
-    return peer_lines.estimate_from_peers(filtered, lines)
+    return peer_lines.estimate_from_peers(filtered, stations, lines)
 
 
 def complete_hourly_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = NETWORK_START,
+    until: datetime = REPORT_TIME,
 ) -> DataFrame:
-    """Store a gap-free hourly record of the main measures, with the source of every value."""
+    """Store a gap-free hourly record of the main measures, with the source of every value.
+
+    Nothing is estimated before `since` or from `until` on. Rows dated there stay as observed.
+    """
     completed = complete_series(
         read_table(spark, data_dir, "hourly_filtered"),
         read_table(spark, data_dir, "stations"),
         read_ranges(spark, data_dir),
+        since,
+        until,
     )
     return write_table(completed, output_root(spark, output_dir), "hourly_complete")
 

@@ -176,6 +176,39 @@ def test_homogenizing_blames_only_the_station_that_changed(spark, rng):
     assert {row[2] for row in adjusted if row[0] != 1} == {0}
 
 
+def test_planted_breaks_are_all_removed_and_a_second_run_finds_none(spark, rng, tmp_path):
+    weather, day = shared_weather(rng, 120), np.arange(24 * 120) // 24
+    truth = {sta: weather + sta + rng.normal(0, 0.3, len(day)) for sta in range(1, 7)}
+    planted = [(1, 20, 3.0), (1, 70, -2.0), (2, 45, -4.0), (2, 95, 2.5), (3, 22, -1.8)]
+    observed = dict(truth)
+    for sta, at, step in planted:
+        observed[sta] = observed[sta] - step * (day < at)
+
+    def homogenized(series, folder):
+        stations = [(sta, 1, "file") for sta in series]
+        data = write_tables(folder, hourly_filtered=temperature_rows(series), stations=stations)
+        rows = fits.homogenize_temperature(spark, data, data).toArrow().to_pandas()
+        breaks = spark.read.parquet(f"{data}/temperature_breaks")
+        table = rows.pivot(index="dt", columns="sta", values="airt_homogenized")
+        return {sta: table[sta].to_numpy() for sta in table}, tuples(breaks.drop("found_in_pass"))
+
+    adjusted, breaks = homogenized(observed, tmp_path / "first")
+    assert breaks == [
+        (sta, START.date() + timedelta(at), pytest.approx(step, abs=0.3))
+        for sta, at, step in planted
+    ]
+    assert max(np.abs(adjusted[sta] - truth[sta]).max() for sta in truth) < 0.4
+    assert homogenized(adjusted, tmp_path / "second")[1] == []
+
+
+def test_breaks_that_keep_coming_back_are_an_error(spark, rng, monkeypatch):
+    weather, day = shared_weather(rng, 20), np.arange(24 * 20) // 24
+    readings = one_site(spark, {1: weather + 5 * (day < 10), 2: weather, 3: weather, 4: weather})
+    monkeypatch.setattr(homogenization, "_corrected_sites", lambda days, breaks: days)
+    with pytest.raises(RuntimeError, match="site 1 keep coming back"):
+        homogenization.find_breaks(readings)
+
+
 def test_peer_estimates_do_not_depend_on_tiles_or_first_choices(spark, rng, tmp_path):
     weather = shared_weather(rng, 50)
     series = {sta: weather + rng.normal(0, sta / 2, len(weather)) for sta in range(1, 8)}
@@ -184,9 +217,9 @@ def test_peer_estimates_do_not_depend_on_tiles_or_first_choices(spark, rng, tmp_
         values[rng.random(len(values)) < 0.4] = np.nan
     stations = [(sta, 1, "file") for sta in series]
     data = write_tables(tmp_path, hourly_filtered=temperature_rows(series), stations=stations)
-    table = read_table(spark, data, "hourly_filtered")
-    lines = peer_lines.fit_peer_lines(table, read_table(spark, data, "stations"), tile_stations=3)
-    estimates = peer_lines.estimate_from_peers(table, materialize(lines), first_choices=1)
+    inputs = [read_table(spark, data, name) for name in ("hourly_filtered", "stations")]
+    lines = peer_lines.fit_peer_lines(*inputs, tile_stations=3)
+    estimates = peer_lines.estimate_from_peers(*inputs, materialize(lines), first_choices=1)
     assert_matches_sql(estimates, PEER_REGRESSION_FILL, data)
 
 

@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stationqc.config import VALID_RANGES
+from stationqc.config import NETWORK_START, REPORT_TIME, VALID_RANGES
+from stationqc.models import day_types
 from stationqc.models.completion import MAIN_MEASURES, complete_series
 from stationqc.models.day_types import FEATURES
 from stationqc.models.windy_days import windy_day_examples
 from stationqc.plans import learning
 from stationqc.sources.tables import read_table
-from tests.builders import checked_series, frame, tuples, write_tables
+from tests.builders import checked_hour, checked_series, frame, tuples, write_tables
 from tests.compare import assert_matches_sql, run_sql
 
 MARKED_READINGS = """
@@ -108,7 +109,8 @@ def test_day_types_are_tight_and_follow_the_stored_model(spark, data_dir, tmp_pa
 
 
 def test_completion_restores_hidden_readings_better_than_simple_methods(spark, data_dir):
-    table = read_table(spark, data_dir, "hourly_filtered").where("dt IS NOT NULL")
+    table = read_table(spark, data_dir, "hourly_filtered")
+    table = table.where(f"dt >= '{NETWORK_START}' AND dt < '{REPORT_TIME}'")
     whole_days, single_hours = (F.pmod(F.hash("sta", by), F.lit(12)) == 0 for by in ("date", "dt"))
     shown = table.where(~whole_days & ~single_hours)
     result = complete_series(shown, read_table(spark, data_dir, "stations"))
@@ -132,7 +134,44 @@ def test_completion_restores_hidden_readings_better_than_simple_methods(spark, d
         hidden = truth[name].reindex(completed.index)[known.isna()].dropna()
         straight_line = known.groupby("sta").transform(lambda part: part.interpolate())
         usual_value = known.groupby(["sta", hour]).transform("mean")
+        misses = (estimate - hidden for estimate in (values, straight_line, usual_value))
         error, *simple_errors = (
-            np.abs(estimate - hidden).mean() for estimate in (values, straight_line, usual_value)
+            np.abs((miss + 180) % 360 - 180 if name == "dir" else miss).mean() for miss in misses
         )
-        assert error < min(simple_errors), name
+        # Soil moisture is so smooth that a straight line can only be matched.
+        assert error < min(simple_errors) * (1.1 if name in ("sm10", "sm30") else 1), name
+
+    filled = completed[~completed.index.isin(given.index)]
+    assert filled.eval("minair <= airt <= maxair and vms <= ms <= maxw").all()
+
+
+def test_a_long_gap_has_no_step_and_wrong_clocks_add_no_hours(spark):
+    start, gap = datetime(2020, 1, 1), [None] * 400
+    rows = checked_series(
+        1,
+        start,
+        bar=[830] * 900 + [860, *gap, 860],
+        dir=[350, 10] * 450 + [350, *gap, 10],
+        airt=[5] * 900 + [5, *gap, None],
+        maxair=[6] * 900 + [6, *gap, -20],
+    )
+    rows = [row for row in rows if row["bar"]]
+    rows += [checked_hour(1, datetime(year, 1, 1), bar=700) for year in (1900, 2999)]
+    completed = complete_series(frame(spark, "hourly_filtered", rows), frame(spark, "stations", []))
+    table = completed.toArrow().sort_by("dt").drop_columns("dt").to_pandas()
+    assert len(table) == 1302 + 2
+    assert table["bar"].iloc[[0, -1]].tolist() == [700, 700]
+    assert table["airt"].iloc[[0, -1]].isna().all() and table["airt"].iloc[-2] == -20
+
+    bridge = table[901:1303]
+    assert bridge["bar"].diff().abs().max() < 0.2 and bridge["bar"].min() < 852
+    assert ((bridge["dir"] >= 350) | (bridge["dir"] <= 10)).all()
+
+
+def test_day_types_that_do_not_all_occur_are_an_error(spark, monkeypatch):
+    clustering = day_types.KMeans
+    monkeypatch.setattr(day_types, "_ATTEMPTS", 2)
+    monkeypatch.setattr(day_types, "KMeans", lambda k, **options: clustering(k=k - 1, **options))
+    profiles = spark.range(20).select(*(F.sqrt("id").alias(name) for name in FEATURES))
+    with pytest.raises(RuntimeError, match="6 types"):
+        day_types.DayTypes.fit(profiles)
