@@ -1,11 +1,11 @@
 """Counts and summaries that show what the cleaning steps do to the records.
 
-The counts take parsed records, repeats included, and make one pass over them.
+The counts take parsed records, with their repeats or from `count_copies`, and make one pass.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.config import VALID_RANGES, Ranges
@@ -15,7 +15,13 @@ from stationqc.functions.numbers import total
 from stationqc.functions.readings import is_sentinel
 from stationqc.operators.joins import join_null_safe
 from stationqc.operators.logs import attach_ranges
-from stationqc.operators.parsing import is_blank, name_columns, parse_lines, source_order
+from stationqc.operators.parsing import (
+    is_blank,
+    likely_of_years,
+    name_columns,
+    parse_lines,
+    source_order,
+)
 from stationqc.operators.quantiles import describe_counts, value_counts
 from stationqc.operators.records import (
     LEADING_FIELDS,
@@ -27,20 +33,19 @@ from stationqc.operators.records import (
 )
 from stationqc.operators.reshape import to_long
 from stationqc.operators.selection import filter_year, first_per_group, preview
-from stationqc.schemas import FIELDS, LINE_KEY, MEASURES, RECORD_KEY
+from stationqc.schemas import AUDIT_COUNTS, FIELD_LABELS, FIELDS, LINE_KEY, MEASURES, RECORD_KEY
+from stationqc.sources.scratch import materialize
+
+_KEY_COUNTS = ("lines", "records", "rain_records", "hourly_records")
 
 
 def count_duplicates(records: DataFrame) -> DataFrame:
     """One row: the records, the distinct records and the difference."""
-    before, after = total("count"), F.count("*")
-    return (
-        records.groupBy(*FIELDS)
-        .count()
-        .agg(
-            before.alias("rows_before"),
-            after.alias("rows_after"),
-            (before - after).alias("duplicates_removed"),
-        )
+    before, after = total("lines"), F.count("*")
+    return _distinct(records).agg(
+        before.alias("rows_before"),
+        after.alias("rows_after"),
+        (before - after).alias("duplicates_removed"),
     )
 
 
@@ -78,36 +83,62 @@ def count_clock_values(records: DataFrame) -> DataFrame:
 
 def count_stages(records: DataFrame, years: Sequence[int]) -> DataFrame:
     """Seven rows with the number of records left after each cleaning stage."""
-    by_key = (
-        _look_alike_groups(records)
-        .groupBy(*RECORD_KEY)
-        .agg(*(F.sum(name).alias(name) for name in ("lines", "records", "hourly_records")))
-    )
-    hourly = F.col("hourly_records")
-    in_year = F.col("year").isin(*years)
-    is_kept = in_year & has_valid_key() & (hourly > 0)
-    stages = {
-        "read": total("lines"),
-        "deduplicated": total("records"),
-        "in_year": total(F.when(in_year, F.col("records"))),
-        "hourly": total(F.when(in_year, hourly)),
-        "valid_key": total(F.when(is_kept, hourly)),
-        "one_per_key": F.count_if(is_kept),
-        "on_the_hour": F.count_if(is_kept & is_on_the_hour(F.col("time"))),
-    }
-    counts = by_key.agg(*(count.alias(stage) for stage, count in stages.items()))
+    stages = _stage_shares(years)
+    counts = _key_counts(records).agg(*(total(share).alias(name) for name, share in stages.items()))
     step = F.array_position(F.lit(list(stages)), F.col("stage")).cast("int")
     rows = counts.unpivot([], list(stages), "stage", "row_count")
     return rows.select(step.alias("step"), "stage", "row_count")
 
 
+def audit_records(records: DataFrame, years: Sequence[int]) -> DataFrame:
+    """All of the counts above as rows of `section`, `item` and `row_count`, from one pass.
+
+    Sections `stage`, `duplicates` and `split` always have all their items. In `year`, `station`,
+    `station_hourly` and `time`, an item is a value that occurs, with NA for null.
+    """
+    stages, in_years = _stage_shares(years), F.col("year").isin(*years)
+    rain = F.when(in_years, F.col("rain_records"))
+    fixed = {
+        **{("stage", name): share for name, share in stages.items()},
+        ("duplicates", "duplicates_removed"): stages["read"] - stages["deduplicated"],
+        ("split", "total_rows"): stages["in_year"],
+        ("split", "rain_rows"): rain,
+        ("split", "hourly_rows"): stages["hourly"],
+        ("split", "lost_rows"): stages["in_year"] - rain - stages["hourly"],
+    }
+    by_value = {
+        ("year", "year"): stages["deduplicated"],
+        ("station", "sta"): stages["in_year"],
+        ("station_hourly", "sta"): stages["hourly"],
+        ("time", "time"): stages["one_per_key"],
+    }
+    entries = [(section, F.lit(item), share) for (section, item), share in fixed.items()]
+    entries += [
+        (section, F.coalesce(F.col(field).cast("string"), F.lit("NA")), share)
+        for (section, field), share in by_value.items()
+    ]
+    return _tally(_key_counts(records), entries, list(fixed))
+
+
+def audit_flags(error_log: DataFrame) -> DataFrame:
+    """The section `flags` of the audit: the error log's number of cells of each kind."""
+    kinds = {
+        "out_of_range": F.col("out_of_range_flag"),
+        "missing": F.col("missing_flag") - F.col("out_of_range_flag"),
+        "not_collected": F.col("not_collected_flag"),
+    }
+    entries = [("flags", F.lit(kind), share) for kind, share in kinds.items()]
+    return _tally(error_log, entries, [("flags", kind) for kind in kinds])
+
+
 def preview_records(lines: DataFrame, years: Sequence[int], n: int = 6) -> DataFrame:
     """The first `n` lines in source order of three kinds.
 
     Kind `all` is every record. Kinds `rain` and `hourly` are the distinct records of the years.
     """
     ordered = lines.withColumn("_ord", source_order())
-    records = with_kind(filter_year(name_columns(parse_lines(ordered)), years))
+    parsed = name_columns(parse_lines(likely_of_years(ordered, years)))
+    records = materialize(with_kind(filter_year(parsed, years)))
     # A kind's first n records lie in its first n groups of look-alikes. Finding those groups
     # takes a narrow shuffle, and then only their records need to be compared in full.
     group_key = [*LEADING_FIELDS, "_full"]
@@ -146,19 +177,47 @@ def profile_columns(
         .withColumns({"raw": value, "filtered": F.when(in_range & ~is_sentinel(value), value)})
         .unpivot(["variable", "weight"], ["raw", "filtered"], "stage", "value")
     )
-    quartiles = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
-    return describe_counts(staged, ["stage", "variable"], quartiles).select(
-        "stage",
-        "variable",
-        "null_count",
-        "value_count",
-        "min_value",
-        "q1",
-        "median_value",
-        "mean_value",
-        "q3",
-        "max_value",
+    return _profile(staged, ["stage", "variable"])
+
+
+def profile_records(records: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The figures of `profile_columns` for each `field`, X1 to X28, at four stages.
+
+    Stage `all` is every record with its repeats. `year`, `rain` and `hourly` are the distinct
+    records of the years, and the two kinds among them. Rain has its five fields only.
+    """
+    in_years, is_full = F.col("year").isin(*years), F.col("_full")
+    weights = {
+        "all": F.col("lines"),
+        "year": in_years,
+        "rain": in_years & ~is_full,
+        "hourly": in_years & F.bool_and(is_full).over(Window.partitionBy(*LEADING_FIELDS, "_apart")),
+    }
+    # Only the years' records need to meet their look-alikes; the noise of all others stays spread.
+    apart = F.when(in_years, 0).otherwise(F.hash(*FIELDS))
+    weighted = with_kind(_distinct(records)).withColumn("_apart", apart)
+    weighted = weighted.select(
+        *(F.col(name).cast("double").alias(label) for name, label in FIELD_LABELS.items()),
+        *(weight.cast("bigint").alias(stage) for stage, weight in weights.items()),
+    )
+    counts = materialize(
+        weighted.unpivot(list(weights), list(FIELD_LABELS.values()), "field", "value")
+        .groupBy("field", "value")
+        .agg(*(F.sum(stage).alias(stage) for stage in weights))
+    )
+    placeholders = literal_table(
+        records.sparkSession,
+        [(label, None, *[0] * len(weights)) for label in FIELD_LABELS.values()],
+        counts.schema.toDDL(),
+    )
+    rain_fields = [FIELD_LABELS[name] for name in LEADING_FIELDS]
+    staged = (
+        counts.unionByName(placeholders)
+        .unpivot(["field", "value"], list(weights), "stage", "weight")
+        .where((F.col("weight") > 0) | (F.col("value").isNull() & (F.col("weight") == 0)))
+        .where((F.col("stage") != "rain") | F.col("field").isin(*rain_fields))
     )
+    return _profile(staged, ["stage", "field"])
 
 
 def station_stats(
@@ -172,6 +231,51 @@ def station_stats(
     )
 
 
+def _profile(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    summary = describe_counts(counts, keys, {"q1": 0.25, "median_value": 0.5, "q3": 0.75})
+    figures = ("min_value", "q1", "median_value", "mean_value", "q3", "max_value")
+    return summary.select(*keys, "null_count", "value_count", *figures)
+
+
+def _tally(
+    rows: DataFrame, entries: list[tuple[str, Column, Column]], always: list[tuple[str, str]]
+) -> DataFrame:
+    """Sum what each row adds to each section and item. A null share does not create its item."""
+    shares = [
+        F.struct(F.lit(section), item, share).cast(f"struct<{AUDIT_COUNTS}>")
+        for section, item, share in entries
+    ]
+    zeros = literal_table(rows.sparkSession, [(*item, 0) for item in always], AUDIT_COUNTS)
+    added = rows.select(F.inline(F.array(*shares))).dropna().union(zeros)
+    return added.groupBy("section", "item").agg(F.sum("row_count").alias("row_count"))
+
+
+def _stage_shares(years: Sequence[int]) -> dict[str, Column]:
+    """What a row of `_key_counts` adds to the count after each stage; null once it is gone."""
+    hourly, in_years = F.col("hourly_records"), F.col("year").isin(*years)
+    is_kept = in_years & has_valid_key() & (hourly > 0)
+    return {
+        "read": F.col("lines"),
+        "deduplicated": F.col("records"),
+        "in_year": F.when(in_years, F.col("records")),
+        "hourly": F.when(in_years, hourly),
+        "valid_key": F.when(is_kept, hourly),
+        "one_per_key": F.when(is_kept, 1),
+        "on_the_hour": F.when(is_kept & is_on_the_hour(F.col("time")), 1),
+    }
+
+
+def _key_counts(records: DataFrame) -> DataFrame:
+    groups = _look_alike_groups(records).groupBy(*RECORD_KEY)
+    return groups.agg(*(F.sum(name).alias(name) for name in _KEY_COUNTS))
+
+
+def _distinct(records: DataFrame) -> DataFrame:
+    if "lines" in records.columns:
+        return records
+    return records.groupBy(*FIELDS).agg(F.count("*").alias("lines"))
+
+
 def _look_alike_groups(records: DataFrame) -> DataFrame:
     """Counts for each set of records with equal leading fields.
 
@@ -179,11 +283,10 @@ def _look_alike_groups(records: DataFrame) -> DataFrame:
     """
     rain_records = F.count_if(is_rain_record())
     return (
-        records.groupBy(*FIELDS)
-        .count()
+        _distinct(records)
         .groupBy(*LEADING_FIELDS)
         .agg(
-            F.sum("count").alias("lines"),
+            F.sum("lines").alias("lines"),
             F.count("*").alias("records"),
             rain_records.alias("rain_records"),
             F.when(rain_records == 0, F.count("*")).otherwise(0).alias("hourly_records"),

@@ -36,7 +36,13 @@ def newest_download_times(lines: DataFrame) -> DataFrame:
 
 def newest_downloads(lines: DataFrame) -> DataFrame:
     """Keep the lines of each file's latest download."""
-    return join_lookup(lines, newest_download_times(lines), DOWNLOAD_KEY, "left_semi", ["line_no"])
+    newest = materialize(newest_download_times(lines))
+    return join_lookup(lines, newest, DOWNLOAD_KEY, "left_semi", ["line_no"])
+
+
+def with_next_download(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add `next_at`: when the archive `lines` next has the row's file, or null if it never does."""
+    return join_lookup(rows, _successors(_in_sequence(lines)), DOWNLOAD_KEY, "left", ["line_no"])
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -119,25 +125,13 @@ def check_deliveries(lines: DataFrame, stations: DataFrame, fresh_from: datetime
 def compare_downloads(lines: DataFrame) -> DataFrame:
     """Per download, the distinct line texts added, removed and kept since the one before it."""
     downloaded_at = F.col("downloaded_at")
-    downloads = materialize(
-        carry_forward(
-            lines.select(*DOWNLOAD_KEY).distinct(),
-            ["file_name"],
-            clock.second_number(downloaded_at),
-            {"previous_at": downloaded_at},
-            include_own=False,
-            block_size=_SECONDS_PER_DAY,
-        )
-    )
-    successors = downloads.select("file_name", "previous_at", "downloaded_at").toDF(
-        *DOWNLOAD_KEY, "next_at"
-    )
+    downloads = _in_sequence(lines)
     # A line takes part in two comparisons: its own download's and the next one's.
     roles = F.array(
         F.struct(downloaded_at, F.lit(True).alias("is_current")),
         F.struct(F.col("next_at").alias("downloaded_at"), F.lit(False).alias("is_current")),
     )
-    entries = join_lookup(lines, successors, DOWNLOAD_KEY, "left", ["line_no"]).select(
+    entries = join_lookup(lines, _successors(downloads), DOWNLOAD_KEY, "left", ["line_no"]).select(
         "file_name", "line", F.inline(roles)
     )
     in_current, in_previous = F.col("in_current"), F.col("in_previous")
@@ -165,7 +159,7 @@ def compact_downloads(lines: DataFrame) -> DataFrame:
         F.max("downloaded_at").alias("last_seen"),
         F.count("*").alias("copies"),
     )
-    newest = newest_download_times(lines).toDF("file_name", "newest")
+    newest = materialize(newest_download_times(lines)).toDF("file_name", "newest")
     return join_lookup(history, newest, ["file_name"], "inner", ["line"]).select(
         "file_name",
         "line",
@@ -180,9 +174,10 @@ def compact_downloads(lines: DataFrame) -> DataFrame:
 def rival_records(lines: DataFrame) -> DataFrame:
     """The valid keys that have full records in several versions, and the measures that differ."""
     records = full_records(drop_invalid_keys(name_columns(parse_lines(lines))))
+    per_file = materialize(records.groupBy(*FIELDS, "file_name").count())
     # Conflicts are rare. Their keys are found first, so the costly comparison sees few records.
     contested = materialize(
-        records.select(*FIELDS)
+        per_file.select(*FIELDS)
         .distinct()
         .groupBy(*RECORD_KEY)
         .agg(F.count("*").alias("versions"))
@@ -193,11 +188,31 @@ def rival_records(lines: DataFrame) -> DataFrame:
         for name in MEASURES
     ]
     return (
-        join_lookup(records, contested, RECORD_KEY, "inner", ["downloaded_at", "line_no"])
+        join_lookup(per_file, contested, RECORD_KEY, "inner", MEASURES)
         .groupBy(*RECORD_KEY, "versions")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.count_distinct("file_name").alias("file_count"),
             F.concat_ws(",", *differing).alias("differing"),
         )
     )
+
+
+def _in_sequence(lines: DataFrame) -> DataFrame:
+    """The downloads, each with the time of its file's download before it as `previous_at`."""
+    downloaded_at = F.col("downloaded_at")
+    return materialize(
+        carry_forward(
+            lines.select(*DOWNLOAD_KEY).distinct(),
+            ["file_name"],
+            clock.second_number(downloaded_at),
+            {"previous_at": downloaded_at},
+            include_own=False,
+            block_size=_SECONDS_PER_DAY,
+        )
+    )
+
+
+def _successors(in_sequence: DataFrame) -> DataFrame:
+    followed = in_sequence.select("file_name", "previous_at", "downloaded_at")
+    return followed.toDF(*DOWNLOAD_KEY, "next_at")

@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups have a handful of short columns, so this many rows broadcast as some tens of megabytes.
-BROADCAST_ROWS = 500_000
+from stationqc.sources.scratch import materialize
+
+BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
+# A key with more rows than this is spread over the salts, and so are at most this many keys.
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def join_lookup(
@@ -19,11 +23,31 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup that grows with the network, such as one row per station.
 
-    The lookup is counted first. It is broadcast if it is small enough and salted otherwise.
+    The lookup is measured first, so `materialize` one that is costly to compute. It is broadcast if
+    it is small enough. Otherwise the rows' keys are counted, and only the hot ones are salted.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    if size_in_memory(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, spread_by)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(materialize(hot.select(*keys, F.lit(SALTS).alias("_salts"))))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = lookup.join(hot, list(keys), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def size_in_memory(rows: DataFrame) -> int:
+    """About how many bytes the rows take once they are decompressed and decoded."""
+    size = F.lit(8 * len(rows.columns) + 8)
+    for field in rows.schema:
+        kind, column = field.dataType.typeName(), rows[field.name]
+        if kind in ("string", "binary", "array", "map", "struct"):
+            content = column if kind in ("string", "binary") else F.to_json(column)
+            size += F.coalesce(F.octet_length(content), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def salted_join(

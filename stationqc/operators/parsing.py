@@ -18,6 +18,17 @@ from stationqc.operators.selection import filter_year
 from stationqc.schemas import FIELD_LABELS, FIELDS, LOGGER_FIELDS, column_names
 
 
+def split_into_lines(files: DataFrame) -> DataFrame:
+    """Replace the bytes in `content` by one row per `line`, with `line_no` counted from 1.
+
+    A line ends at CRLF, LF or CR, and one byte-order mark at the very start is dropped. Each byte
+    becomes one character, so a stray byte spoils its own field and cannot swallow a comma.
+    """
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    lines = files.select("*", F.posexplode(F.split(text, r"\r\n?|\n")).alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1).drop("content")
+
+
 def is_blank(line: str = "line") -> Column:
     """Whether the line is empty or all spaces."""
     return F.trim(line) == ""
@@ -54,15 +65,19 @@ def source_order(position: str = "line_no", last_file: str = LAST_FILE) -> Colum
     return F.struct(is_last, "file_name", "downloaded_at", position)
 
 
+def likely_of_years(lines: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    """Drop most lines of other years, by a lenient look at the second field, to save parsing them."""
+    if years is None:
+        return lines
+    second_field = F.substring_index(F.substring_index("line", ",", 2), ",", -1)
+    return lines.where(second_field.try_cast("double").isin(*years))
+
+
 def logger_records(
     lines: DataFrame, years: Sequence[int] | None = None, position: str = "line_no"
 ) -> DataFrame:
     """The records of the given years, or of all: 28 named fields and the source order `_ord`."""
-    if years is not None:
-        # A lenient look at the second field saves parsing most lines of other years.
-        second_field = F.substring_index(F.substring_index("line", ",", 2), ",", -1)
-        lines = lines.where(second_field.try_cast("double").isin(*years))
-    named = name_columns(parse_lines(lines))
+    named = name_columns(parse_lines(likely_of_years(lines, years)))
     records = named.select(*FIELDS, source_order(position).alias("_ord"))
     return records if years is None else filter_year(records, years)
 

@@ -61,6 +61,11 @@ def dedup_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(compared).agg(F.min("_ord").alias("_ord"))
 
 
+def count_copies(records: DataFrame) -> DataFrame:
+    """The distinct records, each with the source order of its first line and its number of `lines`."""
+    return records.groupBy(*FIELDS).agg(F.min("_ord").alias("_ord"), F.count("*").alias("lines"))
+
+
 def dedup_first_by_key(
     rows: DataFrame, keys: Sequence[str] = RECORD_KEY, order: Sequence[str] = ("_ord",)
 ) -> DataFrame:
@@ -107,24 +112,22 @@ def fill_missing(
 def settle_records(records: DataFrame) -> DataFrame:
     """The distinct rain records and the first hourly record of each valid on-the-hour key.
 
-    `_full` tells the two kinds apart, and on a rain record `_lost_lines` counts the full records
-    that were dropped for looking like it. The result equals that of `extract_minute_rain`,
+    `_full` tells the two kinds apart. The result equals that of `extract_minute_rain`,
     `exclude_minute_rain`, the key filters and `dedup_first_by_key`, from one pass without a join.
     """
     is_full = F.col("_full")
     # Among records with equal leading fields a rain record sorts first and displaces the rest.
     leader = F.min(F.struct("_full", "_ord", *_TRAILING_FIELDS))
-    lost_lines = F.when(~F.bool_and(is_full), F.count_if(is_full))
     leaders = (
         with_kind(records)
         .groupBy(*LEADING_FIELDS)
-        .agg(leader.alias("_leader"), lost_lines.alias("_lost_lines"))
-        .select(*LEADING_FIELDS, "_leader.*", "_lost_lines")
+        .agg(leader.alias("_leader"))
+        .select(*LEADING_FIELDS, "_leader.*")
         .where(~is_full | (has_valid_key() & is_on_the_hour(F.col("time"))))
         .withColumn("_rain_amount", F.when(~is_full, F.col(LEADING_FIELDS[-1])))
     )
     winners = dedup_first_by_key(leaders, [*RECORD_KEY, "_full", "_rain_amount"])
-    return winners.select(*FIELDS, "_ord", "_full", "_lost_lines")
+    return winners.select(*FIELDS, "_ord", "_full")
 
 
 def first_hourly_records(records: DataFrame, lossless: bool = False) -> DataFrame:

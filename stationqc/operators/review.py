@@ -2,7 +2,8 @@
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,24 +121,35 @@ def marked_readings(filtered: DataFrame, marks: DataFrame) -> DataFrame:
     return where_present(cells, "value")
 
 
+def with_marks(filtered: DataFrame, marks: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table of `sta`, `dt` and `variable`, add a column with bit n set for measure n."""
+    labelled = (
+        cells.select("sta", "dt", "variable", F.lit(name).alias("kind"))
+        for name, cells in marks.items()
+    )
+    date, bit = F.col("dt").cast("date"), single_bit(measure_number())
+    # Joining on the table's key too spreads the undated rows, which would all meet under null.
+    by_hour = (
+        reduce(DataFrame.union, labelled)
+        .groupBy(
+            "sta",
+            "dt",
+            F.year(date).alias("year"),
+            F.dayofyear(date).alias("day_of_year"),
+            F.hour("dt").alias("hour"),
+        )
+        .agg(*(F.bit_or(F.when(F.col("kind") == name, bit)).alias(name) for name in marks))
+    )
+    return filtered.join(by_hour, ["dt", *HOUR_KEY], "left").fillna(0, list(marks))
+
+
 def remove_marked(filtered: DataFrame, marks: DataFrame) -> DataFrame:
     """All hourly rows, with null in the cells that `marked_hours` covers."""
-    date = F.col("dt").cast("date")
-    # Joining on the table's key too spreads the undated rows, which would all meet under null.
-    by_hour = marks.groupBy(
-        "sta",
-        "dt",
-        F.year(date).alias("year"),
-        F.dayofyear(date).alias("day_of_year"),
-        F.hour("dt").alias("hour"),
-    ).agg(F.bit_or(single_bit(measure_number())).alias("marked"))
-    marked = F.coalesce("marked", F.lit(0))
     cleaned = {
-        name: F.when(marked.bitwiseAND(1 << number) == 0, F.col(name))
+        name: F.when(F.col("marked").bitwiseAND(1 << number) == 0, F.col(name))
         for number, name in enumerate(MEASURES, start=1)
     }
-    joined = filtered.join(by_hour, ["dt", *HOUR_KEY], "left")
-    return joined.withColumns(cleaned).select(filtered.columns)
+    return with_marks(filtered, {"marked": marks}).withColumns(cleaned).select(filtered.columns)
 
 
 def _marked_stretches(notes: DataFrame, measures: Sequence[str]) -> DataFrame:

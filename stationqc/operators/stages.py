@@ -1,21 +1,18 @@
 """The two processing stages, each as one call that returns all of its tables."""
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.config import VALID_RANGES, Ranges
-from stationqc.functions.numbers import total
 from stationqc.operators import logs
+from stationqc.operators.audit import reconcile_split
 from stationqc.operators.quality import filtered_sentinel_table, filtered_table
 from stationqc.operators.records import LEADING_FIELDS, calibrated_hours, settle_records
 from stationqc.schemas import RAIN_FIELDS
 from stationqc.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 class RawTables(NamedTuple):
     """What the first stage makes of logger records."""
@@ -24,6 +21,7 @@ class RawTables(NamedTuple):
     rain: DataFrame
     missing_log: DataFrame
     not_collected_log: DataFrame
+    split_check: DataFrame
 
 
 class CheckedTables(NamedTuple):
@@ -34,16 +32,16 @@ class CheckedTables(NamedTuple):
     error_log: DataFrame
 
 
-def process_raw(records: DataFrame, calibrations: DataFrame, field_names: DataFrame) -> RawTables:
-    """Split and clean parsed records in one pass, and log whether the split lost any."""
-    settled = materialize(settle_records(records).drop("_ord"))
-    _report_split(settled)
+def process_raw(distinct: DataFrame, calibrations: DataFrame, field_names: DataFrame) -> RawTables:
+    """Split and clean the records of `count_copies`, which are read twice and so best stored."""
+    settled = materialize(settle_records(distinct).drop("_ord"))
     hourly = calibrated_hours(settled.where("_full"), calibrations)
     return RawTables(
         hourly,
         settled.where(~F.col("_full")).select(*LEADING_FIELDS).toDF(*RAIN_FIELDS),
         logs.missing_value_log(hourly, field_names),
         logs.not_collected_log(hourly, field_names),
+        reconcile_split(distinct),
     )
 
 
@@ -54,14 +52,3 @@ def quality_control(hourly: DataFrame, ranges: Ranges = VALID_RANGES) -> Checked
         filtered_sentinel_table(hourly, ranges),
         logs.error_log(hourly, ranges),
     )
-
-
-def _report_split(settled: DataFrame) -> None:
-    lost_lines = settled.agg(total("_lost_lines")).first()[0]
-    if lost_lines:
-        log.warning(
-            "rain and hourly records do not add up to all records: %d full lines look like rain",
-            lost_lines,
-        )
-    else:
-        log.info("rain and hourly records add up to all records")

@@ -5,15 +5,16 @@ its first run starts that table as a copy of the input table.
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc import schemas
-from stationqc.config import PROCESSING_YEAR, SENSOR_OF_MEASURE
+from stationqc.config import PROCESSING_YEAR, REPORT_TIME, SENSOR_OF_MEASURE
 from stationqc.functions.clock import FIRST_YEAR, LAST_YEAR
 from stationqc.functions.literals import literal_table
-from stationqc.operators import calibration
+from stationqc.operators import calibration, history
 from stationqc.operators.downloads import newest_downloads
 from stationqc.operators.merging import new_rain_minutes, upsert_hours
 from stationqc.operators.parsing import logger_records
@@ -22,7 +23,7 @@ from stationqc.operators.records import hourly_table
 from stationqc.sources.folders import Folder
 from stationqc.sources.products import replace_partitions, write_table
 from stationqc.sources.scratch import output_root
-from stationqc.sources.tables import read_ranges, read_table
+from stationqc.sources.tables import DEFAULT_LOOKUPS, TABLES, read_ranges, read_table
 from stationqc.sources.versioned import VersionedTable
 
 
@@ -38,7 +39,8 @@ def refresh_year(
     """
     root = output_root(spark, output_dir)
     path = f"{root}/filtered_archive"
-    if not Folder(spark, path).holds("_SUCCESS"):
+    # The first copy appears by one rename, so an archive that is there is whole.
+    if not Folder(spark, root).holds("filtered_archive"):
         stored = read_table(spark, data_dir, "hourly_filtered")
         write_table(stored, root, "filtered_archive", ["year"])
     rebuilt = filtered_table(_newest_hours(spark, data_dir, years), read_ranges(spark, data_dir))
@@ -63,6 +65,32 @@ def lossless_backfill(
     return write_table(hourly, output_root(spark, output_dir), "hourly_lossless", ["year"])
 
 
+def hourly_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store when each station hour appeared, was revised or vanished as the downloads came in."""
+    tables = (read_table(spark, data_dir, name) for name in ("logger_lines", "calibrations"))
+    versions = history.hour_versions(*tables)
+    return write_table(versions, output_root(spark, output_dir), "hourly_versions", ["year"])
+
+
+def hourly_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    moment: datetime = REPORT_TIME - timedelta(days=1),
+) -> DataFrame:
+    """Reproduce the hourly table of a past moment from the stored version history alone.
+
+    If `output_dir` holds no such history yet, it is built first.
+    """
+    root = output_root(spark, output_dir)
+    if not Folder(spark, root).holds("hourly_versions"):
+        hourly_version_history(spark, data_dir, root)
+    versions = spark.read.schema(schemas.HOUR_VERSIONS).parquet(f"{root}/hourly_versions")
+    return history.hours_as_of(versions, moment)
+
+
 def hourly_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROCESSING_YEAR
 ) -> DataFrame:
@@ -126,6 +154,17 @@ def sentinel_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
     return calibration.damaged_sentinels(hourly, calibrations)
 
 
+def write_default_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a data folder the built-in calibrations, ranges and field names where it has none."""
+    folder = Folder(spark, data_dir)
+    absent = [name for name in DEFAULT_LOOKUPS if not folder.holds(f"{name}.parquet")]
+    for name in absent:
+        rows = literal_table(spark, DEFAULT_LOOKUPS[name], TABLES[name])
+        write_table(rows, data_dir, f"{name}.parquet")
+    outcomes = [(name, name in absent) for name in DEFAULT_LOOKUPS]
+    return literal_table(spark, outcomes, "table STRING, written BOOLEAN")
+
+
 def _by_year(spark: SparkSession, output_dir: str | None, name: str, schema: str) -> VersionedTable:
     """A table with one partition per real year, and one for all years from broken clocks."""
     real_year = F.when(F.col("year").between(FIRST_YEAR, LAST_YEAR), F.col("year"))

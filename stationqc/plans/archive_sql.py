@@ -41,6 +41,10 @@ FROM (
 ) LEFT JOIN calibrations USING (sta)
 """
 
+_NEWEST_A_DAY_AGO = """(FROM logger_lines WHERE downloaded_at <= '2021-02-04 06:00:00'
+    QUALIFY downloaded_at = max(downloaded_at) OVER (PARTITION BY file_name))"""
+HOURLY_AS_OF = f"FROM {sql.hourly_table(_NEWEST_A_DAY_AGO, of_years='true')}"
+
 HOURLY_UPSERT = f"""
 WITH batch AS MATERIALIZED {sql.hourly_table(sql.NEWEST_LINES)}
 SELECT *, 'kept' AS action FROM {sql.DISTINCT_HOURS} ANTI JOIN batch USING ({sql.KEY})

@@ -53,6 +53,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.profile_columns(hourly, read_ranges(spark, data_dir))
 
 
+def record_profile(spark: SparkSession, data_dir: str, year: int = PROCESSING_YEAR) -> DataFrame:
+    """Summarise every field of the parsed records and of minute rain, to see junk and bad clocks."""
+    return audit.profile_records(_records(spark, data_dir), [year])
+
+
 def station_pressure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare air pressure by station and year, to spot barometers that need tighter limits."""
     return audit.station_stats(read_table(spark, data_dir, "hourly_filtered"), "bar")

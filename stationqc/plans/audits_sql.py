@@ -82,6 +82,25 @@ SELECT stage, variable, count(sta) - count(value) AS null_count, count(value) AS
 FROM wanted LEFT JOIN staged USING (stage, variable) GROUP BY stage, variable
 """
 
+RECORD_PROFILE = f"""{_KINDS},
+staged AS (
+    SELECT stage, unnest(range(1, 29)) AS place,
+        unnest([{sql.listed(FIELDS, "{}::DOUBLE".format)}]) AS value
+    FROM (
+        SELECT 'all' AS stage, * FROM parsed
+        UNION ALL BY NAME SELECT 'year' AS stage, * FROM kinds WHERE year = 2021
+        UNION ALL BY NAME SELECT 'rain' AS stage, * FROM kinds WHERE year = 2021 AND is_rain
+        UNION ALL BY NAME SELECT 'hourly' AS stage, * FROM kinds WHERE year = 2021 AND is_hourly)),
+wanted AS (
+    SELECT stage, unnest(range(1, if(stage = 'rain', 6, 29))) AS place
+    FROM (VALUES ('all'), ('year'), ('rain'), ('hourly')) stages(stage))
+SELECT wanted.stage, 'X' || wanted.place AS field, count(staged.place) - count(value) AS null_count,
+    count(value) AS value_count, min(value) AS min_value, quantile_cont(value, 0.25) AS q1,
+    median(value) AS median_value, avg(value) AS mean_value, quantile_cont(value, 0.75) AS q3,
+    max(value) AS max_value
+FROM wanted LEFT JOIN staged USING (stage, place) GROUP BY wanted.stage, wanted.place
+"""
+
 STATION_PRESSURE_STATS = """
 SELECT sta, year, min(bar) AS bar_min, max(bar) AS bar_max, median(bar) AS bar_median,
     avg(bar) AS bar_mean

@@ -25,7 +25,7 @@ def archive_downloads(spark: SparkSession, data_dir: str, landing_dir: str) -> D
     lines = read_logger_lines(spark, landing_dir)
     if Folder(spark, data_dir).holds("logger_lines.parquet"):
         known = read_table(spark, data_dir, "logger_lines").select(*DOWNLOAD_KEY).distinct()
-        lines = join_lookup(lines, known, DOWNLOAD_KEY, "left_anti", ["line_no"])
+        lines = join_lookup(lines, materialize(known), DOWNLOAD_KEY, "left_anti", ["line_no"])
     new_lines = materialize(lines)
     new_lines.write.mode("append").parquet(f"{data_dir}/logger_lines.parquet")
     return new_lines.groupBy(*DOWNLOAD_KEY).agg(F.count("*").alias("line_count"))
@@ -64,14 +64,16 @@ def download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each file's distinct lines once, and fail unless that accounts for every line."""
+    """Store each file's distinct lines once, provided that they account for every line."""
     lines = read_table(spark, data_dir, "logger_lines")
+
+    def verify(history: DataFrame) -> None:
+        copies, line_count = history.agg(total("copies")).first()[0], lines.count()
+        if copies != line_count:
+            raise RuntimeError(f"the line history accounts for {copies} of {line_count} lines")
+
     root = output_root(spark, output_dir)
-    history = write_table(downloads.compact_downloads(lines), root, "line_history")
-    copies, line_count = history.agg(total("copies")).first()[0], lines.count()
-    if copies != line_count:
-        raise RuntimeError(f"the line history accounts for {copies} of {line_count} lines")
-    return history
+    return write_table(downloads.compact_downloads(lines), root, "line_history", verify=verify)
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

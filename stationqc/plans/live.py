@@ -3,6 +3,9 @@
 With `landing_dir`, a run takes up whatever has landed in `<landing_dir>/<input table>/` since the
 run before. Without it, the job is backfilled: the input table of the data folder is replayed in
 several arrivals, and the stream is stopped and resumed from its checkpoint between them.
+
+`period` (day, week, month or year) divides the dated tables of a new store. A batch rewrites only
+the periods that it has rows for.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,11 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.config import PROCESSING_YEAR, REPORT_TIME, WINDY_MPH
-from stationqc.sources.scratch import output_root
+from stationqc.sources.scratch import output_root, scratch_dir
 from stationqc.sources.tables import read_ranges, read_table
 from stationqc.streaming import downloads, hourly, rain
-from stationqc.streaming.replay import replay_tables
-from stationqc.streaming.runner import Store
+from stationqc.streaming.flat_folder import mirror_flat_folder
+from stationqc.streaming.replay import replay_files, replay_tables
+from stationqc.streaming.runner import DEFAULT_PERIOD, Store
 
 BACKFILL_ARRIVALS = 3
 
@@ -37,6 +41,25 @@ def stream_ingest(
     return _run(update, store, ["logger_lines"], data_dir, landing_dir)
 
 
+def stream_flat_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Keep a record table equal to a flat folder whose files each download overwrites.
+
+    The `.dat` files lie in `landing_dir` itself. A backfill lands those of `logger_files`.
+    """
+    store = _store(spark, output_dir, "flat_folder")
+    if landing_dir:
+        return mirror_flat_folder(store, landing_dir)
+    folder = scratch_dir(spark, "landing")
+    for _ in replay_files(read_table(spark, data_dir, "logger_files"), folder, BACKFILL_ARRIVALS):
+        table = mirror_flat_folder(store, folder)
+    return table
+
+
 def stream_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -60,9 +83,10 @@ def stream_latest_records(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    period: str = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Keep the newest version of every station hour that any download has held."""
-    store = _store(spark, output_dir, "latest_records")
+    store = _store(spark, output_dir, "latest_records", period)
     return _run(downloads.update_latest_records, store, ["logger_lines"], data_dir, landing_dir)
 
 
@@ -71,10 +95,11 @@ def stream_daily_totals(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    period: str = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Keep daily rain and temperature figures from hourly records that come late and repeatedly."""
     update = partial(hourly.update_daily_totals, ranges=read_ranges(spark, data_dir))
-    store = _store(spark, output_dir, "daily_totals")
+    store = _store(spark, output_dir, "daily_totals", period)
     return _run(update, store, ["hourly_raw"], data_dir, landing_dir)
 
 
@@ -83,6 +108,7 @@ def stream_range_monitor(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    period: str = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Keep a daily tally of out-of-range readings per site and measure."""
     update = partial(
@@ -90,7 +116,7 @@ def stream_range_monitor(
         stations=read_table(spark, data_dir, "stations"),
         ranges=read_ranges(spark, data_dir),
     )
-    store = _store(spark, output_dir, "range_monitor")
+    store = _store(spark, output_dir, "range_monitor", period)
     return _run(update, store, ["hourly_raw"], data_dir, landing_dir)
 
 
@@ -100,10 +126,11 @@ def stream_gust_alerts(
     output_dir: str | None = None,
     landing_dir: str | None = None,
     threshold_mph: float = WINDY_MPH,
+    period: str = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Raise one alert per station and day as soon as a strong gust arrives, and keep it current."""
     update = partial(hourly.update_gust_alerts, threshold_mph=threshold_mph)
-    store = _store(spark, output_dir, "gust_alerts")
+    store = _store(spark, output_dir, "gust_alerts", period)
     return _run(update, store, ["hourly_filtered"], data_dir, landing_dir)
 
 
@@ -127,10 +154,11 @@ def stream_rain_windows(
     output_dir: str | None = None,
     landing_dir: str | None = None,
     threshold_mm: float = rain.HEAVY_RAIN_MM,
+    period: str = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Detect heavy rain from arriving gauge minutes, over sliding one-hour windows."""
     update = partial(rain.update_heavy_rain, threshold_mm=threshold_mm)
-    store = _store(spark, output_dir, "rain_windows")
+    store = _store(spark, output_dir, "rain_windows", period)
     return _run(update, store, ["rain_raw"], data_dir, landing_dir)
 
 
@@ -139,15 +167,18 @@ def stream_rain_context(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    period: str = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Match arriving rain minutes with their hour's record, and mark rain logged in frost."""
     update = partial(rain.update_rain_context, ranges=read_ranges(spark, data_dir))
-    store = _store(spark, output_dir, "rain_context")
+    store = _store(spark, output_dir, "rain_context", period)
     return _run(update, store, ["rain_raw", "hourly_raw"], data_dir, landing_dir)
 
 
-def _store(spark: SparkSession, output_dir: str | None, name: str) -> Store:
-    return Store(spark, f"{output_root(spark, output_dir)}/live/{name}")
+def _store(
+    spark: SparkSession, output_dir: str | None, name: str, period: str = DEFAULT_PERIOD
+) -> Store:
+    return Store(spark, f"{output_root(spark, output_dir)}/live/{name}", period)
 
 
 def _run(

@@ -3,23 +3,26 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc.config import PROCESSING_YEAR, REPORT_DATE, REPORT_DAYS
 from stationqc.operators import daily
+from stationqc.operators.audit import audit_records
 from stationqc.operators.downloads import newest_downloads
-from stationqc.operators.parsing import logger_records
+from stationqc.operators.records import count_copies
+from stationqc.operators.selection import filter_stations
 from stationqc.plans.quality_stage import publish_filtered_products
-from stationqc.plans.raw_stage import publish_raw_products, restored_landing
+from stationqc.plans.raw_stage import publish_raw_products, restored_records
 from stationqc.plans.reports import publish_reports
 from stationqc.sources import products
 from stationqc.sources.journal import Journal
 from stationqc.sources.logger_files import read_logger_files
-from stationqc.sources.products import is_published, read_product
-from stationqc.sources.scratch import output_root
+from stationqc.sources.parallel import run_together
+from stationqc.sources.products import is_published, read_audit, read_product, write_audit
+from stationqc.sources.scratch import materialize, output_root, release
 from stationqc.sources.tables import read_ranges, read_table
 
 log = logging.getLogger(__name__)
@@ -37,7 +40,7 @@ def daily_run(
     landing_dir: str | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Publish the year's seven products and both reports from each file's newest download.
+    """Publish the year's seven products, audit and reports from each file's newest download.
 
     The files are those in `landing_dir`, or without it those in the line archive. `stations`
     limits the reports, not the products. A stage that fails stops the run, so no report is ever
@@ -46,21 +49,41 @@ def daily_run(
     """
     root = output_root(spark, output_dir)
 
-    def records() -> DataFrame:
-        folder = landing_dir or restored_landing(_newest_lines(spark, data_dir))
-        return read_logger_files(spark, folder, [year], newest_only=bool(landing_dir))
-
+    @cache
     def checked() -> DataFrame:
-        return _report_input(spark, root, year, report_date)
+        return materialize(filter_stations(_report_input(spark, root, year, report_date), stations))
 
     stages = {
-        **_product_stages(spark, records, data_dir, root, year),
+        **_product_stages(spark, data_dir, landing_dir, root, year),
         "reports": lambda: publish_reports(checked(), root, report_date, stations),
     }
     run_stages(_journal(spark, root, year, report_date), stages, resume)
     return daily.wind_report(checked(), report_date, stations)
 
 
+def daily_run_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = PROCESSING_YEAR,
+    report_date: date = REPORT_DATE,
+    landing_dir: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Run the morning job up to its products, and return the audit that it stores beside them.
+
+    The audit counts the records after each cleaning stage, the duplicates removed, the split into
+    rain and hourly records, the records by year, station and time, and the cells in the error log.
+    A split that does not add up is recorded and stops nothing. With `resume`, the audit of a run
+    that is already finished is only read.
+    """
+    root = output_root(spark, output_dir)
+    stages = _product_stages(spark, data_dir, landing_dir, root, year)
+    run_stages(_journal(spark, root, year, report_date), stages, resume)
+    records = read_audit(spark, root, products.RECORD_COUNTS, year)
+    return records.unionByName(read_audit(spark, root, products.FLAG_COUNTS, year))
+
+
 def daily_run_resume(
     spark: SparkSession,
     data_dir: str,
@@ -75,9 +98,7 @@ def daily_run_resume(
     """
     root = output_root(spark, output_dir)
     journal = _journal(spark, root, year, report_date)
-    stages = _product_stages(
-        spark, lambda: logger_records(_newest_lines(spark, data_dir), [year]), data_dir, root, year
-    )
+    stages = _product_stages(spark, data_dir, None, root, year)
     if journal.latest() is None:
         run_stages(journal, stages, resume=False, stop_after="raw")
     run_stages(journal, stages, resume=True)
@@ -113,12 +134,28 @@ def product_inventory(spark: SparkSession, root: str, year: int) -> DataFrame:
 
 
 def _product_stages(
-    spark: SparkSession, records: Callable[[], DataFrame], data_dir: str, root: str, year: int
+    spark: SparkSession, data_dir: str, landing_dir: str | None, root: str, year: int
 ) -> Stages:
     ranges = read_ranges(spark, data_dir)
+
+    def raw() -> None:
+        if landing_dir:
+            records = read_logger_files(spark, landing_dir, newest_only=True)
+        else:
+            lines = read_table(spark, data_dir, "logger_lines")
+            records = restored_records(newest_downloads(lines))
+        distinct = materialize(count_copies(records))
+        counts = audit_records(distinct, [year])
+        run_together(
+            spark,
+            lambda: publish_raw_products(distinct, data_dir, root, year),
+            lambda: write_audit(counts, root, products.RECORD_COUNTS, year),
+        )
+        release(distinct)
+
     return {
-        "raw": lambda: publish_raw_products(records(), data_dir, root, year),
-        "quality": lambda: publish_filtered_products(spark, ranges, root, year),
+        "raw": raw,
+        "quality": lambda: publish_filtered_products(spark, ranges, root, year, audited=True),
     }
 
 
@@ -130,9 +167,5 @@ def _report_input(spark: SparkSession, root: str, year: int, report_date: date)
     return reduce(DataFrame.unionByName, tables)
 
 
-def _newest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_downloads(read_table(spark, data_dir, "logger_lines"))
-
-
 def _journal(spark: SparkSession, root: str, year: int, report_date: date) -> Journal:
     return Journal(spark, f"{root}/_runs/{year}/{report_date}")

@@ -1,5 +1,6 @@
 """The results of `morning` as DuckDB SQL."""
 
+from stationqc.plans import audits_sql, quality_stage_sql
 from stationqc.plans import shared_sql as sql
 
 DAILY_RUN = sql.wind_report(sql.filtered_table(sql.hourly_table(sql.NEWEST_LINES)))
@@ -18,3 +19,27 @@ SELECT product, sta, count(*) AS row_count FROM (
         WHERE year = 2021 AND {sql.IS_RAIN})
 ) GROUP BY ALL
 """
+
+# The audit jobs' own statements, applied to the newest downloads and the hourly table they give.
+DAILY_RUN_AUDIT = f"""
+WITH newest AS MATERIALIZED {sql.NEWEST_LINES}
+FROM (
+    WITH logger_lines AS (FROM newest),
+    hourly_raw AS MATERIALIZED {sql.hourly_table("newest")},
+    stations AS MATERIALIZED ({audits_sql.COUNTS_BY_STATION})
+    SELECT 'stage' AS section, stage AS item, row_count FROM ({audits_sql.STAGE_ROW_COUNTS})
+    UNION ALL SELECT 'duplicates', 'duplicates_removed', duplicates_removed
+        FROM ({audits_sql.DUPLICATE_AUDIT})
+    UNION ALL SELECT 'split', unnest(['total_rows', 'rain_rows', 'hourly_rows', 'lost_rows']),
+        unnest([total_rows, rain_rows, hourly_rows, lost_rows])
+        FROM ({audits_sql.SPLIT_RECONCILIATION})
+    UNION ALL SELECT 'flags', unnest(['out_of_range', 'missing', 'not_collected']),
+        unnest([count(*) FILTER (value NOT IN (-999, -888)), count(*) FILTER (value = -999),
+            count(*) FILTER (value = -888)])
+        FROM ({quality_stage_sql.ERROR_LOG})
+    UNION ALL SELECT 'year', coalesce(year::VARCHAR, 'NA'), records
+        FROM ({audits_sql.COUNTS_BY_YEAR})
+    UNION ALL SELECT 'station', coalesce(sta::VARCHAR, 'NA'), records FROM stations
+    UNION ALL SELECT 'station_hourly', coalesce(sta::VARCHAR, 'NA'), hourly_records FROM stations
+    UNION ALL SELECT 'time', time::VARCHAR, rows_before FROM ({audits_sql.COUNTS_BY_TIME}))
+"""

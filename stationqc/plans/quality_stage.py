@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.config import PROCESSING_YEAR, Ranges
 from stationqc.operators import logs
+from stationqc.operators.audit import audit_flags
 from stationqc.operators.quality import filtered_sentinel_table, quality_flags
 from stationqc.operators.selection import filter_year
 from stationqc.operators.stages import quality_control
 from stationqc.schemas import HOUR_IDS
 from stationqc.sources import products
 from stationqc.sources.parallel import run_together
-from stationqc.sources.products import read_product, write_product
-from stationqc.sources.scratch import output_root
+from stationqc.sources.products import read_product, write_audit, write_product
+from stationqc.sources.scratch import materialize, output_root, release
 from stationqc.sources.tables import read_ranges, read_table
 
 
@@ -65,15 +66,27 @@ def long_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.cells_with_ranges(filtered, HOUR_IDS, read_ranges(spark, data_dir))
 
 
-def publish_filtered_products(spark: SparkSession, ranges: Ranges, root: str, year: int) -> None:
-    """Write both checked forms of the hourly product under `root`, which has one row per hour."""
-    hourly = read_product(spark, root, products.HOURLY, year)
-    with_nulls, with_sentinels, _ = quality_control(hourly, ranges)
+def publish_filtered_products(
+    spark: SparkSession, ranges: Ranges, root: str, year: int, audited: bool = False
+) -> None:
+    """Write both checked forms of the hourly product under `root`, which is parsed once for all.
+
+    An `audited` run also stores the error log and its counts.
+    """
+    hourly = materialize(read_product(spark, root, products.HOURLY, year))
+    with_nulls, with_sentinels, errors = quality_control(hourly, ranges)
+
+    def audit() -> None:
+        stored = write_audit(errors, root, products.ERROR_LOG, year)
+        write_audit(audit_flags(stored), root, products.FLAG_COUNTS, year)
+
     run_together(
         spark,
         lambda: write_product(with_nulls, root, products.FILTERED, year),
         lambda: write_product(with_sentinels, root, products.FILTERED_WITH_SENTINELS, year),
+        *([audit] if audited else []),
     )
+    release(hourly)
 
 
 def _stored_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:

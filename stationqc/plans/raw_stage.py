@@ -1,20 +1,26 @@
 """The first stage: from logger files to the hourly table, minute rain and the sentinel logs."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationqc.config import PROCESSING_YEAR
-from stationqc.operators.logs import missing_value_log, not_collected_log
-from stationqc.operators.parsing import logger_records
-from stationqc.operators.records import extract_minute_rain
+from stationqc.config import MISSING, PROCESSING_YEAR
+from stationqc.operators.logs import sentinel_log
+from stationqc.operators.parsing import likely_of_years, logger_records
+from stationqc.operators.records import count_copies, extract_minute_rain
 from stationqc.operators.selection import filter_year
 from stationqc.operators.stages import process_raw
 from stationqc.sources import products
-from stationqc.sources.logger_files import read_logger_files, restore_downloads
+from stationqc.sources.logger_files import read_bundle, read_logger_files, write_bundle
 from stationqc.sources.parallel import run_together
-from stationqc.sources.products import read_product, write_headerless, write_product
-from stationqc.sources.scratch import output_root, scratch_dir
+from stationqc.sources.products import read_product, write_audit, write_headerless, write_product
+from stationqc.sources.scratch import materialize, output_root, release, scratch_dir
 from stationqc.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def hourly_raw_build(
     spark: SparkSession,
@@ -26,12 +32,17 @@ def hourly_raw_build(
     """Turn logger files into the year's calibrated hourly table, and publish its by-products.
 
     Every download in `landing_dir` is used, or without it every download in the line archive.
-    Where records compete for an hour, the first in source order wins. The log tells whether the
-    rain and hourly records add up to all records. A rerun replaces the year.
+    Where records compete for an hour, the first in source order wins. The log and the audit table
+    `split_check` tell whether rain and hourly records add up to all. A rerun replaces the year.
     """
     root = output_root(spark, output_dir)
-    landing_dir = landing_dir or restored_landing(read_table(spark, data_dir, "logger_lines"))
-    publish_raw_products(read_logger_files(spark, landing_dir, [year]), data_dir, root, year)
+    if landing_dir:
+        records = read_logger_files(spark, landing_dir, [year])
+    else:
+        records = restored_records(read_table(spark, data_dir, "logger_lines"), [year])
+    distinct = materialize(count_copies(records))
+    publish_raw_products(distinct, data_dir, root, year)
+    release(distinct)
     return read_product(spark, root, products.HOURLY, year)
 
 
@@ -52,13 +63,14 @@ def sentinel_logs(
     root = output_root(spark, output_dir)
     hourly = filter_year(read_table(spark, data_dir, "hourly_raw"), [year])
     names = read_table(spark, data_dir, "field_names")
-    missing = missing_value_log(hourly, names).distinct()
-    not_collected = not_collected_log(hourly, names).distinct()
+    cells = materialize(sentinel_log(hourly, names).distinct())
+    is_missing = F.col("value") == MISSING
     run_together(
         spark,
-        lambda: write_product(missing, root, products.MISSING_LOG, year),
-        lambda: write_product(not_collected, root, products.NOT_COLLECTED_LOG, year),
+        lambda: write_product(cells.where(is_missing), root, products.MISSING_LOG, year),
+        lambda: write_product(cells.where(~is_missing), root, products.NOT_COLLECTED_LOG, year),
     )
+    release(cells)
     return read_product(spark, root, products.MISSING_LOG, year).unionByName(
         read_product(spark, root, products.NOT_COLLECTED_LOG, year)
     )
@@ -74,18 +86,19 @@ def headerless_export(
     return read_product(spark, root, products.HEADERLESS, year)
 
 
-def restored_landing(lines: DataFrame) -> str:
-    """A scratch landing folder with archived downloads, for runs whose files are long gone."""
-    landing_dir = f"{scratch_dir(lines.sparkSession, 'restored')}/landing"
-    restore_downloads(lines, landing_dir)
-    return landing_dir
+def restored_records(lines: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """Restore archived downloads to files in scratch space, and read the years' records from them."""
+    spark = lines.sparkSession
+    bundle = f"{scratch_dir(spark, 'restored')}/bundle"
+    write_bundle(likely_of_years(lines, years), bundle)
+    return logger_records(read_bundle(spark, bundle), years)
 
 
-def publish_raw_products(records: DataFrame, data_dir: str, root: str, year: int) -> None:
-    """Write the five products of one year's logger records, parsing the files only once."""
-    spark = records.sparkSession
-    calibrations = read_table(spark, data_dir, "calibrations")
-    tables = process_raw(records, calibrations, read_table(spark, data_dir, "field_names"))
+def publish_raw_products(distinct: DataFrame, data_dir: str, root: str, year: int) -> None:
+    """Write a year's five products and its split check, from the records of `count_copies`."""
+    spark = distinct.sparkSession
+    lookups = (read_table(spark, data_dir, name) for name in ("calibrations", "field_names"))
+    tables = process_raw(filter_year(distinct, [year]), *lookups)
     run_together(
         spark,
         lambda: write_product(tables.hourly, root, products.HOURLY, year),
@@ -93,4 +106,14 @@ def publish_raw_products(records: DataFrame, data_dir: str, root: str, year: int
         lambda: write_product(tables.rain, root, products.RAIN, year),
         lambda: write_product(tables.missing_log, root, products.MISSING_LOG, year),
         lambda: write_product(tables.not_collected_log, root, products.NOT_COLLECTED_LOG, year),
+        lambda: _report_split(write_audit(tables.split_check, root, products.SPLIT_CHECK, year)),
     )
+
+
+def _report_split(check: DataFrame) -> None:
+    *counts, rows_equal = check.first()
+    figures = "of %d distinct records, %d are rain, %d are hourly and %d only look like rain"
+    if rows_equal == "Yes":
+        log.info(f"rain and hourly records add up: {figures}", *counts)
+    else:
+        log.warning(f"rain and hourly records do not add up: {figures}", *counts)

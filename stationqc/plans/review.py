@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.config import ODD_BAROMETER_STATIONS
-from stationqc.operators import review
+from stationqc.operators import review, screening
+from stationqc.sources.parallel import run_together
 from stationqc.sources.products import write_table
-from stationqc.sources.scratch import materialize, output_root
+from stationqc.sources.scratch import materialize, output_root, release
 from stationqc.sources.tables import read_ranges, read_table
 
+_SCREENING_INPUTS = ("hourly_filtered", "review_notes", "stations")
+
 
 def station_series(
     spark: SparkSession,
@@ -46,3 +49,23 @@ def apply_review_notes(
     cleaned = review.remove_marked(filtered, marks)
     write_table(cleaned, output_root(spark, output_dir), "hourly_reviewed", ["year"])
     return review.marked_readings(filtered, marks)
+
+
+def screened_hourly_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the checked table without all that notes and the plausibility checks reject.
+
+    The checks are those of `consistency_checks`, `peer_check`, `spike_check` and `stuck_sensors`.
+    `rejected` names each row's removals, and the table `screening_log` keeps the removed values.
+    """
+    root = output_root(spark, output_dir)
+    tables = (read_table(spark, data_dir, name) for name in _SCREENING_INPUTS)
+    judged = materialize(screening.judge_readings(*tables))
+    screened, _ = run_together(
+        spark,
+        lambda: write_table(screening.screened_table(judged), root, "hourly_screened", ["year"]),
+        lambda: write_table(screening.removed_readings(judged), root, "screening_log", ["year"]),
+    )
+    release(judged)
+    return screened

@@ -1,6 +1,8 @@
 """The results of `review` as DuckDB SQL."""
 
+from stationqc.plans import sensors_sql
 from stationqc.plans import shared_sql as sql
+from stationqc.schemas import MEASURES
 
 STATION_SERIES = f"""
 SELECT sta, dt, row_number() OVER (PARTITION BY sta ORDER BY dt) AS position, bar AS value
@@ -22,3 +24,26 @@ FROM {sql.cells(sql.DATED_ROWS, "sta, dt")} c JOIN review_notes n
     AND from_dt <= dt AND (to_dt IS NULL OR dt <= to_dt)
 WHERE value IS NOT NULL AND regexp_full_match(n.variable, '[ -~]*') GROUP BY ALL
 """
+
+_HOUR = "sta, year, day_of_year, hour"
+_SCREENED = "if(list_contains(removed, '{0}'), NULL, {0}) AS {0}"
+
+SCREENED_HOURLY_BUILD = f"""
+WITH by_time AS (
+    SELECT sta, dt, variable, 'note' AS reason FROM ({APPLY_REVIEW_NOTES})
+    UNION ALL SELECT sta, dt, 'airt', 'peer' FROM ({sensors_sql.PEER_CHECK})
+    UNION ALL SELECT sta, dt, variable, 'spike' FROM ({sensors_sql.SPIKE_CHECK})
+    UNION ALL
+    SELECT sta, unnest(generate_series(start_dt, end_dt, INTERVAL 1 HOUR)), variable, 'stuck'
+    FROM ({sensors_sql.STUCK_SENSORS})),
+rejections AS (
+    SELECT {_HOUR}, list(variable) AS removed, string_agg(variable || ':' || reason, ','
+        ORDER BY list_position([{sql.listed(MEASURES, repr)}], variable), reason) AS rejected
+    FROM (
+        SELECT {_HOUR}, variable, reason FROM by_time JOIN hourly_filtered USING (sta, dt)
+        UNION SELECT {_HOUR}, unnest([low_variable, high_variable]), 'order'
+        FROM ({sensors_sql.CONSISTENCY_CHECKS}))
+    GROUP BY {_HOUR})
+SELECT {sql.IDS}, {sql.listed(MEASURES, _SCREENED.format)}, coalesce(rejected, '') AS rejected
+FROM hourly_filtered LEFT JOIN rejections USING ({_HOUR})
+"""

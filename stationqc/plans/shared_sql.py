@@ -87,15 +87,15 @@ def is_hourly(table: str) -> str:
     return f"NOT EXISTS (FROM (FROM {table} WHERE {IS_RAIN}) m WHERE {same})"
 
 
-def hourly_table(lines: str) -> str:
-    """The calibrated hourly table of 2021 that the lines give."""
+def hourly_table(lines: str, of_years: str = "year = 2021") -> str:
+    """The calibrated hourly table that the lines give."""
 
     def measure(name: str) -> str:
         divisor = SENSOR_OF_MEASURE.get(name, "NULL")
         return f"coalesce({name}, -999) / coalesce({divisor}, 1) AS {name}"
 
     return f"""(
-    WITH parsed AS MATERIALIZED (FROM {records(lines)} WHERE year = 2021)
+    WITH parsed AS MATERIALIZED (FROM {records(lines)} WHERE {of_years})
     SELECT {KEY}, {listed(MEASURES, measure)}
     FROM (
         FROM parsed r WHERE {is_hourly("parsed")} AND {VALID_KEY} AND {ON_THE_HOUR}

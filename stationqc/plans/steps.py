@@ -14,9 +14,10 @@ from stationqc.config import ODD_BAROMETER_STATIONS, PROCESSING_YEAR, REPORT_DAT
 from stationqc.functions.readings import missing_if_out_of_range
 from stationqc.operators import calibration, daily, logs, parsing, quality, records, reshape, wind
 from stationqc.operators import selection as select
-from stationqc.plans.raw_stage import restored_landing
+from stationqc.plans.raw_stage import restored_records
 from stationqc.schemas import FIELD_LABELS, FIELDS, LINE_KEY, MEASURES
 from stationqc.sources import logger_files
+from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_ranges, read_table
 
 _SHORT_WIDTH = len(FIELDS) - 1
@@ -26,39 +27,40 @@ def read_logger_files(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
     """Show the records in the files of `landing_dir`, or without it of the archived downloads."""
-    landing_dir = landing_dir or restored_landing(read_table(spark, data_dir, "logger_lines"))
-    found = logger_files.read_logger_files(spark, landing_dir)
-    return found.select("_ord.file_name", "_ord.downloaded_at", *FIELDS)
+    if landing_dir:
+        found = parsing.logger_records(logger_files.read_logger_lines(spark, landing_dir))
+    else:
+        found = restored_records(read_table(spark, data_dir, "logger_lines"))
+    return _with_origin(found)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the lines that reach the last field as 28 numbers, unreadable ones null."""
-    lines = read_table(spark, data_dir, "logger_lines")
-    return _numeric_fields(lines.where(parsing.field_count() > _SHORT_WIDTH), len(FIELDS))
+    """Show every line that is not blank as 28 numbers, unreadable and absent ones null."""
+    return _numeric_fields(read_table(spark, data_dir, "logger_lines"), len(FIELDS))
 
 
 def pad_short_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the lines that lack the last field as 28 numbers, absent ones null."""
+    """Show every record as 28 numbers, and which were `padded` for lack of the last field."""
     lines = read_table(spark, data_dir, "logger_lines")
-    short = _numeric_fields(lines.where(parsing.field_count() <= _SHORT_WIDTH), _SHORT_WIDTH)
-    return parsing.pad_short_layout(short)
+    marked = lines.withColumn("padded", parsing.field_count() <= _SHORT_WIDTH)
+    short = parsing.pad_short_layout(_numeric_fields(marked.where("padded"), _SHORT_WIDTH))
+    return parsing.union_stations([_numeric_fields(marked.where("not padded"), len(FIELDS)), short])
 
 
 def union_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lines of both layouts in one table."""
-    layouts = [coerce_numeric(spark, data_dir), pad_short_layout(spark, data_dir)]
-    return parsing.union_stations(layouts)
+    return pad_short_layout(spark, data_dir).drop("padded")
 
 
 def name_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every record with its origin, a whole-numbered key and named measures."""
-    parsed = parsing.parse_lines(read_table(spark, data_dir, "logger_lines"))
-    return parsing.name_columns(parsed).drop("line")
+    return _named(read_table(spark, data_dir, "logger_lines"))
 
 
 def filter_year(spark: SparkSession, data_dir: str, year: int = PROCESSING_YEAR) -> DataFrame:
     """Show the records of the year."""
-    return select.filter_year(name_columns(spark, data_dir), [year])
+    lines = parsing.likely_of_years(read_table(spark, data_dir, "logger_lines"), [year])
+    return select.filter_year(_named(lines), [year])
 
 
 def dedup_rows(spark: SparkSession, data_dir: str, year: int = PROCESSING_YEAR) -> DataFrame:
@@ -70,8 +72,8 @@ def exclude_minute_rain(
     spark: SparkSession, data_dir: str, year: int = PROCESSING_YEAR
 ) -> DataFrame:
     """Show the distinct records that are neither minute rain nor look like it."""
-    rain = records.extract_minute_rain(filter_year(spark, data_dir, year))
-    return records.exclude_minute_rain(dedup_rows(spark, data_dir, year), rain)
+    distinct = materialize(dedup_rows(spark, data_dir, year))
+    return records.exclude_minute_rain(distinct, records.extract_minute_rain(distinct))
 
 
 def fill_missing(spark: SparkSession, data_dir: str, year: int = PROCESSING_YEAR) -> DataFrame:
@@ -147,24 +149,26 @@ def to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the cells that range checks apply to, with their bounds."""
-    checked, _ = _split_cells(spark, data_dir)
-    return checked
+    """Show all cells, and which are `checked` against their bounds and which are set aside."""
+    checked, unchecked = _split_cells(spark, data_dir)
+    return checked.withColumn("checked", F.lit(True)).unionByName(
+        unchecked.withColumn("checked", F.lit(False)), allowMissingColumns=True
+    )
 
 
 def flag_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the checked cells that lie outside their bounds."""
-    return logs.flag_out_of_range(split_unchecked(spark, data_dir))
+    return logs.flag_out_of_range(_split_cells(spark, data_dir)[0])
 
 
 def flag_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the checked cells that were logged as missing."""
-    return logs.flag_missing(split_unchecked(spark, data_dir))
+    return logs.flag_missing(_split_cells(spark, data_dir)[0])
 
 
 def flag_not_collected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the checked cells that were logged as not collected."""
-    return logs.flag_not_collected(split_unchecked(spark, data_dir))
+    return logs.flag_not_collected(_split_cells(spark, data_dir)[0])
 
 
 def rejoin_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +220,14 @@ def daily_vector_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_vector_wind(read_table(spark, data_dir, "hourly_filtered"))
 
 
+def _named(lines: DataFrame) -> DataFrame:
+    return parsing.name_columns(parsing.parse_lines(lines)).drop("line")
+
+
+def _with_origin(ordered: DataFrame) -> DataFrame:
+    return ordered.select(*(f"_ord.{name}" for name in LINE_KEY), *FIELDS)
+
+
 def _numeric_fields(lines: DataFrame, width: int) -> DataFrame:
     labels = list(FIELD_LABELS.values())[:width]
     return parsing.coerce_numeric(parsing.split_fields(lines, width), labels)
@@ -223,7 +235,7 @@ def _numeric_fields(lines: DataFrame, width: int) -> DataFrame:
 
 def _in_source_order(traced: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     ordered = traced.select(*FIELDS, parsing.source_order().alias("_ord"))
-    return step(ordered).select(*(f"_ord.{name}" for name in LINE_KEY), *FIELDS)
+    return _with_origin(step(ordered))
 
 
 def _split_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -25,17 +25,17 @@ def _flagged(condition: str, out_of_range: int, missing: int, not_collected: int
     return f"""
     SELECT {sql.IDS}, variable, value, {out_of_range} AS out_of_range_flag,
         {missing} AS missing_flag, {not_collected} AS not_collected_flag
-    FROM ({SPLIT_UNCHECKED}) WHERE {condition}"""
+    FROM ({SPLIT_UNCHECKED}) WHERE checked AND {condition}"""
 
 
-READ_LOGGER_FILES = f"SELECT * EXCLUDE (line_no, line) FROM {sql.records()}"
-UNION_STATIONS = f"""
-SELECT {_ORIGIN}, {_NUMBERS}
+READ_LOGGER_FILES = f"SELECT * EXCLUDE (line) FROM {sql.records()}"
+PAD_SHORT_LAYOUT = f"""
+SELECT {_ORIGIN}, len(f) < 28 AS padded, {_NUMBERS}
 FROM (SELECT *, string_split(line, ',') AS f FROM logger_lines) WHERE trim(line, ' ') <> ''
 """
-COERCE_NUMERIC = f"{UNION_STATIONS} AND len(f) >= 28"
-PAD_SHORT_LAYOUT = f"{UNION_STATIONS} AND len(f) < 28"
-NAME_COLUMNS = f"SELECT * EXCLUDE (line) FROM {sql.records()}"
+UNION_STATIONS = f"SELECT * EXCLUDE (padded) FROM ({PAD_SHORT_LAYOUT})"
+COERCE_NUMERIC = UNION_STATIONS
+NAME_COLUMNS = READ_LOGGER_FILES
 FILTER_YEAR = f"{NAME_COLUMNS} WHERE year = 2021"
 DEDUP_ROWS = _first(FILTER_YEAR, sql.listed(FIELDS))
 EXCLUDE_MINUTE_RAIN = f"""
@@ -60,7 +60,9 @@ DERIVE_CALENDAR = f"SELECT {sql.IDS}, {sql.listed(MEASURES)} FROM {sql.dated(sql
 RESET_OUT_OF_RANGE = f"SELECT {sql.IDS}, {sql.listed(MEASURES, _reset)} FROM ({DERIVE_CALENDAR})"
 SENTINELS_TO_NULL = f"FROM {sql.filtered_table(sql.DISTINCT_HOURS)}"
 TO_LONG = f"FROM {sql.cells(sql.dated(sql.DISTINCT_HOURS), sql.IDS)}"
-SPLIT_UNCHECKED = f"{TO_LONG} JOIN variable_ranges USING (variable)"
+SPLIT_UNCHECKED = f"""
+SELECT *, oor_min IS NOT NULL AS checked {TO_LONG} LEFT JOIN variable_ranges USING (variable)
+"""
 FLAG_OUT_OF_RANGE = _flagged(sql.IS_FAULTY, 1, 1, 0)
 FLAG_MISSING = _flagged("value = -999", 0, 1, 0)
 FLAG_NOT_COLLECTED = _flagged("value = -888", 0, 0, 1)

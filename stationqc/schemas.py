@@ -54,15 +54,25 @@ HOUR_ID_COLUMNS = (
 )
 
 LOGGER_LINES = f"{LINE_KEY_COLUMNS}, line STRING"
+LOGGER_FILES = "file_name STRING, downloaded_at TIMESTAMP_NTZ, content BINARY"
 LOGGER_FIELDS = f"{LABELLED_KEY_COLUMNS}, {LABELLED_MEASURE_COLUMNS}"
 PARSED_LINES = f"{LINE_KEY_COLUMNS}, {LOGGER_FIELDS}"
 HOURLY_RAW = f"{RECORD_KEY_COLUMNS}, {MEASURE_COLUMNS}"
+HOUR_VERSIONS = f"{HOURLY_RAW}, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, ended_by STRING"
 HOURLY_EXPORT = ", ".join(
     [RECORD_KEY_COLUMNS, *(f"{name} DOUBLE" for name in MEASURES if name not in LOGGER_MEASURES)]
 )
 RAIN_RAW = f"{RECORD_KEY_COLUMNS}, ppt DOUBLE"
 SENTINEL_LOG = f"{LABELLED_KEY_COLUMNS}, variable STRING, value DOUBLE, variable_name STRING"
 HOURLY_FILTERED = f"{HOUR_ID_COLUMNS}, {MEASURE_COLUMNS}"
+ERROR_LOG = (
+    f"{HOUR_ID_COLUMNS}, variable STRING, value DOUBLE, "
+    "out_of_range_flag INT, missing_flag INT, not_collected_flag INT"
+)
+SPLIT_CHECK = (
+    "total_rows BIGINT, rain_rows BIGINT, hourly_rows BIGINT, lost_rows BIGINT, rows_equal STRING"
+)
+AUDIT_COUNTS = "section STRING, item STRING, row_count BIGINT"
 
 STATIONS = "sta BIGINT, site_id BIGINT, file_name STRING"
 CALIBRATIONS = "sta BIGINT, solar DOUBLE, rain DOUBLE"

@@ -34,8 +34,11 @@ class Folder:
         return f"{self.path}/{name}"
 
     def discard(self, name: str) -> None:
-        """Remove a subfolder if this process made it with `create_unique`; leave any other."""
-        if f"{self.path}/{name}" in _MADE_HERE:
+        """Remove a folder that this process made with `create_unique`, or one inside such a folder.
+
+        Any other is left alone.
+        """
+        if f"{self.path}/{name.partition('/')[0]}" in _MADE_HERE and ".." not in name.split("/"):
             self._fs.cancelDeleteOnExit(self._child(name))
             self._fs.delete(self._child(name), True)
             _MADE_HERE.discard(f"{self.path}/{name}")

@@ -1,5 +1,6 @@
 """A lasting record of a job's progress, as numbered JSON files in a folder."""
 
+import bisect
 import json
 
 from pyspark.sql import SparkSession
@@ -8,18 +9,36 @@ from stationqc.sources.folders import Folder
 
 
 class Journal:
-    """Entries are only ever added, each in one step; the newest one is the current state."""
+    """Entries are only ever added, each in one step; the newest one is the current state.
+
+    They are numbered without gaps, so the newest is found by bisection and nothing is listed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._known = 0
 
     def latest(self) -> dict | None:
         """The newest entry, or None if there is none yet."""
-        name = self._folder.last_name("*.json")
-        return json.loads(self._folder.read_text(name)) if name else None
+        length = self._length()
+        return json.loads(self._folder.read_text(_name(length))) if length else None
 
     def add(self, entry: dict) -> None:
         """Make this entry the newest."""
-        name = self._folder.last_name("*.json")
-        number = int(name.removesuffix(".json")) + 1 if name else 1
-        self._folder.add_text(f"{number:012d}.json", json.dumps(entry, indent=1, sort_keys=True))
+        text = json.dumps(entry, indent=1, sort_keys=True)
+        self._folder.add_text(_name(self._length() + 1), text)
+
+    def _length(self) -> int:
+        def is_free(number: int) -> bool:
+            return not self._folder.holds(_name(number))
+
+        step = 1
+        while not is_free(self._known + step):
+            self._known, step = self._known + step, 2 * step
+        unsure = range(self._known + 1, self._known + step)
+        self._known += bisect.bisect_left(unsure, True, key=is_free)
+        return self._known
+
+
+def _name(number: int) -> str:
+    return f"{number:012d}.json"

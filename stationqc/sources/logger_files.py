@@ -1,29 +1,34 @@
 """Datalogger files: headerless comma-separated text whose lines have 28, 27 or 5 fields.
 
-A landing folder has one of three layouts:
+A landing folder has one of two layouts:
 
     met49.dat                                       one copy of each file
     downloaded_at=2021-02-05T06%3A00/met49.dat      one subfolder for each retrieval
-    file_name=met49.dat/downloaded_at=.../part-*    downloads restored from the line archive
 
 In the first, a file's modification time, in the session's time zone, serves as its download time.
-The last lets many tasks share the writing of one very long download.
+
+Downloads whose files are gone are restored from the line archive as a *bundle*: text files in which
+each line follows its origin. So a bundle needs no order, and no path is ever made from the data.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationqc.functions.logic import computed_once
 from stationqc.operators.downloads import newest_download_times
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.parsing import logger_records
 from stationqc.operators.series import number_rows
-from stationqc.schemas import DOWNLOAD_KEY, LINE_KEY
+from stationqc.schemas import DOWNLOAD_KEY, LINE_KEY, LOGGER_LINES
 from stationqc.sources.folders import Folder
+from stationqc.sources.scratch import materialize
 
 RETRIEVAL_FOLDERS = ("downloaded_at TIMESTAMP_NTZ",)
-_RESTORED_FOLDERS = ("file_name STRING", *RETRIEVAL_FOLDERS)
+LOGGER_FILE_NAMES = "*.dat"
+
 _FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -36,26 +41,44 @@ def read_logger_files(
     """The records of a landing folder: 28 named, typed fields and their source order `_ord`.
 
     Short lines are padded with nulls and long ones cut. With `newest_only`, each file's latest
-    download stands for the file. Files are read in splits, without a shuffle.
+    download stands for the file, even an empty one. Files are read in splits, without a shuffle.
     """
-    lines = _scan(spark, landing_dir)
-    if newest_only:
-        newest = newest_download_times(_list_downloads(spark, landing_dir))
-        lines = join_lookup(lines, newest, DOWNLOAD_KEY, "left_semi", ["place"])
-    return logger_records(lines, years, "place")
+    text = _scan(spark, landing_dir)
+    if not (newest_only and "downloaded_at" in text.columns):
+        return logger_records(place_lines(locate_lines(text)), years, "place")
+    newest = materialize(newest_download_times(_listed_downloads(text)))
+    earliest = newest.agg(F.min("downloaded_at").cast("string")).first()[0]
+    recent = text.where(F.col("downloaded_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    lines = place_lines(locate_lines(recent))
+    return logger_records(
+        join_lookup(lines, newest, DOWNLOAD_KEY, "left_semi", ["place"]), years, "place"
+    )
 
 
 def read_logger_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of a landing folder as rows of the line archive, numbered within each download."""
-    return number_lines(_scan(spark, landing_dir))
+    return number_lines(place_lines(locate_lines(_scan(spark, landing_dir))))
+
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `content` of each `.dat` file in a flat folder that is not empty."""
+    files = spark.read.load(folder, "binaryFile", _FILE_COLUMNS, pathGlobFilter=LOGGER_FILE_NAMES)
+    return files.select(_unescaped(F.col("_metadata.file_name")).alias("file_name"), "content")
+
 
+def write_bundle(lines: DataFrame, folder: str) -> None:
+    """Write rows of the line archive into a new folder of text files, as they come."""
+    origin = [F.hex("file_name"), F.col("downloaded_at").cast("string"), F.col("line_no")]
+    lines.select(F.concat_ws("\t", *origin, "line")).write.text(folder)
 
-def restore_downloads(lines: DataFrame, landing_dir: str) -> None:
-    """Write rows of the line archive back into logger files, in a new landing folder."""
-    # Encoding keeps names with spaces or accents intact on every file system.
-    named = lines.withColumn("file_name", F.url_encode("file_name"))
-    in_order = named.orderBy(*LINE_KEY).select(*DOWNLOAD_KEY, "line")
-    in_order.write.partitionBy(*DOWNLOAD_KEY).text(landing_dir)
+
+def read_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that `write_bundle` wrote."""
+    text = spark.read.schema(text_schema(())).text(folder)
+    name, *others = (F.get("parts", at) for at in range(len(LINE_KEY) + 1))
+    row = F.struct(F.unhex(name), *others).cast(f"struct<{LOGGER_LINES}>")
+    split = text.withColumn("parts", computed_once(F.split("value", "\t", len(LINE_KEY) + 1)))
+    return split.select(row.alias("row")).select("row.*")
 
 
 def text_schema(folders: Sequence[str]) -> str:
@@ -65,18 +88,20 @@ def text_schema(folders: Sequence[str]) -> str:
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Give each line of a text scan, batch or stream, its download and the file split it is in."""
-    part = F.lit(0)
-    if "file_name" in text.columns:
-        part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
-    split = F.struct(part.alias("part"), "_metadata.file_block_start")
-    return text.select(*_download_of(text), split.alias("split"), F.col("value").alias("line"))
+    modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return text.select(
+        _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+        "downloaded_at" if "downloaded_at" in text.columns else modified_at.alias("downloaded_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
 
 
 def place_lines(located: DataFrame) -> DataFrame:
     """Add `place`, which sorts a download's lines in file order. Apply it before any shuffle."""
     # A split is read front to back by one task, and in the same way when the task is retried.
     return located.withColumn(
-        "place", F.struct("split.*", F.monotonically_increasing_id().alias("row"))
+        "place", F.struct("split", F.monotonically_increasing_id().alias("row"))
     )
 
 
@@ -87,32 +112,20 @@ def number_lines(placed: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, landing_dir: str) -> DataFrame:
-    schema = text_schema(_folder_columns(spark, landing_dir))
-    return place_lines(locate_lines(spark.read.schema(schema).text(landing_dir)))
-
-
-def _list_downloads(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The download of every file, from the listing alone. No content is read."""
-    schema = ", ".join([_FILE_COLUMNS, *_folder_columns(spark, landing_dir)])
-    files = spark.read.load(landing_dir, "binaryFile", schema)
-    return files.select(*_download_of(files))
-
-
-def _folder_columns(spark: SparkSession, landing_dir: str) -> Sequence[str]:
-    landing = Folder(spark, landing_dir)
-    if landing.last_name("file_name=*"):
-        return _RESTORED_FOLDERS
-    return RETRIEVAL_FOLDERS if landing.last_name("downloaded_at=*") else ()
-
-
-def _download_of(scan: DataFrame) -> tuple[Column, Column]:
-    """`file_name` and `downloaded_at`, from the subfolders if they tell, else from the file."""
-    if "file_name" in scan.columns:
-        encoded_name = F.coalesce("file_name", F.lit(""))
-    else:
-        encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    if "downloaded_at" in scan.columns:
-        downloaded_at = F.col("downloaded_at")
-    else:
-        downloaded_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return F.url_decode(encoded_name).alias("file_name"), downloaded_at.alias("downloaded_at")
+    by_retrieval = Folder(spark, landing_dir).last_name("downloaded_at=*")
+    schema = text_schema(RETRIEVAL_FOLDERS if by_retrieval else ())
+    return spark.read.schema(schema).text(landing_dir)
+
+
+def _listed_downloads(text: DataFrame) -> DataFrame:
+    """The downloads in the listing that a scan has already made. Its rows miss the empty files."""
+    paths = pa.table({"path": pa.array(text.inputFiles(), pa.string())})
+    folder = F.regexp_extract("path", "/downloaded_at=([^/]*)/[^/]*$", 1)
+    return text.sparkSession.createDataFrame(paths).select(
+        _unescaped(F.substring_index("path", "/", -1)).alias("file_name"),
+        _unescaped(_unescaped(folder)).try_cast("timestamp_ntz").alias("downloaded_at"),
+    )
+
+
+def _unescaped(path_part: Column) -> Column:
+    return F.url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))

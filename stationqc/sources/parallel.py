@@ -7,12 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit the actions at once, so one's tasks fill the cores that another's tail leaves idle.
 
-    Waits for all of them, and then raises the first failure if there was one.
+    Waits for all of them, and then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

@@ -1,11 +1,13 @@
 """Published outputs: CSV products by year, CSV reports by date, and Parquet tables.
 
 A product's year lies in `<root>/<product>/data_year=<year>/` and a report in
-`<root>/<report>/report_date=<date>/`. Spark stages each such folder out of sight and swaps it in
-when it is complete, so a failed write leaves the earlier version and no half-written one.
+`<root>/<report>/report_date=<date>/`. The audit tables lie under `<root>/audit/` like products.
+Every such folder, and every whole table, is staged out of sight and swapped in when it is complete,
+so a failed write leaves the earlier version and no half-written one.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,18 @@ PRODUCT_SCHEMAS = {
     FILTERED_WITH_SENTINELS: schemas.HOURLY_FILTERED,
 }
 
+SPLIT_CHECK = "split_check"
+RECORD_COUNTS = "record_counts"
+ERROR_LOG = "error_log"
+FLAG_COUNTS = "flag_counts"
+
+AUDIT_SCHEMAS = {
+    SPLIT_CHECK: schemas.SPLIT_CHECK,
+    RECORD_COUNTS: schemas.AUDIT_COUNTS,
+    ERROR_LOG: schemas.ERROR_LOG,
+    FLAG_COUNTS: schemas.AUDIT_COUNTS,
+}
+
 # The spelling that users of the CSV files expect. The Z is a fixed letter, not a time zone.
 CSV_OPTIONS = {"nullValue": "NA", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 
@@ -75,14 +89,49 @@ def write_report(rows: DataFrame, root: str, report: str, report_date: date) ->
     return f"{root}/{report}/report_date={report_date}"
 
 
+def write_audit(rows: DataFrame, root: str, table: str, year: int) -> DataFrame:
+    """Replace one year of an audit table and return it as read back."""
+    labelled = rows.withColumn("data_year", F.lit(year))
+    replace_partitions(labelled, f"{root}/audit/{table}", "data_year", [year], "parquet")
+    return read_audit(rows.sparkSession, root, table, year)
+
+
+def read_audit(spark: SparkSession, root: str, table: str, year: int) -> DataFrame:
+    """Read one year of an audit table."""
+    path = product_path(f"{root}/audit", table, year)
+    return spark.read.schema(AUDIT_SCHEMAS[table]).parquet(path)
+
+
 def write_table(
-    rows: DataFrame, root: str, table: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    root: str,
+    table: str,
+    partition_by: Sequence[str] = (),
+    verify: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Replace a whole Parquet table and return it as read back."""
-    path = f"{root}/{table}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    """Replace a whole Parquet table and return it as read back.
+
+    The rows are written beside the table and shown to `verify`, which may raise an error. Only then
+    do they take its place. The table that they replace is kept in `<root>/_superseded/`.
+    """
+    spark = rows.sparkSession
+
+    def read_back(path: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    folder, drafts = Folder(spark, root), Folder(spark, f"{root}/_drafts")
+    draft = drafts.create_unique("table")
+    try:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(f"{drafts.path}/{draft}")
+        if verify:
+            verify(read_back(f"{drafts.path}/{draft}"))
+        if folder.holds(table):
+            Folder(spark, f"{root}/_superseded").create()
+            folder.move(table, f"_superseded/{table}-{uuid.uuid4().hex}")
+        folder.move(f"_drafts/{draft}", table)
+    finally:
+        drafts.discard(draft)
+    return read_back(f"{root}/{table}")
 
 
 def replace_partitions(

@@ -1,19 +1,15 @@
 """The input tables of a data folder, each stored as `<name>.parquet`."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc import schemas
 from stationqc.config import DIVISORS, VALID_RANGES, Ranges
-from stationqc.functions.literals import literal_table
 from stationqc.sources.folders import Folder
 
-log = logging.getLogger(__name__)
-
 TABLES = {
     "logger_lines": schemas.LOGGER_LINES,
+    "logger_files": schemas.LOGGER_FILES,
     "hourly_raw": schemas.HOURLY_RAW,
     "rain_raw": schemas.RAIN_RAW,
     "hourly_filtered": schemas.HOURLY_FILTERED,
@@ -25,7 +21,7 @@ TABLES = {
     "field_names": schemas.FIELD_NAMES,
 }
 
-_DEFAULT_ROWS = {
+DEFAULT_LOOKUPS = {
     "calibrations": list(DIVISORS),
     "variable_ranges": [(name, high, low) for name, (low, high) in VALID_RANGES.items()],
     "field_names": [(label, name) for name, label in schemas.FIELD_LABELS.items()],
@@ -33,13 +29,12 @@ _DEFAULT_ROWS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, which may be one file or a partitioned folder, with its declared schema.
-
-    A folder without calibrations, ranges or field names gets the network's defaults.
-    """
-    if name in _DEFAULT_ROWS and not Folder(spark, data_dir).holds(f"{name}.parquet"):
-        log.warning("%s has no %s table; using the built-in one", data_dir, name)
-        return literal_table(spark, _DEFAULT_ROWS[name], TABLES[name])
+    """Read a table, which may be one file or a partitioned folder, with its declared schema."""
+    if name in DEFAULT_LOOKUPS and not Folder(spark, data_dir).holds(f"{name}.parquet"):
+        raise FileNotFoundError(
+            f"{data_dir} has no {name} table. Check the folder's name, or store the built-in "
+            "values there with the job write_default_lookups."
+        )
     table = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     return table.select(schemas.column_names(TABLES[name]))
 

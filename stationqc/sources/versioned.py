@@ -1,6 +1,5 @@
 """Parquet tables that merges can update without ever putting the stored rows at risk."""
 
-import uuid
 from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +20,9 @@ class VersionedTable:
     that lists the current folders of every partition. Until then readers see the old table, so a
     stopped update can simply be repeated. One job writes to a table at a time.
 
+    Superseded folders outlast one more update, for readers that are under way. Then they are
+    removed if the same run wrote them. Those of earlier runs are left for `superseded_folders`.
+
     `partition` computes a row's partition from its columns. It must take a bounded number of
     values that are safe as folder names, such as years or hash buckets.
     """
@@ -58,15 +60,23 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Drop the stored rows of the given partitions and add these rows, in one step."""
-        current = {name: kept for name, kept in self._current().items() if name not in partitions}
-        update = f"update-{uuid.uuid4().hex}"
+        before = self._journal.latest() or {"partitions": {}}
+        current = before["partitions"]
+        retired = [folder for name in partitions for folder in current.pop(name, [])]
+        root = Folder(self.spark, self.path)
+        update = root.create_unique("update")
         folder = Folder(self.spark, f"{self.path}/{update}")
         labelled = rows.select(*self.columns, self._partition.alias("part"))
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        labelled.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
+        labelled.hint("rebalance", "part").write.parquet(folder.path, "append", "part")
         for name in folder.names("part=*"):
             current.setdefault(name.removeprefix("part="), []).append(f"{update}/{name}")
-        self._journal.add({"schema": self.schema, "partitions": current})
+        self._journal.add({"schema": self.schema, "partitions": current, "retired": retired})
+
+        in_use = {path.partition("/")[0] for kept in (retired, *current.values()) for path in kept}
+        for path in [*before.get("retired", []), *({update} - in_use)]:
+            its_update = path.partition("/")[0]
+            root.discard(path if its_update in in_use else its_update)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Pool rows with the stored ones of their partitions and store `reduce` of the pool.

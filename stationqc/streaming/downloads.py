@@ -9,7 +9,7 @@ from stationqc.functions.clock import real_date
 from stationqc.operators.downloads import newest_download_times
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.merging import newest_versions
-from stationqc.operators.parsing import name_columns, parse_lines, source_order
+from stationqc.operators.parsing import likely_of_years, name_columns, parse_lines, source_order
 from stationqc.operators.quality import filtered_table
 from stationqc.operators.records import (
     drop_invalid_keys,
@@ -19,9 +19,10 @@ from stationqc.operators.records import (
 )
 from stationqc.operators.selection import filter_year
 from stationqc.sources.folders import Folder
-from stationqc.sources.logger_files import number_lines, place_lines
+from stationqc.sources.logger_files import LOGGER_FILE_NAMES, number_lines, place_lines
 from stationqc.sources.products import replace_partitions
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize, release
+from stationqc.sources.versioned import VersionedTable
 from stationqc.streaming.runner import Store, process_available, watch, watch_logger_files
 
 _RECORDS = f"{schemas.RECORD_KEY_COLUMNS}, {schemas.LINE_KEY_COLUMNS}, {schemas.MEASURE_COLUMNS}"
@@ -37,7 +38,13 @@ def ingest_new_files(
     files of archived lines. Each batch fills a partition of its own, so a batch that is repeated
     after a failure replaces its rows instead of doubling them.
     """
-    is_text = Folder(spark, landing_dir).last_name("downloaded_at=*") is not None
+    landing = Folder(spark, landing_dir)
+    if stray := landing.last_name(LOGGER_FILE_NAMES):
+        raise ValueError(
+            f"{stray} lies directly in {landing_dir}, where a stream would miss its later copies. "
+            "Land each retrieval in a downloaded_at=<time> subfolder, or use stream_flat_folder."
+        )
+    is_text = landing.last_name("downloaded_at=*") is not None
 
     def append(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(place_lines(batch)) if is_text else batch
@@ -72,28 +79,35 @@ def update_checked_year(
 ) -> DataFrame:
     """Keep a year's checked hourly table equal to a build from each file's newest download.
 
-    The records of those downloads are stored beside the table. When a download supersedes another,
-    only the buckets of the stations that either of them mentions are rebuilt.
+    The records of those downloads are stored beside the table, and so are the stations that each
+    download mentions. When one supersedes another, only the buckets of their stations are read.
     """
     downloads = store.table_by_key("downloads", _DOWNLOADS, "file_name")
+    mentions = store.table_by_key("mentions", f"{_DOWNLOADS}, sta BIGINT", "file_name")
     records = store.table_by_key("records", _RECORDS, "sta")
     table = store.table_by_key("hourly_filtered", schemas.HOURLY_FILTERED, "sta")
 
     def against_newest(rows: DataFrame, how: str) -> DataFrame:
-        return join_lookup(rows, downloads.read(), schemas.DOWNLOAD_KEY, how, ["line_no"])
+        return join_lookup(rows, downloads.read(), schemas.DOWNLOAD_KEY, how, rows.columns)
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
-        downloads.merge(lines, newest_download_times)
-        parsed = _records_on_the_hour(against_newest(lines, "left_semi"))
+        files = downloads.merge(lines, newest_download_times)
+        parsed = _records_on_the_hour(against_newest(likely_of_years(lines, [year]), "left_semi"))
         arrived = materialize(filter_year(parsed, [year]))
-        superseded = against_newest(records.read(), "left_anti")
-        touched = records.partitions_of(superseded.unionByName(arrived))
+        superseded = against_newest(mentions.read(files), "left_anti")
+        touched = records.partitions_of(superseded.select("sta").union(arrived.select("sta")))
+
+        def renew(stored: VersionedTable, partitions: set[str]) -> None:
+            kept = against_newest(stored.read(partitions), "left_semi")
+            stored.replace(kept.unionByName(arrived.select(kept.columns)).distinct(), partitions)
+
         if touched:
-            current = against_newest(records.read(touched), "left_semi").unionByName(arrived)
-            hourly = hourly_table(current.withColumn("_ord", source_order()), calibrations)
-            table.replace(filtered_table(hourly, ranges), touched)
-            # Superseded records go last: until then a repeated batch finds the same buckets.
-            records.replace(current, touched)
+            renew(records, touched)
+            current = records.read(touched).withColumn("_ord", source_order())
+            table.replace(filtered_table(hourly_table(current, calibrations), ranges), touched)
+            # Superseded mentions go last: until then a repeated batch finds the same buckets.
+            renew(mentions, files)
+        release(arrived)
 
     arriving = watch(store.spark, landing_dir, schemas.LOGGER_LINES)
     process_available(arriving, store.checkpoint_dir, refresh)

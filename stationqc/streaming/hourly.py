@@ -28,6 +28,10 @@ _FAULT_TALLY = (
     "site_id BIGINT, date DATE, variable STRING, cells BIGINT, station_count BIGINT, "
     "min_value DOUBLE, max_value DOUBLE"
 )
+_GUST_ALERTS = (
+    "sta BIGINT, date DATE, first_dt TIMESTAMP_NTZ, last_dt TIMESTAMP_NTZ, "
+    "windy_hours BIGINT, peak_mph DOUBLE"
+)
 _GUST_NOTICES = "sta BIGINT, date DATE, first_dt TIMESTAMP_NTZ, peak_mph DOUBLE"
 
 
@@ -95,29 +99,29 @@ def update_gust_alerts(
 ) -> DataFrame:
     """Keep one alert per station and windy date, from checked hourly records.
 
-    When a date first turns windy, one notice is appended to `gust_outbox`. The stream's state is
-    the alerts themselves, one small row per windy station day.
+    When a date first turns windy, one notice is appended to `gust_outbox`. The windy hours are
+    stored by period and the stream itself has no state, so its cost does not grow with its age.
     """
-    day_key = ["sta", "date"]
-    windy_days = (
-        windy_hours(watch(store.spark, landing_dir, schemas.HOURLY_FILTERED), threshold_mph)
-        .groupBy("sta", F.col("dt").cast("date").alias("date"))
-        .agg(
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-            F.count("*").alias("windy_hours"),
-            mph(F.max("maxw")).alias("peak_mph"),
-        )
-    )
-    alerts = store.table_by_date("alerts", windy_days.schema.toDDL(), F.col("date"))
+    day_key, date = ["sta", "date"], F.col("dt").cast("date")
+    arriving = watch(store.spark, landing_dir, schemas.HOURLY_FILTERED)
+    windy = windy_hours(arriving, threshold_mph).select("sta", "dt", "maxw")
+    hours = store.table_by_date("hours", windy.schema.toDDL(), date)
+    alerts = store.table_by_date("alerts", _GUST_ALERTS, F.col("date"))
     outbox = gust_outbox(store)
 
-    def publish(changed: DataFrame) -> None:
-        notified = outbox.read(outbox.partitions_of(changed))
-        outbox.append(changed.join(notified.select(day_key), day_key, "left_anti"))
-        alerts.upsert(changed, day_key)
+    def publish(batch: DataFrame) -> None:
+        if touched := hours.merge(batch, dedup_rows):
+            days = station_days(
+                hours.read(touched).withColumn("date", date),
+                first_dt=F.min("dt"),
+                last_dt=F.max("dt"),
+                windy_hours=F.count("*"),
+                peak_mph=mph(F.max("maxw")),
+            )
+            outbox.append(days.join(outbox.read(touched), day_key, "left_anti"))
+            alerts.replace(days, touched)
 
-    store.process(windy_days, publish, output_mode="update")
+    store.process(windy, publish)
     return alerts.read()
 
 

@@ -1,13 +1,21 @@
 """Backfilling a streaming job from stored tables, a part at a time."""
 
+import os
+import uuid
 from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationqc.functions.clock import minute_number
+from stationqc.operators.downloads import newest_download_times
+from stationqc.operators.joins import join_lookup
 from stationqc.schemas import DOWNLOAD_KEY
 from stationqc.sources.folders import Folder
 from stationqc.sources.products import write_table
+from stationqc.sources.scratch import materialize, release
 
 
 def replay_tables(
@@ -21,7 +29,7 @@ def replay_tables(
     landing = Folder(spark, landing_dir)
     for name, rows in tables.items():
         Folder(spark, f"{landing_dir}/{name}").create()
-        if not landing.holds(f"waiting/{name}/_SUCCESS"):
+        if not landing.holds(f"waiting/{name}"):
             unit = DOWNLOAD_KEY if "downloaded_at" in rows.columns else rows.columns
             dealt = rows.withColumn("arrival", F.pmod(F.xxhash64(*unit), F.lit(arrivals)))
             write_table(dealt, f"{landing_dir}/waiting", name, ["arrival"])
@@ -30,3 +38,37 @@ def replay_tables(
             if landing.holds(f"waiting/{name}/arrival={arrival}"):
                 landing.move(f"waiting/{name}/arrival={arrival}", f"{name}/replay-{arrival}")
         yield arrival
+
+
+def replay_files(downloads: DataFrame, folder: str, arrivals: int) -> Iterator[int]:
+    """Land whole downloads in a flat folder in the order of time, pausing after each arrival.
+
+    Each file takes the place of the one before it of that name, by a rename. The tasks write through
+    Arrow, so the folder must be on a file system that they share and that Arrow supports.
+    """
+    Folder(downloads.sparkSession, folder).create()
+    location = folder if ":" in folder else os.path.abspath(folder)
+
+    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = fs.FileSystem.from_uri(location)
+        for batch in batches:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                if "/" in name or not name[:1].isalpha():
+                    raise ValueError(f"{name!r} is no name for a logger file")
+                draft = f"{path}/_draft-{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as stream:
+                    stream.write(content.as_buffer())
+                system.move(draft, f"{path}/{name}")
+            yield batch.select(["file_name"])
+
+    minute = minute_number(F.col("downloaded_at"))
+    shares = [(arrival + 1) / arrivals for arrival in range(arrivals)]
+    ends = downloads.agg(F.percentile_approx(minute, shares)).first()[0] or [0]
+    since = F.lit(True)
+    for arrival, end in enumerate(ends):
+        due = materialize(newest_download_times(downloads.where(since & (minute <= end))))
+        files = join_lookup(downloads, due, DOWNLOAD_KEY, "left_semi", DOWNLOAD_KEY)
+        files.mapInArrow(land, "file_name STRING").write.save(format="noop", mode="append")
+        release(due)
+        since = minute > end
+        yield arrival

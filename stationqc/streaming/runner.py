@@ -4,9 +4,9 @@ A job takes up what has landed since its last run and then stops, so it is start
 by a delivery. Its checkpoint and tables lie together in one store folder.
 
 Loggers deliver records days or months late, so no job sets a watermark. Whatever has to be
-remembered per record is kept in partitioned Parquet tables, of which a batch rewrites only the
-partitions that it touches. Every update gives the same table when it is applied twice, which makes
-the repeat of a batch after a failure harmless.
+remembered per record is kept in Parquet tables, divided by calendar period or by key, of which a
+batch rewrites only the partitions that it touches. Every update gives the same table when it is
+applied twice, which makes the repeat of a batch after a failure harmless.
 """
 
 from collections.abc import Callable
@@ -19,50 +19,59 @@ from stationqc.session import shuffle_partitions
 from stationqc.sources.folders import Folder
 from stationqc.sources.journal import Journal
 from stationqc.sources.logger_files import RETRIEVAL_FOLDERS, locate_lines, text_schema
+from stationqc.sources.scratch import materialize, release
 from stationqc.sources.versioned import VersionedTable
 
+PERIODS = ("day", "week", "month", "year")
+DEFAULT_PERIOD = "month"
+# A batch takes this much of the backlog for each shuffle partition, or one file if that is larger.
+BATCH_BYTES_PER_PARTITION = 32 * 2**20
+
 
 class Store:
     """The folder of one streaming job, with its checkpoint and tables.
 
-    Like the state of a stream, each table has as many partitions as the session had shuffle
-    partitions when the store was first opened. More of them mean less rewriting per batch.
+    Its layout is fixed when it is first opened: tables by date get a partition per `period`, and
+    tables by key one per shuffle partition of the session. Smaller ones mean less rewriting.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        if period not in PERIODS:
+            raise ValueError(f"the period must be one of {PERIODS}")
         self.spark = spark
         self.path = path
         self.checkpoint_dir = f"{path}/checkpoint"
-        layout = Journal(spark, f"{path}/_layout")
-        if layout.latest() is None:
-            layout.add({"partitions": shuffle_partitions(spark)})
-        self.partitions = layout.latest()["partitions"]
+        journal = Journal(spark, f"{path}/_layout")
+        if journal.latest() is None:
+            journal.add({"partitions": shuffle_partitions(spark), "period": period})
+        layout = journal.latest()
+        if "period" not in layout:
+            raise ValueError(f"{path} is not divided by calendar period; backfill a new store")
+        self.partitions, self.period = layout["partitions"], layout["period"]
 
     def table_by_date(self, name: str, schema: str, date: Column) -> VersionedTable:
-        """A table whose dates go to the partitions in turn, so a day's records touch only one."""
-        return self._table(name, schema, F.unix_date(date))
+        """A table with a partition for each calendar period, named by its first day."""
+        first_day = date if self.period == "day" else F.trunc(date, self.period)
+        return VersionedTable(self.spark, f"{self.path}/{name}", schema, first_day)
 
     def table_by_key(self, name: str, schema: str, key: str) -> VersionedTable:
         """A table partitioned by a hash of one column."""
-        return self._table(name, schema, F.xxhash64(key))
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.partitions))
+        return VersionedTable(self.spark, f"{self.path}/{name}", schema, bucket)
 
     def process(
         self, stream: DataFrame, apply: Callable[[DataFrame], None], output_mode: str = "append"
     ) -> None:
         """Hand each batch that is available now to `apply`, which may read it several times."""
 
-        def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
+        def apply_stored(batch: DataFrame, batch_id: int) -> None:
+            stored = materialize(batch)
             try:
-                apply(batch)
+                apply(stored)
             finally:
-                batch.unpersist()
-
-        process_available(stream, self.checkpoint_dir, apply_cached, output_mode)
+                release(stored)
 
-    def _table(self, name: str, schema: str, number: Column) -> VersionedTable:
-        partition = F.pmod(number, F.lit(self.partitions))
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, partition)
+        process_available(stream, self.checkpoint_dir, apply_stored, output_mode)
 
 
 def watch(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:
@@ -95,5 +104,7 @@ def process_available(
 
 def _file_source(spark: SparkSession, landing_dir: str, schema: str) -> DataStreamReader:
     Folder(spark, landing_dir).create()
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
     # By default Spark skips a file whose modification time is a week behind the newest it has seen.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationqc.schemas import MEASURES, RECORD_KEY
-from stationqc.sources.tables import TABLES
+from stationqc.sources.tables import DEFAULT_LOOKUPS, TABLES
 
 MORNING = datetime(2021, 2, 5, 6)
 
@@ -75,9 +75,9 @@ def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:
-    """Put input tables into a data folder, and return its path."""
+    """Put input tables and the default lookups into a data folder, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, rows in tables.items():
+    for name, rows in (DEFAULT_LOOKUPS | tables).items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 

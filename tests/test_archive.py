@@ -34,6 +34,18 @@ def test_refreshing_replaces_whole_years_and_no_file_of_the_others(spark, tmp_pa
     assert file_states(out / "filtered_archive" / "year=2020") == other_year
 
 
+def test_earlier_refreshes_last_without_success_markers(spark, tmp_path):
+    stored = [checked_hour(7, datetime(year, 5, 1)) for year in (2020, 2021)]
+    lines = download("met8.dat", [logger_line("8,2020,1,100"), logger_line("8,2021,1,100")])
+    data = write_tables(tmp_path / "data", hourly_filtered=stored, logger_lines=lines)
+    unmarked = spark.newSession()
+    unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for year in (2020, 2021):
+        refreshed = archive.refresh_year(unmarked, data, str(tmp_path / "out"), [year])
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert tuples(refreshed, "year", "sta") == [(2020, 8), (2021, 8)]
+
+
 def test_an_upsert_keeps_lost_hours_and_can_be_repeated(spark, tmp_path):
     stored = [raw_hour(7, 2021, 1, 100, airt=1)] * 2 + [raw_hour(7, 2021, 1, 200, airt=2)]
     lines = [logger_line("7,2021,1,200", airt="NAN"), logger_line("7,2021,1,300", airt=3)]

@@ -78,11 +78,10 @@ def test_the_first_record_wins_and_sentinels_are_calibrated(hourly):
     ]
 
 
-def test_the_first_stage_reports_the_lost_record_and_goes_on(
-    spark, parsed, divisors, hourly, caplog
-):
-    tables = process_raw(filter_year(parsed, [2021]), divisors, frame(spark, "field_names", []))
-    assert "do not add up to all records: 1 full" in caplog.text
+def test_the_first_stage_reports_the_lost_record_and_goes_on(spark, parsed, divisors, hourly):
+    distinct = records.count_copies(filter_year(parsed.union(parsed), [2021]))
+    tables = process_raw(distinct, divisors, frame(spark, "field_names", []))
+    assert tuples(tables.split_check) == [(11, 2, 8, 1, "No")]
     assert tuples(tables.hourly) == tuples(hourly)
     assert tuples(tables.rain) == [(40, 2021, 1, 101, 0.254), (40, 2021, 1, 400, 0.254)]
 

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,11 +28,28 @@ def awkward_dir(spark, tmp_path_factory):
     return write_awkward_network(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The selected comparisons, run side by side, because a job on small tables uses one core."""
+    folders = {"test_on_the_sample_network": data_dir, "test_on_awkward_rows": awkward_dir}
+
+    def compare(folder, job, statement):
+        assert_matches_sql(job(spark, folder), statement, folder)
+
+    pool = ThreadPoolExecutor(5)
+    yield {
+        item.name: pool.submit(compare, folders[item.originalname], **item.callspec.params)
+        for item in request.session.items
+        if item.module is request.module
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @each_job
-def test_on_the_sample_network(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), statement, data_dir)
+def test_on_the_sample_network(request, comparisons, job, statement):
+    comparisons[request.node.name].result()
 
 
 @each_job
-def test_on_awkward_rows(spark, awkward_dir, job, statement):
-    assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)
+def test_on_awkward_rows(request, comparisons, job, statement):
+    comparisons[request.node.name].result()

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from stationqc.plans import morning, reports
+from stationqc.plans import morning, raw_stage, reports
 from stationqc.sources import products
 from stationqc.sources.journal import Journal
 from tests.builders import csv_lines, download, file_states, logger_line, tuples, write_tables
@@ -23,9 +23,10 @@ def run(spark, tmp_path):
     landing.mkdir()
     (landing / "met49.dat").write_text("\n".join(STATION_49))
     (landing / "met42.dat").write_text(logger_line("42,2021,1,100", width=27))
+    data_dir = write_tables(tmp_path / "data")
 
     def daily_run(**options):
-        folders = str(tmp_path / "data"), str(tmp_path / "out")
+        folders = options.pop("data_dir", data_dir), str(tmp_path / "out")
         return morning.daily_run(
             spark, *folders, report_date=date(2021, 1, 2), landing_dir=str(landing), **options
         )
@@ -40,24 +41,41 @@ def published(folder):
 def test_a_failed_stage_publishes_no_report_and_a_resumed_run_redoes_nothing(
     run, tmp_path, monkeypatch
 ):
-    def lose_the_cluster(*arguments):
+    def lose_the_cluster(*arguments, **options):
         raise RuntimeError("cluster lost")
 
     out = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
         patch.setattr(morning, "publish_filtered_products", lose_the_cluster)
         run(stations=[49])
-    assert len(published(out)) == 5 and not published(out) & REPORTS
+    assert len(published(out) - {"audit"}) == 5 and not published(out) & REPORTS
 
     first_stage = file_states(out)
     report = run(stations=[49], resume=True)
     assert first_stage.items() <= file_states(out).items()
-    assert published(out) == set(products.PRODUCT_SCHEMAS) | REPORTS
+    assert published(out) == {*products.PRODUCT_SCHEMAS, *REPORTS, "audit"}
+    assert published(out / "audit") == set(products.AUDIT_SCHEMAS)
     assert tuples(report, "Station", "Date", "Precipitation_mm") == [(49, date(2021, 1, 1), 1.0)]
     assert "IT WAS WINDY AT STATION 49!" in csv_lines(out / "gust_alerts")[1]
     assert [line.count(",") for line in csv_lines(out / products.HEADERLESS)] == [25, 25]
 
 
+def test_a_mistyped_data_folder_publishes_nothing(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="dta has no"):
+        run(data_dir=str(tmp_path / "dta"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_build_reports_and_stores_the_split_in_distinct_records(spark, tmp_path, caplog):
+    lines = [*STATION_49, logger_line("49,2021,1,101", airt=0.254)] * 2
+    lines.insert(0, logger_line("\ufeff49,2021,1,200"))
+    data = write_tables(tmp_path / "data", logger_lines=download("метеостанция" * 8, lines))
+    assert tuples(raw_stage.hourly_raw_build(spark, data, str(tmp_path)), "time") == [(100,)]
+    assert "do not add up: of 4 distinct records, 1 are rain, 2 are hourly" in caplog.text
+    check = products.read_audit(spark, str(tmp_path), products.SPLIT_CHECK, 2021)
+    assert tuples(check) == [(4, 1, 2, 1, "No")]
+
+
 def test_the_report_week_reaches_into_the_published_year_before(run):
     run(year=2020)
     dates = tuples(run(year=2021, stations=[49]), "Date")

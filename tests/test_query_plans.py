@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stationqc.cli import all_jobs
 from stationqc.operators.parsing import logger_records
@@ -52,6 +53,32 @@ def test_audits_scan_the_lines_once(job_plan, name):
     assert operators(job_plan(name), "Scan") == 1
 
 
+@pytest.mark.parametrize(
+    "name, source, scans",
+    [
+        ("hourly_raw_build", "logger_lines.parquet", 1),
+        ("hourly_raw_build", "Scan text", 1),
+        ("daily_run", "Scan text", 1),
+        ("daily_run", "Scan csv", 2),
+        ("sentinel_logs", "hourly_raw.parquet", 1),
+        ("refresh_year", "logger_lines.parquet", 2),
+        ("key_conflicts", "logger_lines.parquet", 1),
+        ("keep_on_the_hour", "logger_lines.parquet", 1),
+    ],
+)
+def test_scans_in_all_the_writes_of_a_job(job_plan, plan_of, monkeypatch, name, source, scans):
+    plans, begin_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        begin_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    plans.append(job_plan(name))
+    described = re.findall(rf"^(?:\(\d+\) |Location: .*/){source}", "".join(plans), re.MULTILINE)
+    assert len(described) == scans and "rangepartitioning" not in "".join(plans)
+
+
 @pytest.mark.parametrize(
     "name",
     [

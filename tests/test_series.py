@@ -99,7 +99,8 @@ def test_quantiles_equal_those_of_the_sorted_values(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
     rows = frame(spark, "key INT, at INT", [(at % 3 or None, at) for at in range(200)])
-    lookup = frame(spark, "key INT, label STRING", [(1, "one"), (5, "five")])
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    lookup = frame(spark, "key INT, label STRING", [(1, "hot"), (2, "cold"), (5, "unused")])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", joins.size_in_memory(lookup) - 1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 66)
     salted = joins.join_lookup(rows, lookup, ["key"], how, ["at"])
-    assert tuples(salted) == tuples(rows.join(lookup, "key", how))
+    assert salted.inputFiles() and tuples(salted) == tuples(rows.join(lookup, "key", how))

@@ -2,14 +2,19 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationqc.config import DIVISORS, VALID_RANGES
+from stationqc.plans.archive import write_default_lookups
 from stationqc.plans.downloads import archive_downloads
 from stationqc.sources import logger_files, products, versioned
-from stationqc.sources.scratch import materialize
+from stationqc.sources.folders import Folder
+from stationqc.sources.journal import Journal
+from stationqc.sources.scratch import materialize, release
 from stationqc.sources.tables import read_ranges, read_table
 from stationqc.sources.versioned import VersionedTable, read_versioned
 from tests.builders import (
@@ -53,12 +58,12 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, small_s
 def test_restored_downloads_read_back_unchanged(spark, tmp_path, small_splits):
     rows = download("met50.dat", [f'{n}, "noise" þ ' for n in range(900, 0, -1)])
     rows += download("met50.dat", ["", "x"], datetime(2021, 3, 14, 2, 30, 0, 250))
-    for name in ["MET50.dat", "año 1/2*.dat", "_007", ""]:
-        rows += download(name, ["1"])
-    landing = str(tmp_path / "landing")
-    logger_files.restore_downloads(frame(spark, "logger_lines", rows).repartition(5), landing)
-    assert len(file_states(tmp_path)) > 6
-    assert tuples(logger_files.read_logger_lines(spark, landing)) == sorted(rows)
+    for name in ["MET50.dat", "año\t1/2*.dat", "_007", "", "метеостанция" * 8]:
+        rows += download(name, ["\ufeff1,2021,1,100,5", "\ta\tb"])
+    bundle = str(tmp_path / "bundle")
+    logger_files.write_bundle(frame(spark, "logger_lines", rows).repartition(5), bundle)
+    assert [path.parent.name for path in file_states(tmp_path)] == ["bundle"] * 5
+    assert tuples(logger_files.read_bundle(spark, bundle)) == sorted(rows)
 
 
 def test_the_newest_retrieval_can_stand_for_its_file(spark, tmp_path):
@@ -74,6 +79,10 @@ def test_the_newest_retrieval_can_stand_for_its_file(spark, tmp_path):
     newest = logger_files.read_logger_files(spark, str(tmp_path), newest_only=True)
     assert tuples(newest, "airt", "bat") == [(0.254, None), (2, None), (10, 12.5)]
 
+    (tmp_path / "downloaded_at=2021-02-05T06%3A00/met42.dat").touch()
+    newest = logger_files.read_logger_files(spark, str(tmp_path), newest_only=True)
+    assert tuples(newest, "sta") == [(40,), (40,)]
+
 
 def test_a_download_is_archived_once(spark, tmp_path):
     landing, data = tmp_path / "landing", str(tmp_path / "data")
@@ -117,6 +126,29 @@ def test_a_rewrite_replaces_one_year_and_only_when_it_succeeds(spark, tmp_path):
     assert (read(2020), read(2021)) == ([old], [])
 
 
+def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    table = products.write_table(spark.range(2), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="disk on fire"):
+        products.write_table(failing(spark.range(9), "id"), str(tmp_path), "numbers")
+    doubled = table.withColumn("id", F.col("id") * 2)
+    assert tuples(products.write_table(doubled, str(tmp_path), "numbers")) == [(0,), (2,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/_superseded/numbers-*")) == [(0,), (1,)]
+
+
+def test_a_run_prunes_the_versions_that_it_wrote_itself(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 2)
+    table.append(spark.range(2))
+    for number in range(2, 12, 2):
+        table.replace(spark.range(number, number + 1), {"0"})
+    assert tuples(table.read()) == [(1,), (10,)] and len(file_states(tmp_path)) == 3
+
+
+def test_a_journal_of_any_length_is_read_without_a_listing(spark, tmp_path):
+    for number in range(20):
+        Journal(spark, str(tmp_path)).add({"number": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number}
+
+
 def test_a_versioned_table_changes_in_one_step(spark, tmp_path):
     schema = "key INT, year INT, value INT"
     table = VersionedTable(spark, str(tmp_path), schema, F.col("year"))
@@ -144,7 +176,11 @@ def test_repeated_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
-def test_absent_lookups_fall_back_to_the_defaults(spark, tmp_path):
+def test_the_default_lookups_apply_only_when_they_are_asked_for(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="write_default_lookups"):
+        read_table(spark, str(tmp_path), "calibrations")
+    for written in (True, False):
+        assert tuples(write_default_lookups(spark, str(tmp_path)), "written") == [(written,)] * 3
     assert read_ranges(spark, str(tmp_path)) == VALID_RANGES
     assert tuples(read_table(spark, str(tmp_path), "calibrations")) == list(DIVISORS)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
@@ -155,7 +191,17 @@ def test_the_default_ranges_are_those_of_the_tables(spark, data_dir):
     assert read_ranges(spark, data_dir) == VALID_RANGES
 
 
-def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
+def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or str(tmp_path)
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_only_folders_that_the_run_made_are_freed(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    release(stored, spark.range(3))
+    (tmp_path / "other").mkdir()
+    Folder(spark, str(tmp_path)).discard("other")
+    assert not folder.exists() and (tmp_path / "other").exists()

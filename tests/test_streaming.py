@@ -1,26 +1,33 @@
 """Streaming jobs, stopped after every arrival. The logger lines are made up for the tests."""
 
 import os
+import re
 from contextlib import contextmanager
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stationqc.sources.versioned import VersionedTable
-from stationqc.streaming import downloads, hourly, rain
+from stationqc.plans import live, live_sql
+from stationqc.sources.versioned import VersionedTable, read_versioned
+from stationqc.streaming import downloads, hourly, rain, runner
+from stationqc.streaming.flat_folder import mirror_flat_folder
 from stationqc.streaming.replay import replay_tables
 from stationqc.streaming.runner import Store
 from tests.builders import (
     MORNING,
     checked_hour,
     download,
+    file_states,
     frame,
     land,
     logger_line,
     raw_hour,
     tuples,
+    write_tables,
 )
+from tests.compare import assert_matches_sql
 
 EARLIER, LATER = datetime(2021, 2, 1), datetime(2021, 2, 9)
 
@@ -36,18 +43,20 @@ def landing(tmp_path):
 
 
 @contextmanager
-def failure_before_writing(table_name):
-    """Make the update of one stored table fail, as if the application died just before it."""
+def failure_writing(table_name, written=False):
+    """Make the update of one stored table fail, as if the application died before or after it."""
     replace = VersionedTable.replace
 
     def replace_or_fail(table, rows, partitions):
-        if table.path.endswith(table_name):
+        fails = table.path.endswith(table_name)
+        if written or not fails:
+            replace(table, rows, partitions)
+        if fails:
             raise OSError("connection lost")
-        replace(table, rows, partitions)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(VersionedTable, "replace", replace_or_fail)
-        with pytest.raises(StreamingQueryException, match="connection lost"):
+        with pytest.raises((StreamingQueryException, OSError), match="connection lost"):
             yield
 
 
@@ -85,9 +94,11 @@ def test_the_checked_year_follows_the_newest_download(spark, store, landing):
     deliver("b.dat", MORNING, "2,2021,1,100", airt=2)
     assert update() == [(1, 0, 1), (2, 0, 1), (3, 0, 1)]
     deliver("a.dat", LATER, "1,2021,1,200", airt=3)
-    with failure_before_writing("records"):
-        update()
+    for table, written in [("records", True), ("mentions", True)]:
+        with failure_writing(table, written):
+            update()
     assert update() == [(1, 1, 3), (2, 0, 2)]
+    assert read_versioned(spark, f"{store.path}/records").count() == 2
     deliver("a.dat", EARLIER, "1,2021,1,300", airt=4)
     assert update() == [(1, 1, 3), (2, 0, 2)]
     land(landing, "logger_lines", download("b.dat", [""], LATER))
@@ -105,19 +116,85 @@ def test_the_newest_version_wins_in_any_order_of_arrival(store, landing):
 
 def test_late_and_repeated_hours_correct_their_day_after_a_failure(store, landing):
     first = raw_hour(1, 2021, 1, 2400, ppt=1, airt=4)
-    land(landing, "hourly_raw", [first, raw_hour(1, 2021, 30, 100, ppt=-999)])
+    land(landing, "hourly_raw", [first, raw_hour(1, 2021, 32, 100, ppt=-999)])
     untouched = hourly.update_daily_totals(store, str(landing)).inputFiles()
     land(landing, "hourly_raw", [first, raw_hour(1, 2021, 1, 100, ppt=2, airt=99)])
-    with failure_before_writing("days"):
+    with failure_writing("days"):
         hourly.update_daily_totals(store, str(landing))
     days = hourly.update_daily_totals(store, str(landing))
     assert tuples(days, "date", "hours", "precip_total_mm", "no_hrly_records", "mean_temp") == [
         (date(2021, 1, 1), 2, 3, 2, 4),
-        (date(2021, 1, 30), 1, 0, 0, 10),
+        (date(2021, 2, 1), 1, 0, 0, 10),
     ]
     assert len(set(untouched) & set(days.inputFiles())) == 1
 
 
+def test_new_days_leave_the_files_of_earlier_periods_alone(store, landing):
+    history = [raw_hour(1, year, day, 100) for year in (2019, 2020) for day in range(1, 20)]
+    land(landing, "hourly_raw", history)
+    hourly.update_daily_totals(store, str(landing))
+    earlier = set(read_versioned(store.spark, f"{store.path}/hours").inputFiles())
+    land(landing, "hourly_raw", [raw_hour(1, 2021, day, 100) for day in range(1, 20)])
+    with failure_writing("days", written=True):
+        hourly.update_daily_totals(store, str(landing))
+    assert tuples(hourly.update_daily_totals(store, str(landing)), "hours") == [(1,)] * 57
+    assert earlier < set(read_versioned(store.spark, f"{store.path}/hours").inputFiles())
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(store, landing, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_PARTITION", 1)
+    for day in range(3):
+        land(landing, "hourly_raw", [raw_hour(1, 2021, day, 100)])
+    sizes, stream = [], runner.watch(store.spark, str(landing), "day INT")
+    store.process(stream, lambda batch: sizes.append(batch.count()))
+    assert sizes == [1, 1, 1]
+
+
+def test_a_flat_folder_is_refused_by_the_ingest_and_mirrored_instead(spark, store, landing):
+    def deliver(name, content):
+        (landing / name).write_bytes(content)
+        os.utime(landing / name, (1e9, 1e9))
+
+    def mirror():
+        return tuples(mirror_flat_folder(store, str(landing)), "file_name", "line_no", "X1", "X2")
+
+    landing.mkdir()
+    assert mirror() == []
+    deliver("é 1%+.dat", b'\xef\xbb\xbf1,2\r\n \r\xef\xbb\xbf3,4\n\xe2,5\n6\x00,"\n\t')
+    deliver("b.dat", b"7,7\n")
+    deliver("c.DAT", b"8,8\n")
+    with pytest.raises(ValueError, match="stream_flat_folder"):
+        downloads.ingest_new_files(spark, str(landing), f"{store.path}/raw", store.checkpoint_dir)
+    odd = [(1, 1, 2), (3, None, 4), (4, None, 5), (5, None, None), (6, None, None)]
+    first = [("b.dat", 1, 7, 7), *(("é 1%+.dat", *row) for row in odd)]
+    assert mirror() == first
+    files = file_states(landing.parent)
+    assert mirror() == first and file_states(landing.parent) == files
+
+    deliver("b.dat", b"9,9\n")
+    deliver("é 1%+.dat", b"")
+    assert mirror() == [("b.dat", 1, 9, 9)]
+    deliver("b.dat", b"0,0\n")
+    with failure_writing("records", written=True):
+        mirror()
+    deliver("b.dat", b"9,9\n")
+    assert mirror() == [("b.dat", 1, 9, 9)]
+
+
+def test_the_replayed_sample_files_end_as_their_newest_downloads(spark, data_dir, tmp_path):
+    files = pq.read_table(f"{data_dir}/logger_files.parquet").sort_by("downloaded_at").to_pylist()
+    rows = []
+    for name, content in {file["file_name"]: file["content"] for file in files}.items():
+        lines = re.split(rb"\r\n|\r|\n", content.removeprefix(b"\xef\xbb\xbf"))
+        rows += download(name, [re.sub(rb"[^ -~]", b"?", line).decode() for line in lines])
+    statement = f"SELECT * EXCLUDE (downloaded_at) FROM ({live_sql.STREAM_INGEST})"
+    assert_matches_sql(
+        live.stream_flat_folder(spark, data_dir),
+        f"{statement} WHERE file_name LIKE '%.dat'",
+        write_tables(tmp_path, logger_lines=rows),
+    )
+
+
 def test_a_faulty_cell_is_tallied_once(spark, store, landing):
     stations = frame(spark, "stations", [(1, 9, "a"), (2, None, "b")])
     for arrival in [(1, 2), (1, 3)]:
@@ -129,13 +206,14 @@ def test_a_faulty_cell_is_tallied_once(spark, store, landing):
 def test_a_windy_day_gets_one_notice_and_a_current_alert(store, landing):
     noon, dawn = datetime(2021, 1, 1, 12), datetime(2021, 1, 1, 6)
     land(landing, "hourly_filtered", [checked_hour(1, noon, maxw=20.115)])
-    with failure_before_writing("alerts"):
+    with failure_writing("alerts"):
         hourly.update_gust_alerts(store, str(landing))
     late = [checked_hour(1, dawn, maxw=30), checked_hour(2, dawn, maxw=20.11)]
     land(landing, "hourly_filtered", late)
     alerts = hourly.update_gust_alerts(store, str(landing))
     assert tuples(alerts) == [(1, noon.date(), dawn, noon, 2, 67.11)]
     assert tuples(hourly.gust_outbox(store).read()) == [(1, noon.date(), noon, 45.0)]
+    assert not os.path.exists(f"{store.checkpoint_dir}/state")
 
 
 def test_the_board_keeps_the_newest_readings_and_ages_without_arrivals(spark, store, landing):
