@@ -21,6 +21,7 @@ from stationqc.functions.literals import literal_table
 from stationqc.llm import arrays
 from stationqc.llm.batches import Batches, map_batches, map_groups, stored
 from stationqc.llm.centroids import CentroidGraph, balanced_centroids, paired_products
+from stationqc.llm.sampling import bounded_sample
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -70,7 +71,7 @@ def build_index(
     if usual is None:
         return PostingIndex(literal_table(rows.sparkSession, [], _FILED), np.zeros(0), None)
     vectors = vectors.where(F.size("vector") == usual["length"])
-    _, sample = _sample(vectors, sample_size, usual["count"], seed=0)
+    _, sample = _sample(vectors, sample_size, seed=0)
     lists = min(math.isqrt(usual["count"]), max_lists, len(sample))
     graph = CentroidGraph(balanced_centroids(_unit(sample), lists))
 
@@ -81,7 +82,7 @@ def build_index(
 
     postings = stored(map_batches(vectors, file, _FILED))
     index = PostingIndex(postings, _rows_per_list(postings, lists), graph)
-    tests = _sample(vectors, test_queries, usual["count"], seed=1)
+    tests = _sample(vectors, test_queries, seed=1)
     return _calibrated(index, vectors, *tests, k, recall)
 
 
@@ -142,12 +143,10 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return chosen.select(rows[id_col].cast("long").alias("vec_id"), vector.alias("vector"))
 
 
-def _sample(vectors: DataFrame, size: int, total: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of a repeatable sample of at most `size` rows."""
-    draw = F.xxhash64("vec_id", F.lit(seed)) / 2.0**64 + 0.5
-    sample = vectors.where(draw <= (1.2 * size + 50) / total).orderBy(draw).limit(size).toArrow()
+def _sample(vectors: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    sample = bounded_sample(vectors, "vec_id", size, seed).toArrow()
     if not sample.num_rows:
-        sample = vectors.orderBy(draw).limit(size).toArrow()
+        sample = vectors.orderBy("vec_id").limit(size).toArrow()
     (batch,) = sample.combine_chunks().to_batches()
     return batch["vec_id"].to_numpy(), _matrix(batch)
 
@@ -155,7 +154,7 @@ def _sample(vectors: DataFrame, size: int, total: int, seed: int) -> tuple[np.nd
 def _calibrated(
     index: PostingIndex, vectors: DataFrame, ids: np.ndarray, tests: np.ndarray, k: int, goal: float
 ) -> PostingIndex:
-    """The index with the smallest ratio at which the tests visit enough of their true neighbours."""
+    """The index with the smallest ratio at which the tests find enough true neighbours."""
 
     def brute_force(batches: Batches):
         for batch in batches:
@@ -200,7 +199,7 @@ def _home_lists(
 def _visited(
     graph: CentroidGraph, sizes: np.ndarray, units: np.ndarray, ratio: float, k: int
 ) -> np.ndarray:
-    """Which lists each query visits: those within the ratio, and at least one with over `k` rows."""
+    """The lists that each query visits: all within the ratio, and one with over `k` rows."""
     nodes, distances = graph.nearest(units)
     radii = ratio * np.maximum(distances[:, 0], _ROUNDING)
     ample = np.where(sizes[nodes] > k, distances, np.inf).min(axis=1)

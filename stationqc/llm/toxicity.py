@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stationqc.llm import arrays
 from stationqc.llm.batches import Batches, id_and_text, map_batches, ship_package, slices, stored
 from stationqc.llm.pu_learning import Examples, train
+from stationqc.llm.sampling import bounded_sample
 from stationqc.llm.shingles import shingle_sets
 from stationqc.sources.scratch import release
 
@@ -38,6 +39,10 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of each text, from 0 to 1."""
+        return _examples(texts, self.features).probabilities(self.weights)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -88,14 +93,13 @@ def score_toxicity(
 ) -> DataFrame:
     """Score every row: `doc_id`, `score` from 0 to 1, and `predicted`, 1 from a score of 0.5.
 
-    A null or empty text has no features and gets the lowest score that the model gives. Repeated
-    rows are scored once each.
+    A null or empty text has no features and gets the low score of the bias alone. Repeated rows
+    are scored once each.
     """
 
     def score(batches: Batches):
         for batch in slices(batches, _TEXT_BYTES):
-            examples = _examples(batch["text"], model.features)
-            yield batch["doc_id"], examples.probabilities(model.weights)
+            yield batch["doc_id"], model.scores(batch["text"])
 
     scores = map_batches(id_and_text(docs, id_col, text_col), score, "doc_id long, score double")
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -108,20 +112,18 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "tex
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         batches = slices([pa.record_batch({"text": texts.fill_null("")})], _TEXT_BYTES)
-        examples = (_examples(batch["text"], model.features) for batch in batches)
-        return pa.array(np.concatenate([[], *(own.probabilities(model.weights) for own in examples)]))
+        return pa.array(np.concatenate([[], *(model.scores(batch["text"]) for batch in batches)]))
 
     return docs.where(score(docs[text_col].cast("string")) < 0.5)
 
 
 def _draw(rows: DataFrame, limit: int, positive: bool) -> DataFrame:
-    order = F.xxhash64("doc_id", F.lit(positive))
-    drawn = rows.select("doc_id").orderBy(order).limit(limit).distinct()
+    drawn = bounded_sample(rows.select("doc_id"), "doc_id", limit, seed=int(positive)).distinct()
     return drawn.withColumn("positive", F.lit(positive))
 
 
 def _one_of_each_family(sample: DataFrame) -> DataFrame:
-    """Thin out texts with the same smallest shingle, or any word of a much-copied one would tell."""
+    """One text per smallest shingle. Otherwise every word of a much-copied text would tell."""
 
     def family(batches: Batches):
         for batch in slices(batches, _TEXT_BYTES):
