@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from stationqc.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     "morning",
     "raw_stage",
@@ -40,24 +42,28 @@ _READERS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions in `plans` that take a session and a data folder."""
+def all_jobs() -> Jobs:
+    """The weather jobs by name."""
+    modules = (importlib.import_module(f"stationqc.plans.{name}") for name in JOB_MODULES)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: types.ModuleType) -> Jobs:
+    """A module's public functions that take a session and a data folder, by name."""
     jobs = {}
-    for module_name in JOB_MODULES:
-        module = importlib.import_module(f"stationqc.plans.{module_name}")
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and not name.startswith("_"):
-                if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = member
+    for name, member in vars(module).items():
+        is_own = inspect.isfunction(member) and member.__module__ == module.__name__
+        if is_own and not name.startswith("_"):
+            if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+                jobs[name] = member
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("stationqc", description="Process weather-station records.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default the weather jobs."""
+    parser = argparse.ArgumentParser("stationqc", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -68,9 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stationqc").setLevel(logging.INFO)

@@ -103,7 +103,7 @@ def complete_series(
 
 
 def _filled(estimated: DataFrame, ranges: Ranges) -> DataFrame:
-    """Put estimates in place of absent readings, within their range and in order with the others."""
+    """Put estimates in place of absent readings, within range and in order with the others."""
     estimates = {name: F.col(f"{name}_estimate") for name in MAIN_MEASURES}
     estimates |= {name: clamp(estimates[name], *ranges[name]) for name in estimates.keys() & ranges}
     rows = estimated.withColumns({f"{name}_estimate": value for name, value in estimates.items()})

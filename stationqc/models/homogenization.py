@@ -41,8 +41,8 @@ def find_breaks(readings: DataFrame, min_shift: float = 1.0) -> DataFrame:
     passes = []
     for number in itertools.count(1):
         differences = daily_differences(days, min_readings=1)
-        shifts = _without_echoes(find_shifts(differences, min_shift, smoothing_days=_SMOOTHING_DAYS))
-        named = shifts.withColumnRenamed("shift_date", "break_date")
+        shifts = find_shifts(differences, min_shift, smoothing_days=_SMOOTHING_DAYS)
+        named = _without_echoes(shifts).withColumnRenamed("shift_date", "break_date")
         passes.append(materialize(named.withColumn("found_in_pass", F.lit(number))))
         found = reduce(DataFrame.unionByName, passes)
         if passes[-1].isEmpty():

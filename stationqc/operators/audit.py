@@ -187,11 +187,12 @@ def profile_records(records: DataFrame, years: Sequence[int]) -> DataFrame:
     records of the years, and the two kinds among them. Rain has its five fields only.
     """
     in_years, is_full = F.col("year").isin(*years), F.col("_full")
+    look_alikes = Window.partitionBy(*LEADING_FIELDS, "_apart")
     weights = {
         "all": F.col("lines"),
         "year": in_years,
         "rain": in_years & ~is_full,
-        "hourly": in_years & F.bool_and(is_full).over(Window.partitionBy(*LEADING_FIELDS, "_apart")),
+        "hourly": in_years & F.bool_and(is_full).over(look_alikes),
     }
     # Only the years' records need to meet their look-alikes; the noise of all others stays spread.
     apart = F.when(in_years, 0).otherwise(F.hash(*FIELDS))

@@ -56,7 +56,7 @@ def hours_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _changed_offers(lines: DataFrame) -> DataFrame:
-    """Each `moment` at which a file's `offer` for an hour changes, to an empty one if it lost it."""
+    """Each `moment` at which a file's `offer` for an hour changes. A lost hour's is empty."""
     records = with_kind(keep_on_the_hour(drop_invalid_keys(name_columns(parse_lines(lines)))))
     filled = F.array(*(F.coalesce(name, F.lit(MISSING)) for name in MEASURES))
     record = F.struct("_full", "airt", filled.alias("values")).alias("record")
@@ -95,9 +95,7 @@ def _winners(changes: DataFrame) -> DataFrame:
         .select(*RECORD_KEY, "moment", "source", "pos", "col.*")
     )
     order = F.struct(F.col("source") == LAST_FILE, "source", "pos").alias("order")
-    unlike_rain = on_offer.groupBy(*RECORD_KEY, "moment", "airt").agg(
-        F.when(F.bool_and("_full"), F.min(F.when(F.col("_full"), F.struct(order, "values")))).alias(
-            "first"
-        )
-    )
+    first = F.min(F.when(F.col("_full"), F.struct(order, "values")))
+    look_alikes = on_offer.groupBy(*RECORD_KEY, "moment", "airt")
+    unlike_rain = look_alikes.agg(F.when(F.bool_and("_full"), first).alias("first"))
     return unlike_rain.groupBy(*RECORD_KEY, "moment").agg(F.min("first")["values"].alias("values"))

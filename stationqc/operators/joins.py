@@ -32,10 +32,9 @@ def join_lookup(
     hot = counts.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
     hot = F.broadcast(materialize(hot.select(*keys, F.lit(SALTS).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    copies = lookup.join(hot, list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    own_salt, each_salt = F.pmod(F.hash(*spread_by), salts), F.sequence(F.lit(0), salts - 1)
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", own_salt)
+    copies = lookup.join(hot, list(keys), "left").withColumn("_salt", F.explode(each_salt))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 

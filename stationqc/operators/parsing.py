@@ -66,7 +66,7 @@ def source_order(position: str = "line_no", last_file: str = LAST_FILE) -> Colum
 
 
 def likely_of_years(lines: DataFrame, years: Sequence[int] | None) -> DataFrame:
-    """Drop most lines of other years, by a lenient look at the second field, to save parsing them."""
+    """Drop most lines of other years unparsed, after a lenient look at their second field."""
     if years is None:
         return lines
     second_field = F.substring_index(F.substring_index("line", ",", 2), ",", -1)

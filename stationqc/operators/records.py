@@ -62,7 +62,7 @@ def dedup_rows(rows: DataFrame) -> DataFrame:
 
 
 def count_copies(records: DataFrame) -> DataFrame:
-    """The distinct records, each with the source order of its first line and its number of `lines`."""
+    """The distinct records, each with its first source order and its number of `lines`."""
     return records.groupBy(*FIELDS).agg(F.min("_ord").alias("_ord"), F.count("*").alias("lines"))
 
 

@@ -54,7 +54,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_profile(spark: SparkSession, data_dir: str, year: int = PROCESSING_YEAR) -> DataFrame:
-    """Summarise every field of the parsed records and of minute rain, to see junk and bad clocks."""
+    """Summarise every field of the records and of minute rain, to see junk and wrong clocks."""
     return audit.profile_records(_records(spark, data_dir), [year])
 
 

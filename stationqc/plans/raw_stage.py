@@ -87,7 +87,7 @@ def headerless_export(
 
 
 def restored_records(lines: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-    """Restore archived downloads to files in scratch space, and read the years' records from them."""
+    """Restore archived downloads to files in scratch space, and read their records back."""
     spark = lines.sparkSession
     bundle = f"{scratch_dir(spark, 'restored')}/bundle"
     write_bundle(likely_of_years(lines, years), bundle)

@@ -43,8 +43,8 @@ def replay_tables(
 def replay_files(downloads: DataFrame, folder: str, arrivals: int) -> Iterator[int]:
     """Land whole downloads in a flat folder in the order of time, pausing after each arrival.
 
-    Each file takes the place of the one before it of that name, by a rename. The tasks write through
-    Arrow, so the folder must be on a file system that they share and that Arrow supports.
+    Each file takes the place of the one before it of that name, by a rename. The tasks write
+    through Arrow, so the folder must be on a file system that they share and that Arrow supports.
     """
     Folder(downloads.sparkSession, folder).create()
     location = folder if ":" in folder else os.path.abspath(folder)

@@ -58,6 +58,11 @@ def undated(sta, **measures):
     return checked_hour(sta, NEW_YEAR, dt=None, date=None, day_of_year=400, **measures)
 
 
+def temperatures(by_station):
+    series = (checked_series(sta, NEW_YEAR, airt=values) for sta, values in by_station.items())
+    return [row for rows in series for row in rows]
+
+
 def site(*stations):
     return [(sta, 9, "file") for sta in stations]
 
@@ -187,7 +192,8 @@ def test_diurnal_cycle_pools_the_years(run):
 
 
 def test_station_extremes(run):
-    rows = [checked_hour(1, hours(24 * n), maxair=high, ppt=0) for n, high in enumerate([5, 9, 5, 5])]
+    highs = enumerate([5, 9, 5, 5])
+    rows = [checked_hour(1, hours(24 * day), maxair=high, ppt=0) for day, high in highs]
     rows += checked_series(1, hours(1), minair=[-3, -7], ppt=[0.1, 0.2]) + [undated(1, maxw=30)]
     assert tuples(run("station_extremes", hourly_filtered=rows)) == [
         (1, "coldest", 1, date(2021, 1, 1), -7),
@@ -225,7 +231,7 @@ def test_long_observations(run):
 
 def test_peer_check_flags_only_beyond_five_degrees(run):
     by_station = {1: [5.2, 5.21, 30], 2: [0.1, 0.1, 0], 3: [0.3, 0.3, None], 4: [40, 40, 40]}
-    rows = [row for sta, airt in by_station.items() for row in checked_series(sta, NEW_YEAR, airt=airt)]
+    rows = temperatures(by_station)
     flagged = run("peer_check", hourly_filtered=rows, stations=[*site(1, 2, 3), (4, None, "file")])
     assert tuples(flagged) == [(1, hours(1), 9, 5.21, 2, approx(0.2), 5.01)]
 
@@ -248,7 +254,7 @@ def test_peer_regression_takes_the_best_peer_that_reported(run):
         3: [*weather, 5, 6, None],
         4: [None, *weather[1:], 7, 7, 7],
     }
-    rows = [row for sta, airt in by_station.items() for row in checked_series(sta, NEW_YEAR, airt=airt)]
+    rows = temperatures(by_station)
     estimates = run("peer_regression_fill", hourly_filtered=rows, stations=site(1, 2, 3, 4))
     assert tuples(estimates.where("sta = 1")) == [
         (1, hours(100), 2, 100, approx(1), approx(9)),
