@@ -13,7 +13,7 @@ _LONG_SPAN = 512
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary array without nulls, and offsets from 0. Nothing is copied."""
+    """A view of the bytes of a string or binary array without nulls, and offsets from 0."""
     if not len(values):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)

@@ -77,10 +77,12 @@ class CentroidGraph:
             best = np.where(expanded[rows], np.inf, distances[rows]).argmin(axis=1)
             expanded[rows, best] = True
             at, found, found_distances = self._step(vectors, rows, nodes[rows, best], seen)
+            # Pool each row's beam with what it has just found, and keep the nearest of them.
             place = np.searchsorted(rows, at)
             column = width + np.arange(len(at)) - np.searchsorted(at, at)
             padding = (0, 0), (0, column.max(initial=width) + 1 - width)
-            pooled_nodes, pooled_expanded = np.pad(nodes[rows], padding), np.pad(expanded[rows], padding)
+            pooled_nodes = np.pad(nodes[rows], padding)
+            pooled_expanded = np.pad(expanded[rows], padding)
             pooled = np.pad(distances[rows], padding, constant_values=np.inf)
             pooled_nodes[place, column], pooled[place, column] = found, found_distances
             kept = np.arange(len(rows))[:, None], pooled.argsort(axis=1, kind="stable")[:, :width]

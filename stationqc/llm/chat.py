@@ -39,6 +39,7 @@ FORMATTED = (
     "text string, token_ids array<int>, loss_mask array<boolean>"
 )
 
+_TURN_ORDER = ("conv_id", "section", "turn", "role", "text")
 _CHARACTERS_PER_BATCH = 2**20
 
 
@@ -80,7 +81,7 @@ def format_conversations(
         rows.join(overlong, "conv_id", "left")
         .withColumn("section", F.when(F.col("count").isNotNull(), section))
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", *map(F.asc_nulls_last, ("turn", "role", "text")))
+        .sortWithinPartitions(*map(F.asc_nulls_last, _TURN_ORDER))
         .select("conv_id", "section", "role", "text")
     )
 

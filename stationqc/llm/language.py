@@ -82,7 +82,7 @@ def identify_languages(
     """Give every row `doc_id`, `lang_pred` and as `score` the cosine, or 0 if that is negative.
 
     A null text or one without letters is `und` with score 0, and so is every text if the model
-    knows no language. A tie goes to the first language in the alphabet. Repeated rows each get a row.
+    knows no language. A tie goes to the first language in the alphabet. Repeated rows all stay.
     """
     units = model.prototypes / np.linalg.norm(model.prototypes, axis=1, keepdims=True)
     names = pa.array([UNDETERMINED, *model.languages])
@@ -95,7 +95,8 @@ def identify_languages(
             cosines = np.full((len(batch), len(names)), -np.inf)
             np.divide(profiles @ units.T, norms, out=cosines[:, 1:], where=norms > 0)
             cosines = cosines.round(12)
-            yield batch["doc_id"], names.take(cosines.argmax(axis=1)), cosines.max(axis=1).clip(0, 1)
+            scores = cosines.max(axis=1).clip(0, 1)
+            yield batch["doc_id"], names.take(cosines.argmax(axis=1)), scores
 
     texts = id_and_text(docs, id_col, text_col)
     return map_batches(texts, identify, "doc_id long, lang_pred string, score double")
@@ -103,7 +104,7 @@ def identify_languages(
 
 def letter_vectors(code_points: np.ndarray, dimensions: int) -> np.ndarray:
     """A row of +1 and -1 for each letter. It follows from the letter alone, so needs no table."""
-    cells = np.add.outer(code_points.astype("u8") << np.uint64(32), np.arange(dimensions, dtype="u8"))
+    cells = np.add.outer(code_points << 32, np.arange(dimensions)).astype(np.uint64)
     return (arrays.mix(cells) >> np.uint64(63)).astype(np.int8) * 2 - 1
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc.llm.bpe import encode_documents
+from stationqc.llm.chat import format_conversations
 from stationqc.llm.corpus import read_corpus_table
 from stationqc.llm.exact_dedup import exact_copies
 from stationqc.llm.jaccard import jaccard_components
@@ -15,7 +16,7 @@ from stationqc.llm.neighbours import build_index, search_index
 from stationqc.llm.packing import pack_documents, unpack_pieces
 from stationqc.llm.repeats import remove_repeats
 from stationqc.llm.token_files import read_token_files, write_token_files
-from stationqc.llm.tokens import WORD_TOKENIZER, tokenizer_file
+from stationqc.llm.tokens import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from stationqc.llm.toxicity import fit_toxicity, score_toxicity
 from stationqc.sources.scratch import output_root
 
@@ -96,6 +97,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render and encode every conversation, with a loss mask over what the assistant says."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, tokenizer_file(BYTE_TOKENIZER))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -163,7 +163,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int, slack: int) -> _Ru
     starts, ends, rows = (column[starts < ends] for column in (starts, ends, rows))
     anchors = arrays.hash_spans(data, starts + leads[starts], np.full(len(starts), length - slack))
 
-    # Periodic text has the same anchor over and over. Such runs are merged, up to a window's length.
+    # Periodic text has the same anchor over and over. Such runs merge, up to a window's length.
     starts, ends = starts - offsets[rows], ends - offsets[rows]
     new = arrays.changes(anchors) | arrays.changes(rows) | arrays.changes(starts // length)
     edges = np.append(np.flatnonzero(new), len(new))

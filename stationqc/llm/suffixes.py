@@ -63,7 +63,7 @@ class SuffixSorter:
     def __init__(self, text: np.ndarray, depth: int):
         self._depth = depth
         self._words = arrays.words_at(text, padding=depth + 2 * PERIOD)
-        # A rank stands for this many bytes, which end within the depth after any step to the sample.
+        # A rank stands for this many bytes, which fit into the depth after any step to the sample.
         self._rank_depth = max(0, depth - PERIOD + 1) // PERIOD * PERIOD
         self._ranks = self._rank_sample(len(text)) if self._rank_depth else None
 

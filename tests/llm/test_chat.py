@@ -13,7 +13,8 @@ from stationqc.llm.chat_audit import audit_conversations
 from tests.builders import frame, tuples
 from tests.llm.texts import ODD_TEXTS, with_clashing_columns
 
-FRAGMENTS = [*itertools.chain(*MARKERS.values()), "[ROLE]", "<|endoftext|>", *"\\[<]/s> \né🙂", "INST]"]
+CONTROLS = [*itertools.chain(*MARKERS.values()), "[ROLE]", "<|endoftext|>"]
+FRAGMENTS = [*CONTROLS, *"\\[<]/s> \né🙂", "INST]"]
 texts = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
@@ -58,7 +59,7 @@ def test_a_lossy_tokenizer_is_refused(word_file):
 
 
 def test_nulls_ties_repeats_and_long_texts(spark, byte_file):
-    ordered = [(0, "user", None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", "b")]
+    ordered = [(0, "user", None), *((1, "assistant", text) for text in "aab")]
     ordered += [(1, "user", "c"), (1, None, "d"), (None, "assistant", "long text " * 50_000)]
     rows = [(1, *turn) for turn in reversed(ordered)] + [(None, 0, "user", "lost")]
     rows += [(2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]

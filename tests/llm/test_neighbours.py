@@ -21,7 +21,8 @@ def units(matrix):
 
 
 def clustered(rng, count):
-    return units(rng.normal(size=(40, 16))[rng.integers(0, 40, count)] + rng.normal(0, 0.3, (count, 16)))
+    centres = rng.normal(size=(40, 16))
+    return units(centres[rng.integers(0, 40, count)] + rng.normal(0, 0.3, (count, 16)))
 
 
 def recall_and_exactness(found, matrix, query_ids):
