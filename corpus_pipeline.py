@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
+    python corpus_pipeline.py run --sf-dir CORPUS_FOLDER --save SEQUENCES --show 0
+
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns that they were given, whatever those are named. Rows without a
 `doc_id` cannot be referred to and go in any stage. An empty table passes through empty.
@@ -8,6 +10,7 @@ All but the last return the columns that they were given, whatever those are nam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationqc.cli import main
 from stationqc.llm.batches import stored
 from stationqc.llm.corpus import read_corpus_table
 from stationqc.llm.exact_dedup import exact_copies
@@ -69,7 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row's tokens into sequences of at most 4096. A null or empty text is one end id."""
+    """Pack all tokens into sequences of at most 4096. A null or empty text is one end id."""
     return pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
 
 
@@ -94,3 +97,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     ids = chosen.select(F.col("doc_id").alias("chosen_id"))
     return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
