@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stationqc.llm import arrays
 from stationqc.llm.batches import Batches, id_and_text, map_batches, slices, stored
+from stationqc.session import shuffle_partitions
 from stationqc.sources.scratch import release
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -31,7 +32,7 @@ def sha256(content: Column) -> Column:
 def exact_copies(
     docs: DataFrame,
     *,
-    salts: int = 64,
+    salts: int | None = None,
     digest: Callable[[Column], Column] = sha256,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -41,14 +42,18 @@ def exact_copies(
     Returns a row per document: `doc_id`, `keep_id`, `group_size`, `kept`, and the `digest` of its
     text without white space. The longest original text in code points stays, then the smallest id.
     Null, empty and blank texts form one group. Repeated rows each count, and only one is `kept`.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
+
+    `salts` is the number of shuffle partitions unless it is given, and changes no result.
     """
     local = map_batches(id_and_text(docs, id_col, text_col), _combine_locally, _LOCAL_GROUPS)
-    local = local.withColumns(
-        {"digest": digest(F.col("content")), "salt": F.pmod(F.xxhash64("best_id"), F.lit(salts))}
-    )
+    # The salt goes by task, so a retry that batches its rows anew still sends each the same way.
+    salt = F.spark_partition_id() % (salts or shuffle_partitions(docs.sparkSession))
+    local = local.withColumns({"digest": digest(F.col("content")), "salt": salt})
     salted = stored(
         _elect(local, "digest", "salt", "content").select(
             "digest",
+            "salt",
             F.when(F.col("won"), F.col("content")).alias("content"),
             F.col("winner_id").alias("best_id"),
             "best_chars",
@@ -58,8 +63,9 @@ def exact_copies(
         )
     )
     finalists = salted.where("won_salt").drop("won_salt", "members")
-    outcomes = _elect(finalists, "digest", "content").select("best_id", "winner_id", "total", "won")
-    groups = salted.select("best_id", "digest", "won_salt", "members").join(outcomes, "best_id")
+    finalist = ["salt", "best_id"]
+    outcomes = _elect(finalists, "digest", "content").select(*finalist, "winner_id", "total", "won")
+    groups = salted.select(*finalist, "digest", "won_salt", "members").join(outcomes, finalist)
     decisions = stored(
         groups.select("*", F.posexplode("members").alias("place", "doc_id")).select(
             "doc_id",
