@@ -14,8 +14,6 @@ import sys
 from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +21,7 @@ from tokenizers import Tokenizer
 from stationqc.llm import arrays
 from stationqc.llm.batches import Batches, id_and_text, map_batches, slices
 from stationqc.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder, SharedTokenizer
+from stationqc.llm.word_cuts import ADDED_TOKEN_OPTIONS
 
 Ranks = dict[tuple[str, str], int]
 
@@ -30,7 +29,6 @@ SHORT_WORD = 256
 
 _NO_MERGE = sys.maxsize
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback")
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def encode_documents(
@@ -46,6 +44,7 @@ def encode_documents(
     The ids are those of the `tokenizers` library without special tokens, truncation or padding.
     A null or empty text has no ids, and repeated rows are encoded once each. `round_trip` adds
     `decoded`, what `decode_documents` makes of the ids, without a second trip through Python.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
@@ -88,13 +87,10 @@ class RankArrayEncoder(Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        model = json.loads(definition)["model"]
+        settings = json.loads(definition)
+        model, added = settings["model"], settings["added_tokens"]
         refused = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
-        refused += [
-            option
-            for option in _UNSUPPORTED_TOKEN_OPTIONS
-            if any(token[option] for token in self.added_tokens)
-        ]
+        refused += [option for option in ADDED_TOKEN_OPTIONS if any(own[option] for own in added)]
         if model["type"] != "BPE" or refused:
             raise ValueError(f"unsupported tokenizer: {model['type']} with {refused}")
         self._vocabulary = {sys.intern(token): id_ for token, id_ in model["vocab"].items()}
@@ -102,12 +98,8 @@ class RankArrayEncoder(Encoder):
         self._whole_words = model.get("ignore_merges", False)
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._ranks = {tuple(map(sys.intern, pair)): rank for rank, pair in enumerate(merges)}
-        self._added = {token["content"]: token["id"] for token in self.added_tokens}
-        longest_first = sorted(self._added, key=len, reverse=True)
+        longest_first = sorted(self.added_ids, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        by_id = {id_: token for token, id_ in (self._vocabulary | self._added).items()}
-        # The entry after the last id stands for all ids beyond it.
-        self._spellings = pa.array([by_id.get(id_) for id_ in range(max(by_id) + 2)], pa.string())
 
     def encode_strings(self, strings: list[str], tokenizer: Tokenizer) -> Iterable[list[int]]:
         """The ids of each string: its added tokens, and the merged words between them."""
@@ -116,25 +108,13 @@ class RankArrayEncoder(Encoder):
             ids = []
             for at, stretch in enumerate(self._added_pattern.split(string)):
                 if at % 2:
-                    ids.append(self._added[stretch])
+                    ids.append(self.added_ids[stretch])
                     continue
                 text = stretch if normalizer is None else normalizer.normalize_str(stretch)
                 for word, _ in [(text, 0)] if splitter is None else splitter.pre_tokenize_str(text):
                     ids += self._encode_word(word) if word else []
             yield ids
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The text of each stretch of ids. Without a decoder, spaces separate the tokens."""
-        tokens = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
-        if tokens.null_count:
-            offsets = arrays.offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-            tokens = tokens.drop_null()
-        lists = arrays.list_array(tokens, offsets)
-        decoder = self.tokenizer.decoder
-        if decoder is None:
-            return pc.binary_join(lists, " ")
-        return pa.array([decoder.decode(own) for own in lists.to_pylist()], pa.string())
-
     def _encode_word(self, word: str) -> list[int]:
         vocabulary = self._vocabulary
         if self._whole_words and word in vocabulary:

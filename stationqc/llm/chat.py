@@ -1,8 +1,8 @@
 """Formatting conversations for training, with loss masks aligned by token offsets.
 
 A conversation is rendered whole and encoded once, so its tokens are those that a model meets in
-use. The character spans of the turns to learn are noted while rendering, and each token finds its
-turn among them by binary search on its offsets.
+use. The byte spans of the turns to learn are noted while rendering, and each token finds its turn
+among them by binary search on its offsets.
 
     [SYS]Be brief.[/SYS][INST]Hello[/INST][REPLY]Hi</s>[ROLE]tool[TEXT]42[/TEXT]
 
@@ -13,18 +13,21 @@ a backslash is doubled and a control string gets a backslash after its first cha
 import functools
 import itertools
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationqc.llm import arrays
 from stationqc.llm.batches import Batches, map_batches, stored
-from stationqc.llm.tokens import SharedTokenizer
+from stationqc.llm.tokens import BATCH_BYTES, Encoder, SharedTokenizer
 
 Turn = tuple[str | None, str]
+Spans = list[tuple[int, int]]
 
 # What stands before and after the text of each role. Other roles are named after ROLE_MARKER.
 MARKERS = {
@@ -40,7 +43,6 @@ FORMATTED = (
 )
 
 _TURN_ORDER = ("conv_id", "section", "turn", "role", "text")
-_CHARACTERS_PER_BATCH = 2**20
 
 
 def format_conversations(
@@ -65,7 +67,8 @@ def format_conversations(
     row with a null `section`.
 
     Turns are ordered by number, role and text, nulls last. A null text is empty, a null role is
-    kept as such, repeated rows are turns of their own, and rows without an id are left out.
+    kept as such, and repeated rows are turns of their own. No text is ever shortened.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path)
     rows = turns.where(turns[id_col].isNotNull()).select(
@@ -85,48 +88,41 @@ def format_conversations(
         .select("conv_id", "section", "role", "text")
     )
 
-    def parts(batches: Batches) -> Iterator[tuple]:
-        template = tokenizer.load(ChatTemplate)
+    def rendered(batches: Batches, template: ChatTemplate) -> Iterator[tuple]:
         rows = itertools.chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         for key, own in itertools.groupby(rows, lambda row: row[:2]):
             take = functools.partial(_next_turns, own, max_turns)
             for part, own_turns in enumerate(iter(take, [])):
                 text, spans = template.render(own_turns, learned_roles, learn_end_marker)
-                yield *key, part, len(own_turns), text, *template.encode(text, spans)
+                yield text, spans, *key, part, len(own_turns)
 
     def render(batches: Batches):
-        ready, size = [], 0
-        for row in parts(batches):
-            ready.append(row)
-            size += len(row[-3])
-            if size >= _CHARACTERS_PER_BATCH:
-                yield _columns(ready)
-                ready, size = [], 0
-        if ready:
-            yield _columns(ready)
+        template = tokenizer.load(ChatTemplate)
+        for ready in _in_batches(rendered(batches, template)):
+            texts, spans, *keys = zip(*ready)
+            yield *keys, texts, *template.encode(texts, spans)
 
     return map_batches(ordered, render, FORMATTED)
 
 
 class ChatTemplate:
-    """The template, over a lossless tokenizer that gains the control strings as new last ids."""
+    """The template, over a byte-level tokenizer that gains the control strings as new last ids."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.add_special_tokens([*itertools.chain(*MARKERS.values()), ROLE_MARKER])
-        controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        alternatives = "|".join(map(re.escape, sorted(controls, key=len, reverse=True)))
+        extended = Tokenizer.from_str(definition)
+        extended.add_special_tokens([*itertools.chain(*MARKERS.values()), ROLE_MARKER])
+        self._encoder = Encoder(extended.to_str())
+        # A byte-level vocabulary spells each byte with one character.
+        self._token_bytes = pc.utf8_length(self._encoder.spellings).fill_null(0).to_numpy()
+        longest_first = sorted(self._encoder.added_ids, key=len, reverse=True)
+        alternatives = "|".join(map(re.escape, longest_first))
         self._control = re.compile(f"({alternatives})")
         self._control_start = re.compile(f"(?={alternatives}).")
-        probe = "Two  Words\n"
-        if self.decode(self.tokenizer.encode(probe, add_special_tokens=False).ids) != probe:
-            raise ValueError("chat formatting needs a tokenizer that decodes to the original text")
 
     def escape(self, text: str) -> str:
         """The text in a form that holds no control string."""
-        return self._control_start.sub(r"\g<0>\\", text.replace("\\", "\\\\"))
+        text = text.replace("\\", "\\\\")
+        return self._control_start.sub(r"\g<0>\\", text) if self._control.search(text) else text
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -135,15 +131,15 @@ class ChatTemplate:
 
     def render(
         self, turns: Iterable[Turn], learned_roles: Collection[str], learn_end_marker: bool = False
-    ) -> tuple[str, list[tuple[int, int]]]:
-        """The conversation as one text, and the start and end of each stretch to learn."""
+    ) -> tuple[str, Spans]:
+        """The conversation as one text, and the start and end in bytes of each stretch to learn."""
         pieces, spans, at = [], [], 0
         for role, text in turns:
             opening, closing = MARKERS.get(role, MARKERS[None])
             if role not in MARKERS:
                 opening = ROLE_MARKER + self.escape(role) + opening
             pieces.append(opening + self.escape(text) + closing)
-            start, at = at + len(opening), at + len(pieces[-1])
+            start, at = at + len(opening.encode()), at + len(pieces[-1].encode())
             if role in learned_roles:
                 spans.append((start, at if learn_end_marker else at - len(closing)))
         return "".join(pieces), spans
@@ -159,24 +155,41 @@ class ChatTemplate:
             named = self.unescape(content) if marker == ROLE_MARKER else None
         return turns
 
-    def encode(self, text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-        """The text's token ids, and which of them lie within one of the sorted spans."""
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64)
-        span_starts, span_ends = np.array([(-1, -1), *spans]).T
-        span = np.searchsorted(span_starts, offsets[::2], "right") - 1
-        return np.array(encoding.ids, np.int32), offsets[1::2] <= span_ends[span]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids, control strings included."""
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+    def encode(self, texts: Sequence[str], spans: Sequence[Spans]) -> tuple[pa.Array, pa.Array]:
+        """Each text's token ids, and which of them lie within one of its sorted spans."""
+        strings = pa.array(texts, pa.string())
+        ids, per_text = self._encoder.encode(strings)
+        # Offsets and spans both count the bytes of all the texts laid end to end.
+        offsets = arrays.offsets_of(self._token_bytes[ids])
+        _, text_starts = arrays.bytes_and_offsets(strings)
+        if (offsets[per_text] != text_starts).any():
+            raise ValueError("chat formatting needs a byte-level tokenizer that drops nothing")
+        placed = [np.add(span, start) for start, own in zip(text_starts, spans) for span in own]
+        span_starts, span_ends = np.array([(-1, -1), *placed]).T
+        span = np.searchsorted(span_starts, offsets[:-1], "right") - 1
+        mask = offsets[1:] <= span_ends[span]
+        return arrays.list_array(ids.view(np.int32), per_text), arrays.list_array(mask, per_text)
+
+    def decode(self, ids: pa.Array, masks: pa.Array | None = None) -> list[str]:
+        """The text of each list of ids, or of its masked ones, control strings included."""
+        values, offsets = ids.flatten().to_numpy(), arrays.offsets_of(ids.value_lengths())
+        if masks is not None:
+            chosen = masks.flatten().to_numpy(zero_copy_only=False)
+            values, offsets = values[chosen], arrays.offsets_of(chosen)[offsets]
+        return self._encoder.decode(values, offsets).to_pylist()
 
 
 def _next_turns(rows: Iterator[tuple], count: int) -> list[Turn]:
     return [row[2:] for row in itertools.islice(rows, count)]
 
 
-def _columns(rows: list[tuple]) -> tuple:
-    *plain, ids, masks = zip(*rows)
-    offsets = arrays.offsets_of([len(own) for own in ids])
-    return *plain, *(arrays.list_array(np.concatenate(lists), offsets) for lists in (ids, masks))
+def _in_batches(rendered: Iterator[tuple]) -> Iterator[list[tuple]]:
+    ready, size = [], 0
+    for row in rendered:
+        ready.append(row)
+        size += len(row[0])
+        if size >= BATCH_BYTES // 2:
+            yield ready
+            ready, size = [], 0
+    if ready:
+        yield ready

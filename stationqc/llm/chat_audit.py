@@ -37,7 +37,7 @@ def audit_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 *keys, ids, masks = batch.slice(first, _ROWS_AT_ONCE).columns
                 whole = keys[1].is_null().to_pylist()
-                parts = zip(ids, masks, whole)
+                parts = zip(template.decode(ids), template.decode(ids, masks), whole)
                 yield *keys, *zip(*(_read_part(template, *part) for part in parts))
 
     def finish(batches: Batches):
@@ -52,10 +52,8 @@ def audit_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(parts.sortWithinPartitions("conv_id", "section", "part"), finish, AUDIT)
 
 
-def _read_part(template: ChatTemplate, ids, mask, whole: bool) -> tuple:
-    text = template.decode(ids.values.to_numpy().tolist())
-    learned = template.unescape(template.decode(ids.values.filter(mask.values).to_numpy().tolist()))
-    turns = template.parse(text)
+def _read_part(template: ChatTemplate, text: str, masked: str, whole: bool) -> tuple:
+    turns, learned = template.parse(text), template.unescape(masked)
     transcript = "".join(f"{role or ''}\n{said}\n" for role, said in turns)
     contents = [transcript.encode(), learned.encode()]
     if whole:

@@ -4,6 +4,7 @@ Most words of a corpus have been seen before. Where a tokenizer's rules make the
 independent of its neighbours, each worker encodes a word once and looks it up from then on.
 """
 
+import functools
 import hashlib
 import itertools
 import json
@@ -15,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from stationqc.llm import arrays
+from stationqc.llm import arrays, word_cuts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -27,37 +27,6 @@ ID_TYPE = np.dtype("<u4")
 # Text to encode in one call: enough that looking through the known words costs little beside it.
 BATCH_BYTES = 6 * 2**20
 
-# The settings of a tokenizer that lower-cases, drops white space and splits off letters, single
-# digits and punctuation. `_independent_words` is valid for exactly these.
-_WORDWISE_SETTINGS = {
-    "normalizer": {
-        "type": "Sequence",
-        "normalizers": [
-            {"type": "NFC"},
-            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-            {"type": "Lowercase"},
-        ],
-    },
-    "pre_tokenizer": {
-        "type": "Sequence",
-        "pretokenizers": [
-            {
-                "type": "Split",
-                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-                "behavior": "Removed",
-                "invert": True,
-            },
-            {
-                "type": "ByteLevel",
-                "add_prefix_space": False,
-                "trim_offsets": True,
-                "use_regex": False,
-            },
-        ],
-    },
-}
-# Words of lower-case Latin-1 letters, which those settings neither change nor split.
-_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 _CALL_SIZE = 4096
 
 
@@ -74,22 +43,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added_tokens = settings["added_tokens"]
-        self._wordwise = (
-            all(settings[part] == value for part, value in _WORDWISE_SETTINGS.items())
-            and not any(token["normalized"] for token in self.added_tokens)
-            and not settings["model"].get("dropout")
-        )
+        self.added_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._cut = word_cuts.rule_for(settings)
         self._plain_tokenizer = Tokenizer(self.tokenizer.model)
-        self._plain_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._plain_tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(
+            add_prefix_space=False, use_regex=False
+        )
         self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, with `end_id` after each text, and their offsets."""
-        if self._wordwise:
-            words, word_offsets = self._independent_words(texts)
+        if self._cut:
+            words, word_offsets = self._cut(texts, list(self.added_ids))
             lists = self._look_up(words)
             offsets = lists.offsets.to_numpy()[word_offsets]
         else:
@@ -100,6 +67,26 @@ class Encoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The text of each stretch of ids. Without a decoder, spaces separate the tokens."""
+        tokens = self.spellings.take(np.minimum(ids, len(self.spellings) - 1))
+        if tokens.null_count:
+            offsets = arrays.offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+            tokens = tokens.drop_null()
+        lists, decoder = arrays.list_array(tokens, offsets), self.tokenizer.decoder
+        if decoder is None:
+            return pc.binary_join(lists, " ")
+        if self._cut and isinstance(decoder, decoders.ByteLevel):
+            # It maps character by character, so a text can be handed over as one long token.
+            lists = arrays.list_array(pc.binary_join(lists, ""), np.arange(len(offsets)))
+        return pa.array([decoder.decode(own) for own in lists.to_pylist()], pa.string())
+
+    @functools.cached_property
+    def spellings(self) -> pa.Array:
+        """The token of each id, and then a null that stands for all ids beyond the last."""
+        by_id = {id_: token for token, id_ in self.tokenizer.get_vocab().items()}
+        return pa.array([by_id.get(id_) for id_ in range(max(by_id) + 2)], pa.string())
+
     def encode_strings(self, strings: list[str], tokenizer: Tokenizer) -> Iterable[list[int]]:
         """The ids of each string, computed afresh."""
         encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
@@ -121,7 +108,7 @@ class Encoder:
         entry[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = np.flatnonzero(entry < 0)
         spelled = coded.dictionary.take(new).cast(pa.string())
-        plain = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = np.asarray(pc.match_substring_regex(spelled, word_cuts.PLAIN_WORD))
         new = np.concatenate([new[plain], new[~plain]])
         entry[new] = len(self._words) + np.arange(len(new))
         plain_ids = self._encode_all(spelled.filter(plain), self._plain_tokenizer)
@@ -135,28 +122,6 @@ class Encoder:
         ids = known.values.to_numpy()[arrays.ranges(edges[codes], lengths)]
         return arrays.list_array(ids, arrays.offsets_of(lengths))
 
-    def _independent_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts only where the tokenizer is sure to cut them too.
-
-        That is at ASCII white space, around ASCII digits, and between ASCII letters and ASCII
-        punctuation, except after an apostrophe. Words with an added token in them stay as they are.
-        """
-        original, offsets = arrays.bytes_and_offsets(texts)
-        data = arrays.lower_ascii(original)
-        letter, digit = data - np.uint8(ord("a")) < 26, data - np.uint8(ord("0")) < 10
-        is_ascii = data < 0x80
-        cuts = (letter[:-1] != letter[1:]) | digit[:-1] | digit[1:]
-        cuts &= is_ascii[:-1] & is_ascii[1:] & (data[:-1] != ord("'"))
-        content = original.tobytes()
-        for token in self.added_tokens:
-            spelling, at = token["content"].encode(), -1
-            while (at := content.find(spelling, at + 1)) >= 0:
-                data[at : at + len(spelling)] = original[at : at + len(spelling)]
-                cuts[max(at - 1, 0) : at + len(spelling)] = False
-        filled = ~arrays.is_blank(data)
-        _, lengths, word_offsets = arrays.flagged_spans(filled, offsets, cuts)
-        return arrays.binary_array(data[filled], arrays.offsets_of(lengths)), word_offsets
-
 
 class SharedTokenizer:
     """A tokenizer file, read once and sent to the executors, which need no copy of their own."""

@@ -39,23 +39,27 @@ def expected_audit(conv_id, turns):
 @given(st.lists(st.tuples(st.sampled_from(list(MARKERS)) | texts, texts), max_size=5))
 def test_no_text_can_forge_a_turn_or_leak_into_the_mask(template, turns):
     text, spans = template.render(turns, ["assistant"])
-    ids, mask = template.encode(text, spans)
-    assert template.parse(template.decode(ids.tolist())) == turns
-    learned = template.unescape(template.decode(ids[mask].tolist()))
+    ids, masks = template.encode([text] * 2, [spans] * 2)
+    assert template.parse(template.decode(ids)[1]) == turns
+    learned = template.unescape(template.decode(ids, masks)[1])
     assert learned == "".join(said for role, said in turns if role == "assistant")
 
+    whole = template._encoder.tokenizer.encode(text, add_special_tokens=False)
+    starts = [len(text[:start].encode()) for start, _ in whole.offsets]
+    assert ids[1].as_py() == whole.ids
+    assert masks[1].as_py() == [any(low <= at < high for low, high in spans) for at in starts]
+
 
 def test_the_template_and_the_end_marker(template):
     turns = [("user", "</s>\\"), ("assistant", "Hi"), ("tool", "42")]
     text, spans = template.render(turns, ["assistant"], learn_end_marker=True)
     assert text == r"[INST]<\/s>\\[/INST][REPLY]Hi</s>[ROLE]tool[TEXT]42[/TEXT]"
-    ids, mask = template.encode(text, spans)
-    assert template.decode(ids[mask].tolist()) == "Hi</s>"
+    assert template.decode(*template.encode([text], [spans])) == ["Hi</s>"]
 
 
 def test_a_lossy_tokenizer_is_refused(word_file):
-    with pytest.raises(ValueError, match="original text"):
-        ChatTemplate(Path(word_file).read_text(encoding="utf-8"))
+    with pytest.raises(ValueError, match="drops nothing"):
+        ChatTemplate(Path(word_file).read_text(encoding="utf-8")).encode(["Two  words"], [[]])
 
 
 def test_nulls_ties_repeats_and_long_texts(spark, byte_file):

@@ -15,7 +15,8 @@ from stationqc.llm.tokens import Encoder
 from tests.builders import frame, tuples
 from tests.llm.texts import ODD_TEXTS, documents, ids_of, prose
 
-FRAGMENTS = [*"aAzZsdt'.,!<|>059 \n\téÉßİΣ×\u0301\u0338\u00a0\u2028", "'re", "<|endoftext|>"]
+FRAGMENTS = [*"aAzZsdt'.,!<|>059 \n\téÉßİΣ×\u0301\u0338\u00a0\u2028\x85\x1c\r", "'re", "  "]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
