@@ -63,7 +63,8 @@ def build_index(
     `closure` times as far as its nearest.
 
     A vector takes no part if it has no id, is null or zero, has a null or non-finite component, or
-    is not of the most common length. A repeated row is found once.
+    is not of the most common length. A repeated row is found once. Other columns are ignored, and
+    an empty table gives an index in which nothing is found.
     """
     vectors = _usable(rows, id_col, vector_col)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()

@@ -63,7 +63,7 @@ def write_token_files(
 
     A null or empty text gives just the end id. A document longer than `block_tokens` makes its
     block longer, and repeated rows are stored once each. An empty table gives an empty store.
-    `path` must not hold a store yet.
+    Rows without an id are left out, and other columns are ignored. `path` must hold no store yet.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
