@@ -10,7 +10,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +77,16 @@ def slices(batches: Batches, max_bytes: int, max_rows: int = 2**16, by: str = "t
             first += count
 
 
+def summary_by(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
+    """The key and an aggregate of its rows, for joining back on a key that may be hot.
+
+    Spark splits a skewed join only if it shuffles both sides. Here the key comes out of an
+    aggregate too, so Spark does not take the summary for already partitioned.
+    """
+    groups = rows.groupBy(F.col(key).alias("_group"))
+    return groups.agg(F.max(key).alias(key), aggregate).drop("_group")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared scratch space, and free the shuffle files that led to it.
 

@@ -7,12 +7,12 @@ The number of edges never grows, and even a long chain needs only about its loga
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationqc.llm.batches import stored
+from stationqc.llm.batches import stored, summary_by
 from stationqc.sources.scratch import release
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """From a table of two id columns, `node` and `root` for each node that reaches a smaller one."""
+    """From two columns of linked ids, `node` and `root` for each node that reaches a smaller one."""
     one, other = (links[name] for name in links.columns)
     downward = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
@@ -26,14 +26,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's smallest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    lowest = summary_by(edges, "node", F.min("root")).toDF("root", "lowest")
     moved = edges.join(lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all of its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = summary_by(edges, "node", F.min("root").alias("lowest"))
     attached = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(lowest, "node").select(attached, "lowest").toDF("node", "root").distinct()
 

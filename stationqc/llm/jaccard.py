@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationqc.llm.batches import id_and_text, stored
+from stationqc.llm.batches import id_and_text, stored, summary_by
 from stationqc.llm.components import smallest_reachable
 from stationqc.llm.shingles import shingle_lists, shingle_profiles
 from stationqc.session import shuffle_partitions
@@ -43,10 +43,11 @@ def jaccard_components(
     Returns a row per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that it
     can reach. A null, empty or blank text has no shingles and is alone. A similarity equal to the
     threshold links. Repeated rows get one result row each.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
 
-    Each document is first compared with the most central holders of its rarest shingles. After that,
-    all candidates that those links have not already connected are compared. So a group of near
-    copies costs about as much as it has members, not pairs.
+    Each document is first compared with the most central holders of its rarest shingles. Then all
+    candidates that those links have not already connected are compared. So a group of near copies
+    costs about as much as it has members, not pairs.
     """
     join = _VerticalJoin(id_and_text(docs, id_col, text_col), n, threshold)
     around_hubs = smallest_reachable(join.links(join.hub_pairs()).select("left_id", "right_id"))
@@ -95,10 +96,8 @@ class _VerticalJoin:
         """Pair each early shingle's holders with the holder in which it comes earliest."""
         postings = self._postings()
         centrality = F.struct(F.col("remaining") / F.col("size"), "doc_id")
-        hubs = postings.groupBy("shingle").agg(
-            F.max_by(F.struct("doc_id", "size", "reach"), centrality).alias("other")
-        )
-        return _distinct_pairs(postings.join(hubs, "shingle"))
+        hub = F.max_by(F.struct("doc_id", "size", "reach"), centrality).alias("other")
+        return _distinct_pairs(postings.join(summary_by(postings, "shingle", hub), "shingle"))
 
     def pairs_across(self, roots: DataFrame | None) -> DataFrame:
         """All pairs that share an early shingle, pass the filters and differ in their root."""
@@ -113,11 +112,8 @@ class _VerticalJoin:
             F.struct("doc_id", "size", "reach").alias("other"),
         )
         # A posting meets a summary of each group first, and its members only if one could fit.
-        summaries = indexed.groupBy("shingle", "other_group").agg(
-            F.struct(F.min("other.size").alias("size"), F.max("other.reach").alias("reach")).alias(
-                "other"
-            )
-        )
+        best_case = F.struct(F.min("other.size").alias("size"), F.max("other.reach").alias("reach"))
+        summaries = indexed.groupBy("shingle", "other_group").agg(best_case.alias("other"))
         probes = postings.join(summaries, "shingle").where(
             (F.col("group") != F.col("other_group")) & _is_smaller() & _within_reach()
         )
@@ -153,7 +149,7 @@ class _VerticalJoin:
         profiles = stored(shingle_profiles(texts, n, fragments))
         linkable = (F.col("size") > 0) & self._suffices(F.col("shared"), F.col("size"))
         marked = profiles.withColumn("linkable", linkable)
-        sets = marked.where("linkable").groupBy("fingerprint").agg(F.min("doc_id").alias("set_id"))
+        sets = summary_by(marked.where("linkable"), "fingerprint", F.min("doc_id").alias("set_id"))
         alone = marked.where("not linkable").withColumn("set_id", F.col("doc_id"))
         members = marked.where("linkable").join(sets, "fingerprint").unionByName(alone)
         members = stored(members.select("doc_id", "size", "set_id", "linkable"))
@@ -172,7 +168,8 @@ class _VerticalJoin:
         size = F.size("shingles").cast("long").alias("size")
         held = sets.select("doc_id", size, F.explode("shingles").alias("shingle"))
         counts = held.groupBy("shingle").count().where(F.col("count") > 1)
-        levels = stored(counts.select("shingle", F.ceil(F.log2("count")).cast("int").alias("level")))
+        level = F.ceil(F.log2("count")).cast("int").alias("level")
+        levels = stored(counts.select("shingle", level))
         hash_range = F.shiftright("shingle", 64 - _HASH_RANGE_BITS).cast("int")
         fragment = (F.shiftleft("level", _HASH_RANGE_BITS) + hash_range).alias("fragment")
         from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("fragment"))

@@ -29,7 +29,7 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = arrays.bytes_and_offsets(texts)
     starts, lengths, word_offsets = arrays.flagged_spans(~arrays.is_blank(data), offsets)
-    words = np.append(arrays.hash_spans(arrays.lower_ascii(data), starts, lengths), np.zeros(n, "u8"))
+    words = np.pad(arrays.hash_spans(arrays.lower_ascii(data), starts, lengths), (0, n))
     word_counts = np.diff(word_offsets)
     counts = np.where(word_counts < n, word_counts > 0, word_counts - n + 1)
     offsets = arrays.offsets_of(counts)
@@ -92,7 +92,8 @@ def shingle_profiles(texts: DataFrame, n: int, fragments: int) -> DataFrame:
                 arrays.binary_array(holders, edges),
             )
 
-    replies = map_groups(map_batches(texts, deal, _CELLS), ["fragment"], _sole_holders, _REPLIES)
+    cells = map_batches(texts, deal, _CELLS).repartitionById(fragments, "fragment")
+    replies = map_groups(cells, ["fragment"], _sole_holders, _REPLIES)
     return map_groups(replies, ["batch"], _sum_replies, PROFILES)
 
 
