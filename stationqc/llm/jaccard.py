@@ -80,6 +80,21 @@ def jaccard_pairs(
     return pairs, join.members.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
 
 
+def count_links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `n_links`, the number of similar documents, to the membership of `jaccard_pairs`.
+
+    Copies are counted by the size of their set and never paired up. Repeated rows are one document,
+    and a text without words has no links.
+    """
+    sets = summary_by(members, "set_id", F.count_distinct("doc_id").alias("documents"))
+    one_way = pairs.select("left_id", "right_id").toDF("set_id", "other_id")
+    both_ways = one_way.union(one_way.select("other_id", "set_id"))
+    similar = both_ways.join(sets.toDF("other_id", "documents"), "other_id").drop("other_id")
+    same = sets.withColumn("documents", F.col("documents") - 1)
+    totals = summary_by(similar.unionByName(same), "set_id", F.sum("documents").alias("n_links"))
+    return members.join(totals, "set_id").select(*members.columns, "n_links")
+
+
 class _VerticalJoin:
     """The stored segments of a corpus, and the steps of the join over them."""
 

@@ -1,10 +1,12 @@
+import itertools
 import random
+from collections import Counter
 
 import pytest
 
 from stationqc.llm import jaccard, queries, queries_sql
 from stationqc.llm.components import smallest_reachable
-from stationqc.llm.jaccard import jaccard_components, jaccard_pairs
+from stationqc.llm.jaccard import count_links, jaccard_components, jaccard_pairs
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_sql
 from tests.llm import brute_force
@@ -43,13 +45,19 @@ def test_components_match_brute_force(spark, families, n, threshold):
 def test_pairs_and_membership_lose_no_link(spark, families):
     pairs, members = jaccard_pairs(documents(spark, families))
     set_of = dict(tuples(members, "doc_id", "set_id"))
+    similar = brute_force.similar_pairs(families)
     expected = {
         (*sorted((set_of[left], set_of[right])), overlap)
-        for (left, right), overlap in brute_force.similar_pairs(families).items()
+        for (left, right), overlap in similar.items()
         if brute_force.shingle_set(families[left]) != brute_force.shingle_set(families[right])
     }
     assert tuples(pairs, "left_id", "right_id", "overlap") == sorted(expected)
 
+    links = Counter(itertools.chain(*similar))
+    counted = tuples(count_links(pairs, members.union(members)), "doc_id", "n_links")
+    assert counted == sorted((id_, links[id_]) for id_ in [*set_of] * 2)
+    assert count_links(pairs.limit(0), members.limit(0)).count() == 0
+
 
 def test_the_threshold_itself_links_and_repeated_rows_stay(spark):
     words = [f"w{number}" for number in range(10)]
