@@ -25,7 +25,6 @@ from stationqc.llm.sampling import bounded_sample
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
-_FILED = "list long, vec_id long, vector array<double>"
 _CANDIDATES = "query_id long, vec_id long, score double"
 _RATIOS = (*(1 + 0.01 * 1.08**step for step in range(120)), math.inf)
 _ROWS_AT_ONCE = 1024
@@ -70,7 +69,8 @@ def build_index(
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
-        return PostingIndex(literal_table(rows.sparkSession, [], _FILED), np.zeros(0), None)
+        nothing = literal_table(rows.sparkSession, [], _filed(vectors))
+        return PostingIndex(nothing, np.zeros(0), None)
     vectors = vectors.where(F.size("vector") == usual["length"])
     _, sample = _sample(vectors, sample_size, seed=0)
     lists = min(math.isqrt(usual["count"]), max_lists, len(sample))
@@ -81,7 +81,7 @@ def build_index(
             at, nodes = _home_lists(graph, _unit(_matrix(batch)), replicas, closure)
             yield nodes, batch["vec_id"].take(at), batch["vector"].take(at)
 
-    postings = stored(map_batches(vectors, file, _FILED))
+    postings = stored(map_batches(vectors, file, _filed(vectors)))
     index = PostingIndex(postings, _rows_per_list(postings, lists), graph)
     tests = _sample(vectors, test_queries, seed=1)
     return _calibrated(index, vectors, *tests, k, recall)
@@ -115,7 +115,7 @@ def search_index(
 
     usable = _usable(queries, id_col, vector_col)
     usable = usable.where(F.size("vector") == graph.centroids.shape[1])
-    probes = stored(map_batches(usable, probe, _FILED))
+    probes = stored(map_batches(usable, probe, _filed(usable)))
     tiling = {
         "list": np.arange(len(sizes)),
         "pages": -(-sizes // tile_rows),
@@ -138,12 +138,18 @@ def search_index(
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vector = rows[vector_col].cast("array<double>")
+    """The ids and vectors that take part. Single precision is widened only inside tasks."""
+    ((_, kind),) = rows.select(rows[vector_col]).dtypes
+    vector = rows[vector_col].cast(kind if kind == "array<float>" else "array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     chosen = rows.where(rows[id_col].isNotNull() & usable)
     return chosen.select(rows[id_col].cast("long").alias("vec_id"), vector.alias("vector"))
 
 
+def _filed(vectors: DataFrame) -> str:
+    return f"list long, vec_id long, vector {dict(vectors.dtypes)['vector']}"
+
+
 def _sample(vectors: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     sample = bounded_sample(vectors, "vec_id", size, seed).toArrow()
     if not sample.num_rows:
@@ -262,7 +268,7 @@ def _in_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two: no cosine changes, and none overflows."""
-    matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+    matrix = batch["vector"].flatten().to_numpy().astype(np.float64).reshape(len(batch), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

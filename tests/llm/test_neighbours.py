@@ -72,6 +72,15 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
 
 
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark):
+    matrix = clustered(np.random.default_rng(2), 400).astype(np.float32).astype(float)
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    index = build_index(table.withColumn("embedding", table["embedding"].cast("array<float>")))
+    assert dict(index.postings.dtypes)["vector"] == "array<float>"
+    found = tuples(search_index(index, table.where("vec_id % 10 = 0")))
+    assert recall_and_exactness(found, matrix, np.arange(0, 400, 10)) >= 0.9
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]], ids=["no vector", "one vector"])
 def test_nothing_to_find(spark, rows):
     table = embeddings(spark, rows)
