@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from stationqc.llm import arrays
 from stationqc.llm.batches import Batches, id_and_text, map_batches, slices
-from stationqc.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder, SharedTokenizer
+from stationqc.llm.tokens import BATCH_BYTES, ID_TYPE, RESPELLING_OPTIONS, Encoder, SharedTokenizer
 from stationqc.llm.word_cuts import ADDED_TOKEN_OPTIONS
 
 Ranks = dict[tuple[str, str], int]
@@ -28,7 +28,7 @@ Ranks = dict[tuple[str, str], int]
 SHORT_WORD = 256
 
 _NO_MERGE = sys.maxsize
-_UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback")
+_UNSUPPORTED_MODEL_OPTIONS = ("dropout", *RESPELLING_OPTIONS)
 
 
 def encode_documents(
@@ -94,7 +94,6 @@ class RankArrayEncoder(Encoder):
         if model["type"] != "BPE" or refused:
             raise ValueError(f"unsupported tokenizer: {model['type']} with {refused}")
         self._vocabulary = {sys.intern(token): id_ for token, id_ in model["vocab"].items()}
-        self._suffix = model.get("end_of_word_suffix") or ""
         self._whole_words = model.get("ignore_merges", False)
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._ranks = {tuple(map(sys.intern, pair)): rank for rank, pair in enumerate(merges)}

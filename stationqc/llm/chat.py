@@ -17,7 +17,6 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,8 +111,6 @@ class ChatTemplate:
         extended = Tokenizer.from_str(definition)
         extended.add_special_tokens([*itertools.chain(*MARKERS.values()), ROLE_MARKER])
         self._encoder = Encoder(extended.to_str())
-        # A byte-level vocabulary spells each byte with one character.
-        self._token_bytes = pc.utf8_length(self._encoder.spellings).fill_null(0).to_numpy()
         longest_first = sorted(self._encoder.added_ids, key=len, reverse=True)
         alternatives = "|".join(map(re.escape, longest_first))
         self._control = re.compile(f"({alternatives})")
@@ -160,7 +157,7 @@ class ChatTemplate:
         strings = pa.array(texts, pa.string())
         ids, per_text = self._encoder.encode(strings)
         # Offsets and spans both count the bytes of all the texts laid end to end.
-        offsets = arrays.offsets_of(self._token_bytes[ids])
+        offsets = arrays.offsets_of(self._encoder.spelled_lengths[ids])
         _, text_starts = arrays.bytes_and_offsets(strings)
         if (offsets[per_text] != text_starts).any():
             raise ValueError("chat formatting needs a byte-level tokenizer that drops nothing")

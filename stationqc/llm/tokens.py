@@ -26,8 +26,15 @@ END_ID = 2
 ID_TYPE = np.dtype("<u4")
 # Text to encode in one call: enough that looking through the known words costs little beside it.
 BATCH_BYTES = 6 * 2**20
+# Options of a BPE model under which a word's tokens may spell more than the word.
+RESPELLING_OPTIONS = ("unk_token", "continuing_subword_prefix", "byte_fallback")
 
 _CALL_SIZE = 4096
+_WORDS_PER_STRING = 32
+# A byte-level vocabulary spells a printable byte as itself, and the others in turn from U+0100 on.
+_BYTE_ALPHABET = frozenset(pre_tokenizers.ByteLevel.alphabet())
+_UNPRINTABLE_BYTES = [byte for byte in range(256) if chr(byte) not in _BYTE_ALPHABET]
+_BYTE_OF_STAND_IN = dict(enumerate(_UNPRINTABLE_BYTES, 0x100))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,9 +52,15 @@ class Encoder:
         self.tokenizer.no_padding()
         self.added_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._cut = word_cuts.rule_for(settings)
+        model = settings["model"]
+        self._suffix = model.get("end_of_word_suffix") or ""
+        self._respells = model.get("type") != "BPE" or any(map(model.get, RESPELLING_OPTIONS))
         self._plain_tokenizer = Tokenizer(self.tokenizer.model)
-        self._plain_tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(
-            add_prefix_space=False, use_regex=False
+        self._plain_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.CharDelimiterSplit("\n"),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
         )
         self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.binary())
@@ -69,16 +82,20 @@ class Encoder:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each stretch of ids. Without a decoder, spaces separate the tokens."""
-        tokens = self.spellings.take(np.minimum(ids, len(self.spellings) - 1))
+        decoder = self.tokenizer.decoder
+        byte_level = isinstance(decoder, decoders.ByteLevel)
+        by_id = self._token_bytes if byte_level else self.spellings
+        tokens = by_id.take(np.minimum(ids, len(by_id) - 1))
         if tokens.null_count:
             offsets = arrays.offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
             tokens = tokens.drop_null()
-        lists, decoder = arrays.list_array(tokens, offsets), self.tokenizer.decoder
+        if byte_level:
+            data, edges = arrays.bytes_and_offsets(tokens)
+            contents = arrays.binary_array(data, edges[offsets]).to_pylist()
+            return pa.array([own.decode(errors="replace") for own in contents], pa.string())
+        lists = arrays.list_array(tokens, offsets)
         if decoder is None:
             return pc.binary_join(lists, " ")
-        if self._cut and isinstance(decoder, decoders.ByteLevel):
-            # It maps character by character, so a text can be handed over as one long token.
-            lists = arrays.list_array(pc.binary_join(lists, ""), np.arange(len(offsets)))
         return pa.array([decoder.decode(own) for own in lists.to_pylist()], pa.string())
 
     @functools.cached_property
@@ -87,6 +104,15 @@ class Encoder:
         by_id = {id_: token for token, id_ in self.tokenizer.get_vocab().items()}
         return pa.array([by_id.get(id_) for id_ in range(max(by_id) + 2)], pa.string())
 
+    @functools.cached_property
+    def spelled_lengths(self) -> np.ndarray:
+        """The characters in each id's token. A byte-level vocabulary has one for each byte."""
+        return pc.utf8_length(self.spellings).fill_null(0).to_numpy()
+
+    @functools.cached_property
+    def _token_bytes(self) -> pa.Array:
+        return pa.array([own and _bytes_of(own) for own in self.spellings.to_pylist()], pa.binary())
+
     def encode_strings(self, strings: list[str], tokenizer: Tokenizer) -> Iterable[list[int]]:
         """The ids of each string, computed afresh."""
         encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
@@ -97,6 +123,19 @@ class Encoder:
         encoded = (self.encode_strings(call.to_pylist(), tokenizer) for call in calls)
         return pa.array(list(itertools.chain.from_iterable(encoded)), pa.list_(pa.uint32()))
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one string, and divide its ids by how much of it they spell."""
+        if len(words) and not self._respells:
+            edges = np.append(np.arange(0, len(words), _WORDS_PER_STRING), len(words))
+            joined = pc.binary_join(arrays.list_array(words, edges), "\n")
+            ids = self._encode_all(joined, self._plain_tokenizer).values
+            token_edges = arrays.offsets_of(self.spelled_lengths[ids.to_numpy()])
+            word_edges = arrays.offsets_of(pc.binary_length(words).to_numpy() + len(self._suffix))
+            # The ids spell less if the vocabulary lacks one of the bytes.
+            if token_edges[-1] == word_edges[-1]:
+                return arrays.list_array(ids, np.searchsorted(token_edges, word_edges))
+        return self._encode_all(words, self._plain_tokenizer)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > self._cache_bytes:
             # Frequent words are met first, so the later half is the one to forget.
@@ -111,7 +150,7 @@ class Encoder:
         plain = np.asarray(pc.match_substring_regex(spelled, word_cuts.PLAIN_WORD))
         new = np.concatenate([new[plain], new[~plain]])
         entry[new] = len(self._words) + np.arange(len(new))
-        plain_ids = self._encode_all(spelled.filter(plain), self._plain_tokenizer)
+        plain_ids = self._encode_plain(spelled.filter(plain))
         other_ids = self._encode_all(spelled.filter(~plain), self.tokenizer)
         self._words = pa.concat_arrays([self._words, coded.dictionary.take(new)])
         self._word_ids = pa.concat_arrays([self._word_ids, plain_ids, other_ids])
@@ -142,3 +181,10 @@ class SharedTokenizer:
             self._built.clear()
             self._built[key] = build(self._definition.value)
         return self._built[key]
+
+
+def _bytes_of(token: str) -> bytes:
+    """What a byte-level token stands for. An added token may be outside the alphabet."""
+    if _BYTE_ALPHABET.issuperset(token):
+        return token.translate(_BYTE_OF_STAND_IN).encode("latin-1")
+    return token.encode()

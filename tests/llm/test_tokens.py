@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stationqc.llm import bpe, queries
 from stationqc.llm.tokens import Encoder
@@ -38,6 +39,23 @@ def test_encoding_and_decoding_match_the_library(encoders, texts):
     assert decoded == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(0, 255) | st.integers(0, 60_000)))
+def test_ids_that_spell_broken_characters_decode_as_in_the_library(encoders, ids):
+    decoded = encoders[0].decode(np.array(ids, "<u4"), np.array([0, len(ids)]))
+    assert decoded.to_pylist() == [encoders[0].tokenizer.decode(ids, skip_special_tokens=False)]
+
+
+@pytest.mark.parametrize("options", [{}, {"unk_token": "??"}])
+def test_a_vocabulary_that_lacks_some_letters(options):
+    library = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2, "??": 3}, [("a", "b")], **options))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    texts = ["xab", "x", "ba", "abab ab"]
+    ids, offsets = Encoder(library.to_str()).encode(pa.array(texts))
+    expected = [library.encode(text).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 @settings(database=None)
 @given(st.text("ab", max_size=40))
 def test_the_scan_and_the_heap_merge_alike(word):
