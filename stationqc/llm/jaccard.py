@@ -28,6 +28,7 @@ from stationqc.sources.scratch import release
 
 _TEXT_BYTES_PER_FRAGMENT = 32 * 2**20
 _HASH_RANGE_BITS = 2
+_PAIRS_PER_SALT = 256
 
 
 def jaccard_components(
@@ -50,13 +51,15 @@ def jaccard_components(
     costs about as much as it has members, not pairs.
     """
     join = _VerticalJoin(id_and_text(docs, id_col, text_col), n, threshold)
-    around_hubs = smallest_reachable(join.links(join.hub_pairs()).select("left_id", "right_id"))
-    further = stored(join.links(join.pairs_across(around_hubs)).select("left_id", "right_id"))
-    roots = around_hubs if further.isEmpty() else smallest_reachable(further.union(around_hubs))
+    to_hubs = join.links(join.hub_pairs())
+    roots = around_hubs = smallest_reachable(to_hubs.select("left_id", "right_id"))
+    further = join.links(join.pairs_across(around_hubs))
+    if not further.isEmpty():
+        roots = smallest_reachable(further.select("left_id", "right_id").union(around_hubs))
     rooted = join.members.join(roots.toDF("set_id", "root"), "set_id", "left")
     component = F.coalesce("root", "set_id").alias("component_id")
     result = stored(rooted.select("doc_id", F.col("size").alias("n_shingles"), component))
-    release(join.members, join.segments, around_hubs, further, roots)
+    release(join.members, join.segments, to_hubs, around_hubs, further, roots)
     return result
 
 
@@ -75,7 +78,7 @@ def jaccard_pairs(
     `jaccard_components`, which is the one to use if groups of near copies are large.
     """
     join = _VerticalJoin(id_and_text(docs, id_col, text_col), n, threshold)
-    pairs = stored(join.links(join.pairs_across(None)))
+    pairs = join.links(join.pairs_across(None))
     release(join.segments)
     return pairs, join.members.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
 
@@ -136,21 +139,33 @@ class _VerticalJoin:
         return _distinct_pairs(met.where(_is_smaller()))
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Count each pair's overlap fragment by fragment, sum it, and keep the similar pairs."""
+        """Count each pair's overlap fragment by fragment, sum it, and store the similar pairs.
+
+        The segments of a pair's quieter document travel to those of its busier one, the hub. A hub
+        is copied once for every `_PAIRS_PER_SALT` of its pairs, so no task gets all of them.
+        """
+        pairs = stored(pairs)
+        busy = stored(_busy_documents(pairs))
         segments = self.segments.select("doc_id", "size", "fragment", "shingles")
-        left = segments.toDF("left_id", "left_size", "fragment", "left_shingles")
-        right = segments.toDF("right_id", "right_size", "fragment", "right_shingles")
-        partial_overlap = F.size(F.array_intersect("left_shingles", "right_shingles"))
+        each_salt = F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
+        copies = segments.join(busy, "doc_id", "left").select(*segments.columns, each_salt)
+        hubs = copies.toDF("hub_id", "hub_size", "fragment", "hub_shingles", "salt")
+        partial_overlap = F.size(F.array_intersect("shingles", "hub_shingles"))
         summed = (
-            pairs.join(left, "left_id")
-            .join(right, ["right_id", "fragment"])
-            .groupBy("left_id", "right_id", "left_size", "right_size")
+            _towards_hubs(pairs, busy)
+            .join(segments, "doc_id")
+            .join(hubs, ["hub_id", "fragment", "salt"])
+            .groupBy("doc_id", "hub_id", "size", "hub_size")
             .agg(F.sum(partial_overlap).alias("overlap"))
         )
         overlap = F.col("overlap")
-        union = F.col("left_size") + F.col("right_size") - overlap
-        similar = summed.where(self._suffices(overlap, union))
-        return similar.select("left_id", "right_id", overlap, (overlap / union).alias("jaccard"))
+        union = F.col("size") + F.col("hub_size") - overlap
+        similar = summed.where(self._suffices(overlap, union)).select(
+            F.least("doc_id", "hub_id"), F.greatest("doc_id", "hub_id"), overlap, overlap / union
+        )
+        links = stored(similar.toDF("left_id", "right_id", "overlap", "jaccard"))
+        release(pairs, busy)
+        return links
 
     def _suffices(self, part: Column, whole: Column) -> Column:
         return part * self._denominator >= whole * self._numerator
@@ -217,6 +232,25 @@ class _VerticalJoin:
         )
 
 
+def _busy_documents(pairs: DataFrame) -> DataFrame:
+    """The documents that are in too many pairs for one salt, and how many `salts` each needs."""
+    ends = pairs.select(F.explode(F.array("left_id", "right_id")).alias("doc_id"))
+    needs = ends.groupBy("doc_id").agg(F.ceil(F.count("*") / _PAIRS_PER_SALT).alias("salts"))
+    return needs.where(F.col("salts") > 1)
+
+
+def _towards_hubs(pairs: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each pair as `doc_id`, the busier `hub_id`, and the `salt` of the copy that it will meet."""
+    ends = []
+    for side in ("left", "right"):
+        pairs = pairs.join(busy.toDF(f"{side}_id", f"{side}_salts"), f"{side}_id", "left")
+        salts = F.coalesce(f"{side}_salts", F.lit(1))
+        ends.append(F.struct(salts.alias("salts"), F.col(f"{side}_id").alias("id")))
+    quiet, hub = F.least(*ends), F.greatest(*ends)
+    salt = F.pmod(F.xxhash64(quiet["id"]), hub["salts"])
+    return pairs.select(quiet["id"], hub["id"], salt).toDF("doc_id", "hub_id", "salt")
+
+
 def _is_smaller() -> Column:
     return F.col("other.size") <= F.col("size")
 

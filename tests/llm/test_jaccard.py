@@ -83,6 +83,23 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(compared) < 5 * 1000
 
 
+@pytest.mark.parametrize("hub", [-1, 5000])
+def test_the_pairs_of_a_hub_are_spread_over_salts(spark, hub):
+    star = [tuple(sorted((hub, other))) for other in range(2560)]
+    pairs = frame(spark, "left_id BIGINT, right_id BIGINT", [*star, (1, 2)])
+    routed = tuples(jaccard._towards_hubs(pairs, jaccard._busy_documents(pairs)))
+    assert sorted(tuple(sorted(row[:2])) for row in routed) == sorted([*star, (1, 2)])
+    loads = Counter(salt for _, hub_id, salt in routed if hub_id == hub)
+    assert sorted(loads) == list(range(10)) and loads.total() == 2560 and max(loads.values()) < 320
+
+
+def test_salting_changes_no_pair(spark, families, monkeypatch):
+    docs = documents(spark, families)
+    unsalted = tuples(jaccard_pairs(docs)[0])
+    monkeypatch.setattr(jaccard, "_PAIRS_PER_SALT", 2)
+    assert tuples(jaccard_pairs(docs)[0]) == unsalted
+
+
 def test_an_empty_table(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
 
