@@ -109,34 +109,19 @@ def fill_missing(
     return rows.fillna(code, list(columns))
 
 
-def settle_records(records: DataFrame) -> DataFrame:
-    """The distinct rain records and the first hourly record of each valid on-the-hour key.
+def first_hourly_records(records: DataFrame, lossless: bool = False) -> DataFrame:
+    """The first hourly record, in source order, of each valid on-the-hour key.
 
-    `_full` tells the two kinds apart. The result equals that of `extract_minute_rain`,
-    `exclude_minute_rain`, the key filters and `dedup_first_by_key`, from one pass without a join.
+    The result equals that of `exclude_minute_rain`, the key filters and `dedup_first_by_key`, from
+    one pass over the records and without a join.
     """
-    is_full = F.col("_full")
-    # Among records with equal leading fields a rain record sorts first and displaces the rest.
-    leader = F.min(F.struct("_full", "_ord", *_TRAILING_FIELDS))
-    leaders = (
-        with_kind(records)
-        .groupBy(*LEADING_FIELDS)
-        .agg(leader.alias("_leader"))
-        .select(*LEADING_FIELDS, "_leader.*")
-        .where(~is_full | (has_valid_key() & is_on_the_hour(F.col("time"))))
-        .withColumn("_rain_amount", F.when(~is_full, F.col(LEADING_FIELDS[-1])))
-    )
-    winners = dedup_first_by_key(leaders, [*RECORD_KEY, "_full", "_rain_amount"])
-    return winners.select(*FIELDS, "_ord", "_full")
-
-
-def first_hourly_records(records: DataFrame, lossless: bool = False) -> DataFrame:
-    """The first hourly record, in source order, of each valid on-the-hour key."""
     # Look-alikes share their key, so rain at other times can go before the first shuffle.
-    keyed = keep_on_the_hour(drop_invalid_keys(records))
-    if lossless:
-        return dedup_first_by_key(full_records(keyed))
-    return settle_records(keyed).where("_full").select(*FIELDS, "_ord")
+    keyed = with_kind(keep_on_the_hour(drop_invalid_keys(records)))
+    if not lossless:
+        # Among records with equal leading fields a rain record sorts first and displaces the rest.
+        keyed = keyed.select(*FIELDS, "_ord", "_full")
+        keyed = dedup_first_by_key(keyed, LEADING_FIELDS, order=("_full", "_ord"))
+    return dedup_first_by_key(keyed.where("_full").drop("_full"))
 
 
 def calibrated_hours(

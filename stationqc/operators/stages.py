@@ -3,13 +3,11 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationqc.config import VALID_RANGES, Ranges
-from stationqc.operators import logs
+from stationqc.operators import logs, records
 from stationqc.operators.audit import reconcile_split
 from stationqc.operators.quality import filtered_sentinel_table, filtered_table
-from stationqc.operators.records import LEADING_FIELDS, calibrated_hours, settle_records
 from stationqc.schemas import RAIN_FIELDS
 from stationqc.sources.scratch import materialize
 
@@ -33,12 +31,17 @@ class CheckedTables(NamedTuple):
 
 
 def process_raw(distinct: DataFrame, calibrations: DataFrame, field_names: DataFrame) -> RawTables:
-    """Split and clean the records of `count_copies`, which are read twice and so best stored."""
-    settled = materialize(settle_records(distinct).drop("_ord"))
-    hourly = calibrated_hours(settled.where("_full"), calibrations)
+    """Split and clean the records of `count_copies`, which are read often and so best stored.
+
+    The hourly table is stored once for all that is made of it, and minute rain needs no shuffle.
+    """
+    # Look-alikes share their key, so only rain that is logged on the hour can displace an hour.
+    keyed = records.keep_on_the_hour(records.drop_invalid_keys(distinct.drop("lines")))
+    rivals = records.exclude_minute_rain(keyed, records.rain_records(keyed))
+    hourly = materialize(records.calibrated_hours(records.dedup_first_by_key(rivals), calibrations))
     return RawTables(
         hourly,
-        settled.where(~F.col("_full")).select(*LEADING_FIELDS).toDF(*RAIN_FIELDS),
+        records.rain_records(distinct).select(*RAIN_FIELDS),
         logs.missing_value_log(hourly, field_names),
         logs.not_collected_log(hourly, field_names),
         reconcile_split(distinct),

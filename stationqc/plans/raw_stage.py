@@ -108,6 +108,7 @@ def publish_raw_products(distinct: DataFrame, data_dir: str, root: str, year: in
         lambda: write_product(tables.not_collected_log, root, products.NOT_COLLECTED_LOG, year),
         lambda: _report_split(write_audit(tables.split_check, root, products.SPLIT_CHECK, year)),
     )
+    release(tables.hourly)
 
 
 def _report_split(check: DataFrame) -> None:
