@@ -21,6 +21,7 @@ from stationqc.operators.parsing import logger_records
 from stationqc.operators.quality import filtered_table
 from stationqc.operators.records import hourly_table
 from stationqc.sources.folders import Folder
+from stationqc.sources.parallel import run_together
 from stationqc.sources.products import replace_partitions, write_table
 from stationqc.sources.scratch import output_root
 from stationqc.sources.tables import DEFAULT_LOOKUPS, TABLES, read_ranges, read_table
@@ -39,11 +40,17 @@ def refresh_year(
     """
     root = output_root(spark, output_dir)
     path = f"{root}/filtered_archive"
-    # The first copy appears by one rename, so an archive that is there is whole.
-    if not Folder(spark, root).holds("filtered_archive"):
-        stored = read_table(spark, data_dir, "hourly_filtered")
-        write_table(stored, root, "filtered_archive", ["year"])
-    rebuilt = filtered_table(_newest_hours(spark, data_dir, years), read_ranges(spark, data_dir))
+
+    def start_archive() -> None:
+        # The first copy appears by one rename, so an archive that is there is whole.
+        if not Folder(spark, root).holds("filtered_archive"):
+            stored = read_table(spark, data_dir, "hourly_filtered")
+            write_table(stored, root, "filtered_archive", ["year"])
+
+    def rebuild() -> DataFrame:
+        return filtered_table(_newest_hours(spark, data_dir, years), read_ranges(spark, data_dir))
+
+    _, rebuilt = run_together(spark, start_archive, rebuild)
     replace_partitions(rebuilt, path, "year", years, "parquet")
     return spark.read.schema(schemas.HOURLY_FILTERED).parquet(path).select(rebuilt.columns)
 

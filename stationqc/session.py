@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site per column expression slows the building of 28-column plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session. With isolation, an executor that compiles generated code
+    # asks over the network for every class name that it cannot resolve itself.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job over 28 columns generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
