@@ -10,8 +10,13 @@ An absent reading is estimated as the sum of three parts:
 So a short gap is bridged smoothly, a long one follows the neighbours, and a long one without
 neighbours relaxes to the usual daily course. Readings that were observed are never changed.
 Wind direction is estimated through its east and north parts, so that north has no edge.
+
+The readings are shuffled three times: into time order to find the gaps, by site to meet their
+normals and their peers, and into time order again to bridge the gaps. Derived numbers compress far
+worse than readings, so they travel only with the hours in and next to a gap.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +29,9 @@ from stationqc.functions.wind import vector_direction
 from stationqc.models.normals import CELL, station_normals
 from stationqc.operators.joins import join_lookup
 from stationqc.operators.peers import with_site
-from stationqc.operators.sensors import hourly_series
-from stationqc.operators.series import carry_forward, each_position
+from stationqc.operators.selection import where_present
+from stationqc.operators.sensors import hourly_series, hours_in_block
+from stationqc.operators.series import carry_forward, each_position, with_margins
 from stationqc.schemas import MEASURES
 from stationqc.sources.scratch import materialize, release
 
@@ -60,6 +66,10 @@ _FAULT_PRONE = ("airt", "maxair", "minair", "bar")
 _LOCAL = ("sm10", "sm30")
 # Measures that estimates must keep in this order within an hour.
 _ORDERED = (("minair", "airt", "maxair"), ("vms", "ms", "maxw"))
+# Each quantity's bit in the columns that hold one flag for each.
+_BITS = {name: 1 << place for place, name in enumerate(MEMORY_HOURS)}
+# Rows that are equal in these hold whole cells of their stations and whole hours of their site.
+_SITE_CELL = ["site_id", "_lone_station", *CELL]
 
 
 def complete_series(
@@ -81,14 +91,14 @@ def complete_series(
     is_plausible = (F.col("dt") >= local_time(since)) & (F.col("dt") < local_time(until))
     grid = materialize(_hour_grid(filtered.where(is_plausible), stations))
     # Rain is normally 0, or every gap would fill with drizzle.
-    normals = station_normals(grid, _CYCLIC, _ACYCLIC).withColumns(
+    normals = station_normals(_with_wind_parts(grid), _CYCLIC, _ACYCLIC).withColumns(
         {"ppt_normal": F.lit(0.0), "ppt_spread": F.lit(1.0)}
     )
-    compared = materialize(_with_site_signal(grid.join(normals, ["sta", *CELL])))
-    expected = materialize(_with_baselines(compared))
-    release(grid, compared)
-    estimated = _with_nearest_residuals(expected).withColumns(
+    compared = materialize(_with_site_totals(_with_normals(grid, normals)), compression="zstd")
+    release(grid)
+    estimated = _with_nearest_residuals(_with_baselines(compared)).withColumns(
         {f"{name}_estimate": _estimate(name) for name in MEMORY_HOURS}
+        | {f"{name}_source": _source(name) for name in MEMORY_HOURS}
     )
     direction = vector_direction(F.col("east_estimate"), F.col("north_estimate"))
     estimated = estimated.withColumns(
@@ -119,20 +129,55 @@ def _filled(estimated: DataFrame, ranges: Ranges) -> DataFrame:
 
 
 def _hour_grid(filtered: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every hour of every station. `near_gap` marks what is absent in it or an hour beside it."""
     hour_no = F.col("hour_no")
-    observed = hourly_series(filtered, MAIN_MEASURES).drop("dt")
-    bearing = F.radians("dir")
-    observed = observed.withColumns({"east": F.sin(bearing), "north": F.cos(bearing)})
+    observed = hourly_series(where_present(filtered, "sta"), MAIN_MEASURES).drop("dt")
     spans = observed.groupBy("sta").agg(F.min(hour_no).alias("first"), F.max(hour_no).alias("last"))
-    sited = with_site(spans, stations, "left", spread_by=["sta"])
-    hours = each_position(sited, F.col("first"), F.col("last"), "hour_no").select(
+    hours = each_position(spans, F.col("first"), F.col("last"), "hour_no").select("sta", "hour_no")
+    unrecorded = hours.join(observed, ["sta", "hour_no"], "left_anti")
+    rows = _with_wind_parts(observed.unionByName(unrecorded, allowMissingColumns=True))
+    absent = _bits(F.isnull)
+    marked = with_margins(rows, "hour_no", back=1, ahead=1).withColumn(
+        "near_gap", F.bit_or(absent).over(hours_in_block().rangeBetween(-1, 1))
+    )
+    return with_site(marked.where("_own"), stations, "left", spread_by=["hour_no"]).select(
         "sta",
         "site_id",
         "hour_no",
         F.month(from_hour_number(hour_no).cast("date")).alias("month"),
         F.pmod(hour_no, F.lit(24)).alias("hour"),
+        "near_gap",
+        *MAIN_MEASURES,
     )
-    return hours.join(observed, ["sta", "hour_no"], "left")
+
+
+def _with_wind_parts(rows: DataFrame) -> DataFrame:
+    bearing = F.radians("dir")
+    return rows.withColumns({"east": F.sin(bearing), "north": F.cos(bearing)})
+
+
+def _bits(holds: Callable[[str], Column]) -> Column:
+    """One number with the bits of the quantities for which a condition holds."""
+    return sum(holds(name).cast("int") * bit for name, bit in _BITS.items())
+
+
+def _has_bit(bits: str, name: str) -> Column:
+    return F.col(bits).bitwiseAND(_BITS[name]) != 0
+
+
+def _with_normals(grid: DataFrame, normals: DataFrame) -> DataFrame:
+    """Give each hour its normals and spreads, and leave the rows partitioned by `_SITE_CELL`.
+
+    A join would partition by station, and each hour would then take its normals along to its site.
+    """
+    keys = ["site_id", "sta", *CELL]
+    packed = normals.select(*keys, F.struct(*normals.drop(*keys).columns).alias("_normals"))
+    lone_station = F.when(F.col("site_id").isNull(), F.col("sta"))
+    both = grid.unionByName(packed, allowMissingColumns=True)
+    dealt = both.withColumn("_lone_station", lone_station).repartition(*_SITE_CELL)
+    of_cell = F.first("_normals", True).over(Window.partitionBy(*_SITE_CELL, "sta"))
+    hours = where_present(dealt.withColumn("_normals", of_cell), "hour_no")
+    return _with_wind_parts(hours.select(*grid.columns, "_lone_station", "_normals.*"))
 
 
 def _anomaly(name: str) -> Column:
@@ -141,19 +186,28 @@ def _anomaly(name: str) -> Column:
     return F.when(F.abs(anomaly) <= 3, anomaly) if name in _FAULT_PRONE else anomaly
 
 
-def _with_site_signal(rows: DataFrame) -> DataFrame:
-    """Add `<measure>_signal`, the mean anomaly of the site's other stations in that hour."""
-    lone_station = F.when(F.col("site_id").isNull(), F.col("sta"))
-    site_hour = Window.partitionBy("site_id", "_lone_station", "hour_no")
-    signals = {f"{name}_signal": F.lit(None).cast("double") for name in _LOCAL}
+def _with_site_totals(rows: DataFrame) -> DataFrame:
+    """Add `<measure>_total` and `_count` of the anomalies of the whole site in that hour.
+
+    Being the same for a site's stations, they take far less room than each station's `_signal`.
+    """
+    site_hour = Window.partitionBy(*_SITE_CELL, "hour_no")
+    totals = {}
     for name in (name for name in MEMORY_HOURS if name not in _LOCAL):
-        anomaly = _anomaly(name)
-        signals[f"{name}_signal"] = F.try_divide(
-            F.sum(anomaly).over(site_hour) - F.coalesce(anomaly, F.lit(0.0)),
-            F.count(anomaly).over(site_hour) - anomaly.isNotNull().cast("int"),
-        )
-    compared = rows.withColumn("_lone_station", lone_station).withColumns(signals)
-    return compared.drop("site_id", "_lone_station", *CELL)
+        totals[f"{name}_total"] = F.sum(_anomaly(name)).over(site_hour)
+        totals[f"{name}_count"] = F.count(_anomaly(name)).over(site_hour)
+    return rows.withColumns(totals).drop(*_SITE_CELL)
+
+
+def _signal(name: str) -> Column:
+    """The mean anomaly of the site's other stations in that hour."""
+    if name in _LOCAL:
+        return F.lit(None).cast("double")
+    anomaly = _anomaly(name)
+    return F.try_divide(
+        F.col(f"{name}_total") - F.coalesce(anomaly, F.lit(0.0)),
+        F.col(f"{name}_count") - anomaly.isNotNull().cast("int"),
+    )
 
 
 def _response(name: str) -> Column:
@@ -165,43 +219,54 @@ def _response(name: str) -> Column:
 
 
 def _with_baselines(compared: DataFrame) -> DataFrame:
-    """The readings with `<measure>_baseline`, the first two parts, and `<measure>_source`."""
+    """The readings with `<measure>_baseline`, the first two parts, in and next to gaps.
+
+    `borrowed` and `with_peers` mark what each baseline rests on.
+    """
+    compared = compared.withColumns({f"{name}_signal": _signal(name) for name in MEMORY_HOURS})
     responses = materialize(compared.groupBy("sta").agg(*map(_response, MEMORY_HOURS)))
-    columns = {}
+    columns = {
+        "borrowed": _bits(lambda name: F.isnull(f"{name}_response")),
+        "with_peers": _bits(lambda name: F.isnotnull(f"{name}_signal")),
+    }
     for name in MEMORY_HOURS:
         response, signal = F.col(f"{name}_response"), F.col(f"{name}_signal")
         anomaly = F.coalesce(response, F.lit(1.0)) * F.coalesce(signal, F.lit(0.0))
-        columns[f"{name}_baseline"] = F.col(f"{name}_normal") + anomaly * F.col(f"{name}_spread")
-        columns[f"{name}_source"] = (
-            F.when(F.col(name).isNotNull(), "observed")
-            .when(response.isNull(), "borrowed")
-            .when(signal.isNotNull(), "neighbours")
-            .otherwise("history")
-        )
+        baseline = F.col(f"{name}_normal") + anomaly * F.col(f"{name}_spread")
+        columns[f"{name}_baseline"] = F.when(_has_bit("near_gap", name), baseline)
     responding = join_lookup(compared, responses, ["sta"], "inner", ["hour_no"])
     return responding.withColumns(columns).select("sta", "hour_no", "dir", *MEMORY_HOURS, *columns)
 
 
+def _source(name: str) -> Column:
+    return (
+        F.when(F.col(name).isNotNull(), "observed")
+        .when(_has_bit("borrowed", name), "borrowed")
+        .when(_has_bit("with_peers", name), "neighbours")
+        .otherwise("history")
+    )
+
+
 def _with_nearest_residuals(rows: DataFrame) -> DataFrame:
-    """Add `<measure>_before` and `_after`: the nearest reading's hour and residual, however far."""
+    """Add the hour and the residual of the nearest reading before and after a gap, however far."""
     hour_no = F.col("hour_no")
-    readings = {}
+    before, after = {}, {}
     for name in MEMORY_HOURS:
-        residual = (F.col(name) - F.col(f"{name}_baseline")).alias("residual")
-        readings[name] = F.when(F.col(name).isNotNull(), F.struct(hour_no, residual))
-    for side, position in (("before", hour_no), ("after", -hour_no)):
-        nearest = {f"{name}_{side}": reading for name, reading in readings.items()}
-        rows = carry_forward(rows, ["sta"], position, nearest)
-    return rows
+        residual = F.col(name) - F.col(f"{name}_baseline")
+        reading = {"hour": F.when(residual.isNotNull(), hour_no), "residual": residual}
+        for part, value in reading.items():
+            before[f"{name}_{part}_before"] = value
+            after[f"{name}_{part}_before"] = f"{name}_{part}_after"
+    return carry_forward(rows, ["sta"], hour_no, before, next_as=after)
 
 
 def _estimate(name: str) -> Column:
     """The baseline plus the expected value of a first-order autoregression between two readings."""
 
     def memory_and_residual(side: str) -> tuple[Column, Column]:
-        reading = F.col(f"{name}_{side}")
-        memory = F.exp(-F.abs(reading["hour_no"] - F.col("hour_no")) / MEMORY_HOURS[name])
-        return F.coalesce(memory, F.lit(0.0)), F.coalesce(reading["residual"], F.lit(0.0))
+        distance = F.abs(F.col(f"{name}_hour_{side}") - F.col("hour_no"))
+        memory = F.exp(-distance / MEMORY_HOURS[name])
+        return F.coalesce(memory, F.lit(0.0)), F.coalesce(f"{name}_residual_{side}", F.lit(0.0))
 
     (p, before), (q, after) = map(memory_and_residual, ("before", "after"))
     bridged = F.try_divide(before * p * (1 - q * q) + after * q * (1 - p * p), 1 - p * p * q * q)

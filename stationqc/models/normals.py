@@ -40,7 +40,7 @@ def station_normals(hours: DataFrame, cyclic: Sequence[str], acyclic: Sequence[s
     return (
         own.join(of_site, ["site_id", *CELL], "left")
         .join(F.broadcast(of_network), CELL)
-        .select("sta", *CELL, *best_known)
+        .select("site_id", "sta", *CELL, *best_known)
     )
 
 

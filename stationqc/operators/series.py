@@ -78,40 +78,51 @@ def carry_forward(
     values: Mapping[str, Column],
     include_own: bool = True,
     block_size: int = BLOCK_SIZE,
+    next_as: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add, under each name, the value's latest non-null occurrence up to the row.
 
-    Positions are unique within a key. Without `include_own`, only earlier rows count.
+    Positions are unique within a key. Without `include_own`, only earlier rows count. `next_as`
+    maps names of values to further columns, which get the first non-null occurrence after the row.
+    The rows are shuffled and sorted once for both directions.
     """
-    in_block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block_of(position, block_size))
-    block_ends = blocked.groupBy(in_block).agg(
-        *(
-            F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
-            for name, value in values.items()
-        )
+    next_as = next_as or {}
+    in_block, added = [*keys, "_block"], [*values, *next_as.values()]
+    blocked = rows.withColumns(
+        {"_position": position, "_block": block_of(position, block_size), **values}
     )
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    present_at = {name: F.when(F.isnotnull(name), F.col("_position")) for name in values}
+    block_ends = blocked.groupBy(in_block).agg(
+        *(F.max_by(name, at).alias(name) for name, at in present_at.items()),
+        *(F.min_by(name, present_at[name]).alias(later) for name, later in next_as.items()),
     )
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
     inherited = block_ends.select(
         *in_block,
         *(F.last(name, True).over(earlier_blocks).alias(f"_inherited_{name}") for name in values),
+        *(_next(later).over(blocks).alias(f"_inherited_{later}") for later in next_as.values()),
     )
-    earlier_rows = (
-        Window.partitionBy(in_block)
-        .orderBy(position)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    in_order = Window.partitionBy(in_block).orderBy("_position")
+    earlier_rows = in_order.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    others = [name for name in rows.columns if name not in added]
+    carried = blocked.select(
+        *others,
+        "_block",
+        *(F.last(name, True).over(earlier_rows).alias(name) for name in values),
+        *(_next(name).over(in_order).alias(later) for name, later in next_as.items()),
     )
-    return blocked.join(inherited, in_block).select(
-        *(name for name in rows.columns if name not in values),
-        *(
-            F.coalesce(F.last(value, True).over(earlier_rows), f"_inherited_{name}").alias(name)
-            for name, value in values.items()
-        ),
+    # Joined after the window, the inherited values take no room in its sort.
+    return carried.join(inherited, in_block).select(
+        *others, *(F.coalesce(name, f"_inherited_{name}").alias(name) for name in added)
     )
 
 
+def _next(name: str) -> Column:
+    # `first` over the following rows would scan them anew for every row.
+    return F.expr(f"lead(`{name}`) IGNORE NULLS")
+
+
 def find_runs(
     rows: DataFrame,
     keys: Sequence[str],

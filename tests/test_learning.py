@@ -1,6 +1,6 @@
 """The learned models are judged on rows that they have not seen."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stationqc.config import NETWORK_START, REPORT_TIME, VALID_RANGES
 from stationqc.models import day_types
-from stationqc.models.completion import MAIN_MEASURES, complete_series
+from stationqc.models.completion import MAIN_MEASURES, MEMORY_HOURS, complete_series
 from stationqc.models.day_types import FEATURES
 from stationqc.models.windy_days import windy_day_examples
+from stationqc.operators.series import BLOCK_SIZE
 from stationqc.plans import learning
 from stationqc.sources.tables import read_table
 from tests.builders import checked_hour, checked_series, frame, tuples, write_tables
@@ -168,6 +169,27 @@ def test_a_long_gap_has_no_step_and_wrong_clocks_add_no_hours(spark):
     assert ((bridge["dir"] >= 350) | (bridge["dir"] <= 10)).all()
 
 
+def test_gaps_at_and_across_block_edges_are_bridged_from_their_nearest_readings(spark):
+    start, edge = datetime(1970, 1, 1) + timedelta(hours=425 * BLOCK_SIZE), BLOCK_SIZE
+    bar = np.random.default_rng(3).normal(840, 9, 5 * edge)
+    for first, end in ((0, 3), (edge - 4, edge), (2 * edge, 2 * edge + 2), (3 * edge - 9, -999)):
+        bar[first:end] = np.nan
+    rows = checked_series(1, start, bar=[None if np.isnan(value) else value for value in bar])
+    del rows[3 * edge : 4 * edge]
+    completed = complete_series(frame(spark, "hourly_filtered", rows), frame(spark, "stations", []))
+
+    normal, expected = np.nanmean(bar), bar.copy()
+    known = np.flatnonzero(~np.isnan(bar))
+    for hour in np.flatnonzero(np.isnan(bar)):
+        nearest = np.concatenate([known[known < hour][-1:], known[known > hour][:1]])
+        among = np.exp(-np.abs(nearest - nearest[:, None]) / MEMORY_HOURS["bar"])
+        towards = np.exp(-np.abs(nearest - hour) / MEMORY_HOURS["bar"])
+        expected[hour] = normal + np.linalg.solve(among, towards) @ (bar[nearest] - normal)
+    _, values, sources = zip(*tuples(completed, "dt", "bar", "bar_source"))
+    assert list(values) == pytest.approx(expected, abs=0.00051)
+    assert list(sources) == np.where(np.isnan(bar), "history", "observed").tolist()
+
+
 def test_day_types_that_do_not_all_occur_are_an_error(spark, monkeypatch):
     clustering = day_types.KMeans
     monkeypatch.setattr(day_types, "_ATTEMPTS", 2)

@@ -1,15 +1,18 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from stationqc.cli import all_jobs
+from stationqc.models.completion import complete_series
 from stationqc.operators.parsing import logger_records
 from stationqc.operators.quality import filtered_table
 from stationqc.operators.records import hourly_table
 from stationqc.sources.tables import read_table
+from tests.builders import checked_series, frame
 
 
 @pytest.fixture
@@ -26,6 +29,14 @@ def job_plan(spark, data_dir, plan_of):
     return lambda name: plan_of(all_jobs()[name](spark, data_dir))
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Join small tables as large ones are joined."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -79,6 +90,24 @@ def test_scans_in_all_the_writes_of_a_job(job_plan, plan_of, monkeypatch, name,
     assert len(described) == scans and "rangepartitioning" not in "".join(plans)
 
 
+@pytest.mark.usefixtures("shuffled_joins")
+def test_completion_shuffles_readings_three_times_without_normals(spark, plan_of, monkeypatch):
+    plans, begin_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        begin_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    rows = checked_series(1, datetime(2020, 1, 1), airt=[5, None, 7])
+    tables = frame(spark, "hourly_filtered", rows), frame(spark, "stations", [(1, 1, "file")])
+    plans.append(plan_of(complete_series(*tables)))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", "".join(plans), re.MULTILINE)
+    with_readings = [columns for columns in shuffled if re.search(r"\bairt#", columns)]
+    assert len(with_readings) == 3
+    assert not any(re.search(r"airt_(normal|spread|source)#", columns) for columns in with_readings)
+
+
 @pytest.mark.parametrize(
     "name",
     [

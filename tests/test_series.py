@@ -53,6 +53,28 @@ def test_carrying_forward(spark, positions_by_key, block_size, include_own):
     assert tuples(carried) == expected
 
 
+@few_examples
+@given(positions_by_key=many_series, block_size=block_sizes)
+def test_carrying_in_both_directions(spark, positions_by_key, block_size):
+    expected = [
+        (
+            key,
+            at,
+            max((p for p in positions if p % 3 == 0 and p <= at), default=None),
+            min((p for p in positions if p % 3 == 0 and p > at), default=None),
+        )
+        for key, positions in enumerate(positions_by_key)
+        for at in positions
+    ]
+    at = F.col("at")
+    values = {"latest": F.when(at % 3 == 0, at)}
+    table = points(spark, positions_by_key)
+    carried = series.carry_forward(
+        table, ["key"], at, values, block_size=block_size, next_as={"latest": "next"}
+    )
+    assert tuples(carried) == expected
+
+
 @few_examples
 @given(positions_by_key=many_series, block_size=block_sizes)
 def test_numbering_and_margins(spark, positions_by_key, block_size):
